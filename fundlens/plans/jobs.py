@@ -26,7 +26,14 @@ from fundlens.operators import (
 )
 from fundlens.session import new_work_dir
 from fundlens.sources import fund_json, holdings_csv
-from fundlens.sources.tables import read_cap_quotes, read_fund_docs, read_holding_lines, read_price_bars
+from fundlens.sources.tables import (
+    read_cap_quotes,
+    read_fund_docs,
+    read_holding_lines,
+    read_price_bars,
+)
+from fundlens.streaming import streams
+from fundlens.streaming.upserts import IncrementalWeights, LatestDocumentVersions, SecurityMaster
 
 # ---------------------------------------------------------------- inputs
 
@@ -86,12 +93,25 @@ def document_resends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_document_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest loaded version of each document id, built by the keyed upsert job."""
-    from fundlens.streaming.upserts import LatestDocumentVersions
+    """Latest loaded version of each document id, kept by upserts as documents stream in."""
+    state = new_work_dir(spark, "latest_document_versions")
+    job = LatestDocumentVersions(spark, state)
+    _run(job.start(streams.read_stream(spark, data_dir, "fund_docs"), state + "/checkpoint"))
+    return job.read()
+
+
+def flat_holdings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents flattened as a stream; the holdings written so far, read back."""
+    state = new_work_dir(spark, "flat_holdings_stream")
+    source = streams.read_stream(spark, data_dir, "fund_docs")
+    _run(streams.start_flatten(source, state + "/out", state + "/checkpoint"))
+    return streams.read_flattened(spark, state + "/out")
 
-    table = LatestDocumentVersions(spark, new_work_dir(spark, "latest_document_versions"))
-    table.run(read_fund_docs(spark, data_dir))
-    return table.read()
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
 
 
 # ---------------------------------------------------------------- holdings export
@@ -115,6 +135,38 @@ def holdings_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdings_csv.export_and_read_back(read_holding_lines(spark, data_dir), out + "/csv")
 
 
+def monthly_hhi_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly HHI maintained by a streaming aggregation over the loaded lines."""
+    state = new_work_dir(spark, "monthly_hhi_stream")
+    source = streams.read_stream(spark, data_dir, "holding_lines")
+    _run(streams.start_monthly_hhi(source, state, state + "/checkpoint"))
+    return streams.read_monthly_hhi(spark, state)
+
+
+def load_volume_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, files and late lines per load day, maintained as the lines stream in."""
+    state = new_work_dir(spark, "load_volume_by_day")
+    source = streams.read_stream(spark, data_dir, "holding_lines")
+    _run(streams.start_load_volume(source, state, state + "/checkpoint"))
+    return streams.read_load_volume(spark, state)
+
+
+def incremental_portfolio_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weights table kept current by upserts as holdings lines stream in."""
+    state = new_work_dir(spark, "incremental_portfolio_weights")
+    job = IncrementalWeights(spark, state)
+    _run(job.start(streams.read_stream(spark, data_dir, "holding_lines"), state + "/checkpoint"))
+    return job.read()
+
+
+def security_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current attribute row per ISIN, kept by upserts as holdings lines stream in."""
+    state = new_work_dir(spark, "security_master")
+    job = SecurityMaster(spark, state)
+    _run(job.start(streams.read_stream(spark, data_dir, "holding_lines"), state + "/checkpoint"))
+    return job.read()
+
+
 def holding_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.holding_line_quality(read_holding_lines(spark, data_dir))
 

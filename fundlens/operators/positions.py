@@ -162,50 +162,69 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys, how: str) -> DataFr
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def fill_attributes(matched: DataFrame, order_ids=("stock_line_id", "fno_line_id")) -> DataFrame:
-    """Fill missing ticker, sector and industry from positions with the same name.
-
-    Within one (name, amc, fund, period) either every row has a stock leg or
-    none has (a stock leg matches every derivative leg of its group), so the
-    fill works on one summary row per group: stock-bearing groups donate the
-    attributes of their last and first row. A window per name over these
-    summaries carries the last donor forward and falls back to the name's
-    first donor; only fill-needing rows are then joined to the result. The
-    window sees one row per portfolio-month of a name, never the raw lines,
-    so a very popular issuer does not concentrate its lines in one task.
-    Rows with a null name keep their own values.
+def fill_table(stocks: DataFrame, derivatives: DataFrame) -> DataFrame:
+    """Ticker, sector and industry for each (name, amc, fund, period) group that lacks a stock leg.
+
+    A stock leg matches every derivative leg of its group, so a group either
+    has stock legs on all its rows or on none. Stock-bearing groups donate
+    the attributes of their last and first stock leg (by line id). A window
+    per name over one summary row per group carries the last donor forward
+    in (amc, fund, period) order, nulls last, and falls back to the name's
+    first donor. The window sees one row per portfolio-month of a name, never
+    the lines, so a very widely held issuer does not load one task with its
+    lines. Computed from the legs, it needs no second pass over the join.
     """
     keys = ("name", *PORTFOLIO)
     attrs = F.struct(*[F.col(a) for a in ATTRIBUTES])
-    order = F.struct(*[F.col(c) for c in order_ids])
-    has_stock = F.col("stock_line_id").isNotNull()
-    groups = (
-        matched.where(F.col("name").isNotNull())
+    donors = (
+        stocks.where(F.col("name").isNotNull())
         .groupBy(*keys)
         .agg(
-            F.max_by(F.when(has_stock, attrs), F.when(has_stock, order)).alias("last_donor"),
-            F.min_by(F.when(has_stock, attrs), F.when(has_stock, order)).alias("first_donor"),
-            F.max(has_stock.cast("int")).alias("stocked"),
+            F.max_by(attrs, F.col("stock_line_id")).alias("last_donor"),
+            F.min_by(attrs, F.col("stock_line_id")).alias("first_donor"),
         )
+        .withColumn("stocked", F.lit(1))
     )
-    ordering = [F.col(k).asc_nulls_last() for k in PORTFOLIO]
-    by_name = Window.partitionBy("name").orderBy(*ordering)
+    wanting = (
+        derivatives.where(F.col("name").isNotNull())
+        .select(*keys)
+        .distinct()
+        .select(
+            *keys,
+            F.lit(None).cast(donors.schema["last_donor"].dataType).alias("last_donor"),
+            F.lit(None).cast(donors.schema["first_donor"].dataType).alias("first_donor"),
+            F.lit(0).alias("stocked"),
+        )
+    )
+    groups = donors.unionByName(wanting).groupBy(*keys).agg(
+        F.first("last_donor", ignorenulls=True).alias("last_donor"),
+        F.first("first_donor", ignorenulls=True).alias("first_donor"),
+        F.max("stocked").alias("stocked"),
+    )
+    by_name = Window.partitionBy("name").orderBy(*[F.col(k).asc_nulls_last() for k in PORTFOLIO])
     carried = F.last("last_donor", ignorenulls=True).over(by_name.rowsBetween(Window.unboundedPreceding, 0))
     first = F.first("first_donor", ignorenulls=True).over(
         by_name.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    fills = (
+    return (
         groups.select(*keys, "stocked", F.coalesce(carried, first).alias("fill"))
         .where(F.col("stocked") == 0)
         .select(*keys, *[F.col(f"fill.{a}").alias(f"_fill_{a}") for a in ATTRIBUTES])
     )
-    needs = matched.where(F.col("stock_line_id").isNull() & F.col("name").isNotNull())
-    done = matched.where(F.col("stock_line_id").isNotNull() | F.col("name").isNull())
-    filled = _null_safe_join(needs, fills, list(keys), "left")
-    filled = filled.select(
+
+
+def apply_fill(matched: DataFrame, fills: DataFrame) -> DataFrame:
+    """Fill missing attributes of matched rows from ``fill_table``; rows with a null name keep theirs."""
+    keys = ["name", *PORTFOLIO]
+    filled = _null_safe_join(matched, fills, keys, "left")
+    return filled.select(
         *[F.coalesce(F.col(a), F.col(f"_fill_{a}")).alias(a) if a in ATTRIBUTES else F.col(a) for a in matched.columns]
     )
-    return done.unionByName(filled)
+
+
+def _fill(stocks: DataFrame, derivatives: DataFrame, matched: DataFrame | None = None) -> DataFrame:
+    matched = matched if matched is not None else match_legs(stocks, derivatives)
+    return apply_fill(matched, fill_table(stocks, derivatives))
 
 
 def finish_positions(filled: DataFrame) -> DataFrame:
@@ -228,8 +247,8 @@ def net_positions(normalized: DataFrame, strict: bool = False) -> DataFrame:
     ``strict=True`` fails the run on any netting line whose quantity or value
     is not a number instead of leaving it out.
     """
-    matched = match_legs(stock_legs(normalized, strict), derivative_legs(normalized, strict))
-    return finish_positions(fill_attributes(matched)).select(*POSITION_COLUMNS)
+    stocks, derivs = stock_legs(normalized, strict), derivative_legs(normalized, strict)
+    return finish_positions(_fill(stocks, derivs)).select(*POSITION_COLUMNS)
 
 
 def _summed_side(legs: DataFrame, id_col: str, prefix: str, attrs) -> DataFrame:
@@ -255,7 +274,7 @@ def net_positions_summed_legs(normalized: DataFrame) -> DataFrame:
     derivs = _summed_side(derivative_legs(normalized), "fno_line_id", "fno", ()).withColumn(
         "holding_type", F.lit(None).cast("string")
     )
-    filled = fill_attributes(match_legs(stocks, derivs))
+    filled = _fill(stocks, derivs)
     cols = [c for c in POSITION_COLUMNS if c not in ("stock_line_id", "fno_line_id")]
     return finish_positions(filled).select(*cols)
 
@@ -334,10 +353,11 @@ def hedge_coverage(positions: DataFrame) -> DataFrame:
 
 def security_attribute_fill(normalized: DataFrame) -> DataFrame:
     """Positions whose ticker, sector or industry was missing before the fill, before and after."""
-    matched = match_legs(stock_legs(normalized), derivative_legs(normalized))
+    stocks, derivs = stock_legs(normalized), derivative_legs(normalized)
+    matched = match_legs(stocks, derivs)
     needing = F.col("ticker_stock").isNull() | F.col("sector_stock").isNull() | F.col("industry_stock").isNull()
     marked = matched.withColumn("_needed", needing).withColumn("ticker_before", F.col("ticker_stock"))
-    filled = fill_attributes(marked)
+    filled = _fill(stocks, derivs, marked)
     return filled.where(F.col("_needed")).select(
         "stock_line_id",
         "fno_line_id",

@@ -60,7 +60,7 @@ def _equity(spark, data_dir):
 
 def flat_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loaded document flattened to one holdings row per disclosed item."""
-    return fund_json.flatten_documents(read_fund_docs(spark, data_dir))
+    return fund_json.flatten_documents(fund_json.spread_bodies(read_fund_docs(spark, data_dir)))
 
 
 def flat_holdings_export(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
@@ -73,19 +73,19 @@ def flat_holdings_export(spark: SparkSession, data_dir: str, out_dir: str) -> di
 
 def document_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status of every loaded body with its document and holdings-line counts."""
-    return documents.document_validation(read_fund_docs(spark, data_dir))
+    return documents.document_validation(fund_json.spread_bodies(read_fund_docs(spark, data_dir)))
 
 
 def month_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return documents.month_entries(read_fund_docs(spark, data_dir))
+    return documents.month_entries(fund_json.spread_bodies(read_fund_docs(spark, data_dir)))
 
 
 def fund_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return documents.fund_entries(read_fund_docs(spark, data_dir))
+    return documents.fund_entries(fund_json.spread_bodies(read_fund_docs(spark, data_dir)))
 
 
 def unknown_category_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return documents.unknown_category_keys(read_fund_docs(spark, data_dir))
+    return documents.unknown_category_keys(fund_json.spread_bodies(read_fund_docs(spark, data_dir)))
 
 
 def document_resends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,15 +85,15 @@ def _is_string(v: Column) -> Column:
 def _as_text(v: Column) -> Column:
     """A JSON scalar as text; decimal numbers keep a fractional part (``4.0``, not ``4``).
 
-    VARIANT stores ``4.0`` as the decimal 4, so a decimal without a point gets
-    ``.0`` back. Booleans print as ``True``/``False``; objects and arrays as JSON.
+    VARIANT stores ``4.0`` as the decimal 4, so a decimal printed without a
+    point gets ``.0`` back. Booleans print as ``True``/``False``; objects and
+    arrays as JSON. The type is only inspected for the few texts it can
+    change, which keeps the common case to a single cast.
     """
-    t = _variant_type(v)
     text = F.try_variant_get(v, "$", "string")
     return (
-        F.when(t.startswith("DECIMAL") & ~text.contains("."), F.concat(text, F.lit(".0")))
-        .when(t == "BOOLEAN", F.initcap(text))
-        .when(t.startswith("OBJECT") | t.startswith("ARRAY"), F.to_json(v))
+        F.when(text.rlike("^-?[0-9]+$") & _variant_type(v).startswith("DECIMAL"), F.concat(text, F.lit(".0")))
+        .when(text.isin("true", "false") & (_variant_type(v) == "BOOLEAN"), F.initcap(text))
         .otherwise(text)
     )
 
@@ -105,14 +105,16 @@ def unwrap_number(v: Column) -> Column:
     ``{"$numberLong": s}`` gives ``s``; any other value gives its own text and
     a missing field gives empty text.
     """
+    text = F.try_variant_get(v, "$", "string")
     w = F.try_variant_get(v, "$", _WRAPPER_SHAPE)
     dbl = w.getField("$numberDouble")
     lng = w.getField("$numberLong")
     dbl_text = _as_text(dbl)
+    maybe_object = F.coalesce(text.startswith("{"), F.lit(False))
     return (
         F.when(v.isNull(), F.lit(""))
-        .when(dbl.isNotNull(), F.when(dbl_text != "NaN", dbl_text))
-        .when(lng.isNotNull(), _as_text(lng))
+        .when(maybe_object & dbl.isNotNull(), F.when(dbl_text != "NaN", dbl_text))
+        .when(maybe_object & lng.isNotNull(), _as_text(lng))
         .otherwise(_as_text(v))
     )
 
@@ -246,6 +248,19 @@ def holding_items(categories: DataFrame) -> DataFrame:
     return shaped.select(*[c for c in categories.columns if c not in ("items",)], *fields).drop("item", "it")
 
 
+def spread_bodies(fund_docs: DataFrame) -> DataFrame:
+    """Spread the bodies over all cores when the scan yields fewer splits than that.
+
+    Parsing is CPU-bound, and a table stored in few row groups would
+    otherwise parse on few cores. A large table already has many splits and
+    is left as it is, so no shuffle is added at scale.
+    """
+    cores = fund_docs.sparkSession.sparkContext.defaultParallelism
+    if fund_docs.rdd.getNumPartitions() < cores:
+        return fund_docs.repartition(cores)
+    return fund_docs
+
+
 def flatten_documents(fund_docs: DataFrame) -> DataFrame:
     """Flatten every loaded document into one holdings row per disclosed item.
 

@@ -73,9 +73,8 @@ class VersionedTable:
         complete new content of the touched buckets from their previous rows
         (possibly None) and the changed rows.
         """
-        changed = self.bucket_of(changed)
         previous = self.read(upto_version=version - 1)
-        touched = changed.select("bucket").distinct()
+        touched = self.bucket_of(changed).select("bucket").distinct()
         before = None if previous is None else previous.join(touched, "bucket", "left_semi")
         merged = merge(before, changed)
         out = self.bucket_of(merged.drop("bucket")) if "bucket" in merged.columns else self.bucket_of(merged)

@@ -186,3 +186,131 @@ def disclosure_gaps(normalized: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.add_months("m", 1), F.add_months("_next", -1), F.expr("INTERVAL 1 MONTH"))).alias("mm"),
     )
     return missing.select(*FUND, _ym(F.col("mm")).alias("missing_month"))
+
+
+def _sql():
+    from fundlens.operators.holdings import HOLDINGS_SQL_PRELUDE, sql_month, sql_number
+
+    return HOLDINGS_SQL_PRELUDE, sql_month, sql_number
+
+
+_PRELUDE, _SQL_MONTH, _SQL_NUMBER = _sql()
+
+_EQUITY_WEIGHTS_SQL = """,
+w0 AS (SELECT amc, fund, month_year, isin, sum(value) AS v FROM monthly
+       WHERE holding_type = 'Equity Listed' AND isin IS NOT NULL AND value > 0 GROUP BY ALL),
+w AS (SELECT *, v / sum(v) OVER (PARTITION BY amc, fund, month_year) * 100 AS w FROM w0)"""
+
+# Reference SQL: crowding of listed securities per month.
+ISSUER_CROWDING_SQL = _PRELUDE + """,
+e AS (SELECT *, """ + _SQL_NUMBER("quantity") + """ AS qty FROM monthly
+      WHERE holding_type = 'Equity Listed' AND isin IS NOT NULL)
+SELECT isin, month_year, count(DISTINCT amc || chr(1) || fund) AS n_funds, count(DISTINCT amc) AS n_managers,
+       sum(qty) AS total_quantity, sum(value) AS total_value FROM e GROUP BY ALL"""
+
+_PAIRS_SQL = """,
+pm AS (SELECT amc, fund, month_year, lag(month_year) OVER (PARTITION BY amc, fund ORDER BY month_year) AS prev
+       FROM (SELECT DISTINCT amc, fund, month_year FROM {src})),
+pairs AS (SELECT * FROM pm WHERE prev IS NOT NULL)"""
+
+
+def _compare_sql(src: str, key: str, measure: str) -> str:
+    return f""",
+cur AS (SELECT p.amc, p.fund, p.month_year, p.prev, x.{key}, x.{measure} AS m FROM pairs p
+        JOIN {src} x ON x.amc = p.amc AND x.fund = p.fund AND x.month_year = p.month_year),
+pre AS (SELECT p.amc, p.fund, p.month_year, p.prev, x.{key}, x.{measure} AS m FROM pairs p
+        JOIN {src} x ON x.amc = p.amc AND x.fund = p.fund AND x.month_year = p.prev),
+both_ AS (SELECT coalesce(c.amc, r.amc) AS amc, coalesce(c.fund, r.fund) AS fund,
+                 coalesce(c.month_year, r.month_year) AS month_year, coalesce(c.prev, r.prev) AS prev_month_year,
+                 coalesce(c.{key}, r.{key}) AS {key}, c.m AS cur, r.m AS prv
+          FROM cur c FULL JOIN pre r ON c.amc = r.amc AND c.fund = r.fund AND c.month_year = r.month_year
+           AND c.{key} = r.{key})"""
+
+
+# Reference SQL: quantity changes against the previous disclosed month.
+POSITION_CHANGES_SQL = _PRELUDE + """,
+q AS (SELECT amc, fund, month_year, isin, sum(qty) AS q FROM (SELECT *, """ + _SQL_NUMBER("quantity") + """ AS qty
+      FROM monthly WHERE holding_type = 'Equity Listed' AND isin IS NOT NULL) WHERE qty IS NOT NULL GROUP BY ALL)""" + \
+    _PAIRS_SQL.format(src="monthly") + _compare_sql("q", "isin", "q") + """
+SELECT amc, fund, month_year, prev_month_year, isin, coalesce(prv, 0) AS prev_quantity, coalesce(cur, 0) AS quantity,
+       coalesce(cur, 0) - coalesce(prv, 0) AS change,
+       CASE WHEN prv IS NULL THEN 'new' WHEN cur IS NULL THEN 'exit'
+            WHEN cur - prv > 0 THEN 'increase' WHEN cur - prv < 0 THEN 'decrease' ELSE 'unchanged' END AS action
+FROM both_"""
+
+# Reference SQL: one-way turnover between consecutive disclosed months.
+PORTFOLIO_TURNOVER_SQL = _PRELUDE + _EQUITY_WEIGHTS_SQL + _PAIRS_SQL.format(src="w") + _compare_sql("w", "isin", "w") + """
+SELECT amc, fund, month_year, prev_month_year, sum(abs(coalesce(cur, 0) - coalesce(prv, 0))) / 2 AS turnover_pct
+FROM both_ GROUP BY ALL"""
+
+# Reference SQL: sector weight changes against the previous disclosed month.
+SECTOR_WEIGHT_CHANGES_SQL = _PRELUDE + """,
+t AS (SELECT amc, fund, month_year, sum(value) AS total FROM monthly GROUP BY ALL),
+s AS (SELECT amc, fund, month_year, sector, sum(value) AS sv FROM monthly WHERE sector IS NOT NULL GROUP BY ALL)""" + \
+    _PAIRS_SQL.format(src="monthly") + _compare_sql("s", "sector", "sv") + """
+SELECT b.amc, b.fund, b.month_year, prev_month_year, sector,
+       CASE WHEN tp.total <> 0 THEN coalesce(prv, 0) / tp.total * 100 END AS prev_weight_pct,
+       CASE WHEN tc.total <> 0 THEN coalesce(cur, 0) / tc.total * 100 END AS weight_pct,
+       CASE WHEN tc.total <> 0 THEN coalesce(cur, 0) / tc.total * 100 END
+         - CASE WHEN tp.total <> 0 THEN coalesce(prv, 0) / tp.total * 100 END AS change
+FROM both_ b JOIN t tc ON tc.amc = b.amc AND tc.fund = b.fund AND tc.month_year = b.month_year
+JOIN t tp ON tp.amc = b.amc AND tp.fund = b.fund AND tp.month_year = b.prev_month_year"""
+
+# Reference SQL: holders gained and lost per security and month.
+ISSUER_HOLDER_CHANGES_SQL = _PRELUDE + """,
+h AS (SELECT DISTINCT isin, amc, fund, CAST(month_year || '-01' AS DATE) AS d FROM monthly
+      WHERE holding_type = 'Equity Listed' AND isin IS NOT NULL),
+x AS (SELECT isin, amc, fund, d, 1 AS c, 0 AS p FROM h
+      UNION ALL SELECT isin, amc, fund, CAST(d + INTERVAL 1 MONTH AS DATE), 0, 1 FROM h),
+f AS (SELECT isin, amc, fund, d, max(c) AS c, max(p) AS p FROM x WHERE d <= (SELECT max(d) FROM h) GROUP BY ALL)
+SELECT isin, strftime(d, '%Y-%m') AS month_year, sum(c) AS n_holders,
+       sum(CASE WHEN c = 1 AND p = 0 THEN 1 ELSE 0 END) AS n_new,
+       sum(CASE WHEN c = 0 AND p = 1 THEN 1 ELSE 0 END) AS n_exited
+FROM f GROUP BY isin, d"""
+
+# Reference SQL: portfolio-months first loaded more than 45 days after month end.
+LATE_DISCLOSURES_SQL = _PRELUDE + """,
+l AS (SELECT amc, fund, """ + _SQL_MONTH("period") + """ AS month_year, loaded_at FROM normalized
+      WHERE amc IS NOT NULL AND fund IS NOT NULL),
+f AS (SELECT amc, fund, month_year, min(loaded_at) AS first_loaded_at FROM l WHERE month_year IS NOT NULL GROUP BY ALL),
+d AS (SELECT *, CAST(floor((epoch_us(first_loaded_at)
+        - epoch_us(CAST(CAST(month_year || '-01' AS DATE) + INTERVAL 1 MONTH AS TIMESTAMP))) / 86400000000.0) AS INT)
+        AS days_late FROM f)
+SELECT * FROM d WHERE days_late > 45"""
+
+# Reference SQL: months missing inside each portfolio's disclosure history.
+DISCLOSURE_GAPS_SQL = _PRELUDE + """,
+m AS (SELECT DISTINCT amc, fund, CAST(month_year || '-01' AS DATE) AS d FROM (
+        SELECT amc, fund, """ + _SQL_MONTH("period") + """ AS month_year FROM normalized
+        WHERE amc IS NOT NULL AND fund IS NOT NULL) WHERE month_year IS NOT NULL),
+r AS (SELECT amc, fund, min(d) AS lo, max(d) AS hi FROM m GROUP BY ALL),
+cal AS (SELECT amc, fund, CAST(g AS DATE) AS d FROM r, LATERAL generate_series(lo, hi, INTERVAL 1 MONTH) t(g))
+SELECT amc, fund, strftime(d, '%Y-%m') AS missing_month FROM cal
+WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.amc = cal.amc AND m.fund = cal.fund AND m.d = cal.d)"""
+
+# Reference SQL (brute force over all co-holding pairs): weight overlap of at least 60.
+FUND_OVERLAP_SQL = _PRELUDE + _EQUITY_WEIGHTS_SQL + """
+SELECT a.month_year, a.amc AS amc_a, a.fund AS fund_a, b.amc AS amc_b, b.fund AS fund_b, count(*) AS n_shared,
+       sum(least(a.w, b.w)) AS overlap_pct
+FROM w a JOIN w b ON a.month_year = b.month_year AND a.isin = b.isin
+ AND (a.amc < b.amc OR (a.amc = b.amc AND a.fund < b.fund))
+GROUP BY ALL HAVING sum(least(a.w, b.w)) >= 60"""
+
+# Reference SQL (brute force): portfolio pairs with Jaccard similarity of at least 0.6.
+FUND_SIMILARITY_SQL = _PRELUDE + """,
+s AS (SELECT DISTINCT month_year, amc, fund, isin FROM monthly WHERE holding_type = 'Equity Listed' AND isin IS NOT NULL),
+n AS (SELECT month_year, amc, fund, count(*) AS n FROM s GROUP BY ALL),
+i AS (SELECT a.month_year, a.amc AS amc_a, a.fund AS fund_a, b.amc AS amc_b, b.fund AS fund_b, count(*) AS k
+      FROM s a JOIN s b ON a.month_year = b.month_year AND a.isin = b.isin
+       AND (a.amc < b.amc OR (a.amc = b.amc AND a.fund < b.fund)) GROUP BY ALL)
+SELECT i.month_year, amc_a, fund_a, amc_b, fund_b, k / (na.n + nb.n - k) AS similarity
+FROM i JOIN n na ON na.month_year = i.month_year AND na.amc = amc_a AND na.fund = fund_a
+JOIN n nb ON nb.month_year = i.month_year AND nb.amc = amc_b AND nb.fund = fund_b
+WHERE k / (na.n + nb.n - k) >= 0.6"""
+
+# Reference SQL: the twenty most widely held securities per month (ties to the smaller ISIN).
+TOP_ISSUERS_SQL = _PRELUDE + """,
+h AS (SELECT DISTINCT month_year, isin, amc, fund FROM monthly WHERE holding_type = 'Equity Listed' AND isin IS NOT NULL),
+c AS (SELECT month_year, isin, count(*) AS n FROM h GROUP BY ALL)
+SELECT month_year, isin, CAST(n AS DOUBLE) AS est_funds FROM (
+  SELECT *, row_number() OVER (PARTITION BY month_year ORDER BY n DESC, isin) AS r FROM c) WHERE r <= 20"""

@@ -228,3 +228,59 @@ def rolling_betas(prices: DataFrame, first_month: str = "2023-07", last_month: s
     stats = _beta_stats(spread, ["symbol", "_m"])
     beta = F.when(F.col("n_pairs") >= 2, F.try_divide("covariance", "index_variance"))
     return stats.select("symbol", F.last_day("_m").alias("month_end"), F.col("n_pairs").cast("long"), beta.alias("beta"))
+
+
+# Reference SQL: daily returns per symbol.
+DAILY_RETURNS_SQL = """
+WITH b AS (SELECT DISTINCT symbol, trade_date, adj_close FROM price_bars WHERE adj_close IS NOT NULL),
+r AS (SELECT symbol, trade_date, adj_close,
+             lag(adj_close) OVER (PARTITION BY symbol ORDER BY trade_date) AS prev FROM b)
+SELECT symbol, trade_date, adj_close, adj_close / prev - 1 AS daily_return
+FROM r WHERE prev IS NOT NULL AND prev <> 0"""
+
+# Reference SQL: last priced day and liveness per exchange symbol at 2024-12-31.
+LISTING_LIVENESS_SQL = """
+SELECT symbol, max(CASE WHEN adj_close IS NOT NULL AND trade_date <= DATE '2024-12-31' THEN trade_date END)
+         AS last_trade_date,
+       coalesce(max(CASE WHEN adj_close IS NOT NULL AND trade_date <= DATE '2024-12-31' THEN trade_date END)
+         >= DATE '2024-12-25', false) AS is_live
+FROM price_bars WHERE symbol <> '^NSEI' GROUP BY symbol"""
+
+# Reference SQL: price-bar quality counts per symbol.
+PRICE_BAR_QUALITY_SQL = """
+WITH d AS (SELECT symbol, trade_date, count(*) AS n,
+                  max(CASE WHEN adj_close IS NULL THEN 1 ELSE 0 END) AS nul,
+                  max(CASE WHEN adj_close = 0 THEN 1 ELSE 0 END) AS zer
+           FROM price_bars GROUP BY ALL),
+s AS (SELECT symbol, count(*) AS n_days, sum(n) - count(*) AS n_duplicate_rows, sum(nul) AS n_null_adj,
+             sum(zer) AS n_zero_adj, min(trade_date) AS first_date, max(trade_date) AS last_date,
+             sum(CASE WHEN isodow(trade_date) <= 5 THEN 1 ELSE 0 END) AS wk FROM d GROUP BY symbol)
+SELECT symbol, n_days, n_duplicate_rows, n_null_adj, n_zero_adj, first_date, last_date, c - wk AS n_missing_weekdays
+FROM s, LATERAL (SELECT count(*) AS c FROM generate_series(s.first_date, s.last_date, INTERVAL 1 DAY) t(x)
+                 WHERE isodow(x) <= 5)"""
+
+# Reference SQL: two-year beta of every symbol at 2024-12-31.
+SYMBOL_BETAS_SQL = """
+WITH b AS (SELECT DISTINCT symbol, trade_date, adj_close FROM price_bars
+           WHERE trade_date > DATE '2022-12-31' AND trade_date <= DATE '2024-12-31' AND adj_close IS NOT NULL),
+r AS (SELECT symbol, trade_date, adj_close, lag(adj_close) OVER (PARTITION BY symbol ORDER BY trade_date) AS prev FROM b),
+rr AS (SELECT symbol, trade_date, adj_close / prev - 1 AS ret FROM r WHERE prev IS NOT NULL AND prev <> 0),
+i AS (SELECT trade_date, ret AS iret FROM rr WHERE symbol = '^NSEI'),
+st AS (SELECT symbol, count(*) AS n, covar_samp(ret, iret) AS c, var_samp(iret) AS v
+       FROM rr JOIN i USING (trade_date) GROUP BY symbol)
+SELECT s.symbol, coalesce(n, 0) AS n_pairs, CASE WHEN n >= 2 AND v <> 0 THEN c / v END AS beta
+FROM (SELECT DISTINCT symbol FROM price_bars) s LEFT JOIN st USING (symbol)"""
+
+# Reference SQL: month-end trailing twelve-month betas.
+ROLLING_BETAS_SQL = """
+WITH b AS (SELECT DISTINCT symbol, trade_date, adj_close FROM price_bars WHERE adj_close IS NOT NULL),
+r AS (SELECT symbol, trade_date, adj_close, lag(adj_close) OVER (PARTITION BY symbol ORDER BY trade_date) AS prev FROM b),
+rr AS (SELECT symbol, trade_date, adj_close / prev - 1 AS ret FROM r WHERE prev IS NOT NULL AND prev <> 0),
+i AS (SELECT trade_date, ret AS iret FROM rr WHERE symbol = '^NSEI'),
+pairs AS (SELECT rr.symbol, rr.trade_date, ret, iret FROM rr JOIN i USING (trade_date) WHERE rr.symbol <> '^NSEI'),
+months AS (SELECT CAST(m AS DATE) AS m FROM generate_series(DATE '2023-07-01', DATE '2024-12-01', INTERVAL 1 MONTH) t(m)),
+w AS (SELECT p.symbol, last_day(months.m) AS month_end, ret, iret FROM pairs p JOIN months
+      ON p.trade_date > last_day(months.m - INTERVAL 12 MONTH) AND p.trade_date <= last_day(months.m))
+SELECT symbol, month_end, count(*) AS n_pairs,
+       CASE WHEN count(*) >= 2 AND var_samp(iret) <> 0 THEN covar_samp(ret, iret) / var_samp(iret) END AS beta
+FROM w GROUP BY ALL"""

@@ -114,3 +114,60 @@ def document_resends(fund_docs: DataFrame) -> DataFrame:
         .where(F.col("n_copies") >= 2)
         .select("first_doc_seq", "n_copies", "first_loaded_at", "last_loaded_at")
     )
+
+
+_SQL_WS = r"[\s\pZ\x{85}\x{1c}-\x{1f}\x{0b}]"
+
+
+def _sql_quality_column(c: str) -> str:
+    from fundlens.operators.holdings import _sql_na, _SQL_NUMBER
+
+    norm = _sql_na(c)
+    junk = (
+        f"count(CASE WHEN ({norm}) IS NOT NULL AND NOT regexp_matches({norm}, '{_SQL_NUMBER}') THEN 1 END)"
+        if c in NUMERIC_COLUMNS
+        else "CAST(NULL AS BIGINT)"
+    )
+    return (
+        f"SELECT '{c}' AS column_name, count(*) AS n_rows, count(CASE WHEN ({norm}) IS NULL THEN 1 END) AS n_null, "
+        f"{junk} AS n_junk, count(CASE WHEN regexp_matches({norm}, '^{_SQL_WS}|{_SQL_WS}$') THEN 1 END) AS n_padded "
+        f"FROM holding_lines"
+    )
+
+
+# Reference SQL: per-column missing, junk and padded counts.
+HOLDING_LINE_QUALITY_SQL = "\nUNION ALL\n".join(_sql_quality_column(c) for c in HOLDING_COLUMNS)
+
+# Reference SQL: groups of lines equal in all data columns.
+DUPLICATE_HOLDING_LINES_SQL = (
+    "SELECT min(line_id) AS first_line_id, count(*) AS n_copies, list_sort(list(line_id)) AS line_ids, "
+    "max(loaded_at) AS last_loaded_at FROM holding_lines GROUP BY "
+    + ", ".join(HOLDING_COLUMNS)
+    + " HAVING count(*) >= 2"
+)
+
+# Reference SQL: byte-identical document bodies.
+DOCUMENT_RESENDS_SQL = """
+SELECT min(doc_seq) AS first_doc_seq, count(*) AS n_copies, min(loaded_at) AS first_loaded_at,
+       max(loaded_at) AS last_loaded_at FROM fund_docs GROUP BY body HAVING count(*) >= 2"""
+
+
+def _prelude():
+    from fundlens.operators.holdings import HOLDINGS_SQL_PRELUDE
+
+    return HOLDINGS_SQL_PRELUDE
+
+
+# Reference SQL: ISINs with several name texts.
+ISIN_NAME_CONFLICTS_SQL = _prelude() + """,
+e AS (SELECT isin, name, count(*) AS n FROM normalized
+      WHERE holding_type = 'Equity Listed' AND isin IS NOT NULL AND name IS NOT NULL GROUP BY ALL)
+SELECT isin, count(*) AS n_names, list_sort(list(name)) AS names, sum(n) AS n_lines
+FROM e GROUP BY isin HAVING count(*) >= 2"""
+
+# Reference SQL: tickers differing only by case or outer whitespace.
+TICKER_VARIANTS_SQL = _prelude() + """,
+t AS (SELECT ticker, count(*) AS n FROM normalized WHERE ticker IS NOT NULL GROUP BY ticker)
+SELECT upper(regexp_replace(ticker, '^""" + _SQL_WS + "+|" + _SQL_WS + """+$', '', 'g')) AS canonical,
+       list_sort(list(ticker)) AS variants, sum(n) AS n_lines
+FROM t GROUP BY canonical HAVING count(*) >= 2"""

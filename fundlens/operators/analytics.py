@@ -104,6 +104,10 @@ def portfolio_turnover(monthly: DataFrame) -> DataFrame:
     )
 
 
+def _weight(value: str, total: str) -> Column:
+    return F.try_divide(F.coalesce(F.col(value), F.lit(0.0)), F.col(total)) * 100.0
+
+
 def sector_weight_changes(monthly: DataFrame) -> DataFrame:
     """Change in each portfolio's percent weight per sector against its previous disclosed month."""
     totals = monthly.groupBy(*FUND, "month_year").agg(F.sum("value").alias("_total"))
@@ -117,9 +121,8 @@ def sector_weight_changes(monthly: DataFrame) -> DataFrame:
     t_cur = totals.select(*FUND, "month_year", F.col("_total").alias("_t_cur"))
     t_prev = totals.select(*FUND, F.col("month_year").alias("prev_month_year"), F.col("_total").alias("_t_prev"))
     both = both.join(t_cur, [*FUND, "month_year"], "left").join(t_prev, [*FUND, "prev_month_year"], "left")
-    weight = lambda v, t: F.try_divide(F.coalesce(F.col(v), F.lit(0.0)), F.col(t)) * 100.0
-    cur_w = weight("_cur", "_t_cur")
-    prev_w = weight("_prev", "_t_prev")
+    cur_w = _weight("_cur", "_t_cur")
+    prev_w = _weight("_prev", "_t_prev")
     return both.select(
         *FUND,
         "month_year",

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from fundlens.sources import fund_json
 
 
+def _is_object(v):
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
+
+
 def month_entries(fund_docs: DataFrame) -> DataFrame:
     """Every month entry of every document with its raw and normalised month and fund count."""
     months = fund_json.month_entries(fund_json.documents(fund_json.parse_bodies(fund_docs)))
-    is_obj = lambda v: F.try_variant_get(v, "$", "struct<>").isNotNull()
-    n_funds = F.coalesce(F.size(F.filter(F.map_values("data"), is_obj)), F.lit(0))
+    n_funds = F.coalesce(F.size(F.filter(F.map_values("data"), _is_object)), F.lit(0))
     return months.select(
         "doc_seq", "doc_index", "month_pos", "year_month", "period", n_funds.cast("int").alias("n_funds")
     )
@@ -28,7 +31,7 @@ def fund_entries(fund_docs: DataFrame) -> DataFrame:
     objects = F.aggregate(
         non_empty,
         F.lit(0).cast("long"),
-        lambda acc, a: acc + F.size(F.filter(a, lambda it: F.try_variant_get(it, "$", "struct<>").isNotNull())),
+        lambda acc, a: acc + F.size(F.filter(a, _is_object)),
     )
     return funds.select(
         "doc_seq",
@@ -54,10 +57,9 @@ def unknown_category_keys(fund_docs: DataFrame) -> DataFrame:
 def document_validation(fund_docs: DataFrame, flat: DataFrame | None = None) -> DataFrame:
     """Status of every loaded body (``ok``, ``empty`` or ``bad_json``) with its document and line counts."""
     parsed = fund_json.parse_bodies(fund_docs)
-    is_obj = lambda v: F.try_variant_get(v, "$", "struct<>").isNotNull()
     n_docs = (
         F.when(F.col("root") == "object", F.lit(1))
-        .when(F.col("root") == "array", F.size(F.filter(F.try_variant_get("json", "$", "array<variant>"), is_obj)))
+        .when(F.col("root") == "array", F.size(F.filter(F.try_variant_get("json", "$", "array<variant>"), _is_object)))
         .otherwise(F.lit(0))
     )
     bodies = parsed.select("doc_seq", F.col("json").isNotNull().alias("_ok"), n_docs.cast("int").alias("n_documents"))

@@ -43,6 +43,20 @@ def normalized_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdings.normalize_lines(read_holding_lines(spark, data_dir))
 
 
+def _typed_lines(spark: SparkSession, data_dir: str, types) -> DataFrame:
+    """Normalised lines of the given holding types.
+
+    No NA token is a category label, so the type filter can run on the raw
+    column, where Parquet can skip row groups, before normalisation.
+    """
+    raw = read_holding_lines(spark, data_dir).where(F.col("holding_type").isin(*types))
+    return holdings.normalize_lines(raw)
+
+
+def _netting_lines(spark, data_dir):
+    return _typed_lines(spark, data_dir, positions.NETTING_TYPES)
+
+
 def _valued(spark, data_dir):
     return holdings.valued_lines(normalized_lines(spark, data_dir))
 
@@ -52,7 +66,8 @@ def _monthly(spark, data_dir):
 
 
 def _equity(spark, data_dir):
-    return holdings.equity_lines(_monthly(spark, data_dir))
+    lines = _typed_lines(spark, data_dir, (positions.STOCK_TYPE,))
+    return holdings.equity_lines(holdings.monthly_lines(holdings.valued_lines(lines)))
 
 
 # ---------------------------------------------------------------- documents
@@ -176,7 +191,7 @@ def duplicate_holding_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def isin_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.isin_name_conflicts(normalized_lines(spark, data_dir))
+    return quality.isin_name_conflicts(_typed_lines(spark, data_dir, (positions.STOCK_TYPE,)))
 
 
 def ticker_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,7 +313,8 @@ def co_holding_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fund_peer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clusters.fund_peer_clusters(_monthly(spark, data_dir))
+    lines = _typed_lines(spark, data_dir, (positions.STOCK_TYPE,))
+    return clusters.fund_peer_clusters(holdings.monthly_lines(holdings.valued_lines(lines)))
 
 
 def approx_distinct_issuers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,35 +329,35 @@ def approx_top_issuers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def net_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return positions.net_positions(normalized_lines(spark, data_dir))
+    return positions.net_positions(_netting_lines(spark, data_dir))
 
 
 def net_positions_summed_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return positions.net_positions_summed_legs(normalized_lines(spark, data_dir))
+    return positions.net_positions_summed_legs(_netting_lines(spark, data_dir))
 
 
 def strict_numeric_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return positions.strict_numeric_check(normalized_lines(spark, data_dir))
+    return positions.strict_numeric_check(_netting_lines(spark, data_dir))
 
 
 def rejected_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return positions.rejected_legs(normalized_lines(spark, data_dir))
+    return positions.rejected_legs(_netting_lines(spark, data_dir))
 
 
 def fund_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    return positions.fund_directory(normalized_lines(spark, data_dir))
+    return positions.fund_directory(_typed_lines(spark, data_dir, (positions.STOCK_TYPE,)))
 
 
 def derivative_names_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return positions.derivative_names_cleaned(normalized_lines(spark, data_dir))
+    return positions.derivative_names_cleaned(_netting_lines(spark, data_dir))
 
 
 def unmatched_derivatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    return positions.unmatched_derivatives(normalized_lines(spark, data_dir))
+    return positions.unmatched_derivatives(_netting_lines(spark, data_dir))
 
 
 def net_equity_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    return positions.net_equity_exposure(normalized_lines(spark, data_dir))
+    return positions.net_equity_exposure(_netting_lines(spark, data_dir))
 
 
 def hedge_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,7 +365,7 @@ def hedge_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def security_attribute_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    return positions.security_attribute_fill(normalized_lines(spark, data_dir))
+    return positions.security_attribute_fill(_netting_lines(spark, data_dir))
 
 
 def invalid_ticker_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -218,9 +218,13 @@ def rolling_betas(prices: DataFrame, first_month: str = "2023-07", last_month: s
     copied to the (at most ``window_months``) month ends whose window holds
     it, and one grouped aggregate computes every window at once.
     """
-    pairs = _paired(daily_returns(prices), index).where(F.col("symbol") != index)
     first = F.to_date(F.lit(first_month + "-01"))
     last = F.to_date(F.lit(last_month + "-01"))
+    # Only dates inside some window matter once the returns exist.
+    in_span = (F.col("trade_date") >= F.add_months(first, 1 - window_months)) & (
+        F.col("trade_date") < F.add_months(last, 1)
+    )
+    pairs = _paired(daily_returns(prices).where(in_span), index).where(F.col("symbol") != index)
     month0 = F.trunc("trade_date", "month")
     offsets = F.sequence(F.lit(0), F.lit(window_months - 1))
     spread = pairs.select("*", F.explode(offsets).alias("_k")).withColumn("_m", F.add_months(month0, F.col("_k")))

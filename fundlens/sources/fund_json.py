@@ -147,6 +147,36 @@ def parse_bodies(fund_docs: DataFrame) -> DataFrame:
     )
 
 
+def read_json_files(spark, path: str, strict: bool = False) -> DataFrame:
+    """Raw disclosure files under ``path`` as a ``fund_docs`` table, one row per file.
+
+    Each file holds one JSON document or an array of them and is read whole
+    (``wholetext``), so a file is never split across tasks and many files
+    spread over many tasks. ``source_file`` is the file's path, ``loaded_at``
+    its modification time and ``doc_seq`` a unique id per file. With
+    ``strict`` the job fails on the first file that is not a JSON array, as a
+    loader that accepts only array exports would; otherwise such files flow
+    on and are sorted out by the flatten (objects are read, bad bodies
+    quarantined by ``bad_bodies``).
+    """
+    raw = spark.read.option("wholetext", "true").text(path)
+    docs = raw.select(
+        F.monotonically_increasing_id().alias("doc_seq"),
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("loaded_at"),
+        F.col("value").alias("body"),
+    )
+    if not strict:
+        return docs
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    first = F.substring(F.ltrim(F.col("body"), F.lit(" \t\n\r")), 1, 1)
+    is_array = F.try_parse_json("body").isNotNull() & (first == "[")
+    checked = F.when(is_array, F.col("body")).otherwise(
+        F.raise_error(F.concat(F.lit("not a JSON array of documents: "), F.col("source_file")))
+    )
+    return docs.withColumn("body", checked)
+
+
 def bad_bodies(fund_docs: DataFrame) -> DataFrame:
     """Quarantine: rows whose body is not valid JSON, with their load metadata and body."""
     json = F.try_parse_json("body")

@@ -68,6 +68,18 @@ def write_holdings_csv(holdings: DataFrame, path: str) -> bool:
     return True
 
 
+def write_result_csv(result: DataFrame, path: str, order_by=()) -> None:
+    """Write a result table as a headed CSV folder, overwriting ``path``.
+
+    Columns keep their names; with ``order_by`` the rows are written in that
+    order across the part files (a global sort), else in partition order.
+    Unlike the holdings export, an empty result still writes a header-only
+    folder.
+    """
+    out = result.orderBy(*order_by) if order_by else result
+    out.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+
+
 def read_holdings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed holdings CSV folder back as text, columns renamed to the library's names."""
     raw = spark.read.schema(EXPORT_SCHEMA).options(**_READ_OPTIONS).csv(path)

@@ -34,6 +34,32 @@ def issuer_crowding(equity: DataFrame) -> DataFrame:
     )
 
 
+def issuer_ownership_share(equity: DataFrame) -> DataFrame:
+    """Each manager's share of all fund holdings of a listed security per month, by quantity.
+
+    Lines are summed per (month, security, manager) first, which Spark does
+    partly before the shuffle; the security's total is then taken over one
+    row per manager, so a security held by every fund still adds up in
+    small groups. ``share_pct`` is null when the total quantity is 0.
+    """
+    qty = parse_number("quantity")
+    per_manager = equity.where(qty.isNotNull()).groupBy("month_year", "isin", "amc").agg(
+        F.count_distinct("fund").alias("n_funds"),
+        F.sum(qty).alias("quantity"),
+    )
+    w = Window.partitionBy("month_year", "isin")
+    total = F.sum("quantity").over(w)
+    return per_manager.select(
+        "month_year",
+        "isin",
+        "amc",
+        "n_funds",
+        "quantity",
+        total.alias("total_quantity"),
+        (F.try_divide(F.col("quantity"), total) * F.lit(100.0)).alias("share_pct"),
+    )
+
+
 def disclosed_month_pairs(months: DataFrame) -> DataFrame:
     """(amc, fund, month_year, prev_month_year) for each disclosed month after a portfolio's first."""
     distinct = months.select(*FUND, "month_year").distinct()
@@ -211,6 +237,18 @@ e AS (SELECT *, """ + _SQL_NUMBER("quantity") + """ AS qty FROM monthly
 SELECT isin, month_year, count(DISTINCT amc || chr(1) || fund) AS n_funds, count(DISTINCT amc) AS n_managers,
        sum(qty) AS total_quantity, sum(value) AS total_value FROM e GROUP BY ALL"""
 
+# Reference SQL: each manager's share of a listed security's fund holdings per month, by quantity.
+ISSUER_OWNERSHIP_SHARE_SQL = _PRELUDE + """,
+e AS (SELECT *, """ + _SQL_NUMBER("quantity") + """ AS qty FROM monthly
+      WHERE holding_type = 'Equity Listed' AND isin IS NOT NULL),
+m AS (SELECT month_year, isin, amc, count(DISTINCT fund) AS n_funds, sum(qty) AS quantity
+      FROM e WHERE qty IS NOT NULL GROUP BY ALL)
+SELECT month_year, isin, amc, n_funds, quantity,
+       sum(quantity) OVER (PARTITION BY month_year, isin) AS total_quantity,
+       CASE WHEN sum(quantity) OVER (PARTITION BY month_year, isin) <> 0
+            THEN quantity / sum(quantity) OVER (PARTITION BY month_year, isin) * 100 END AS share_pct
+FROM m"""
+
 _PAIRS_SQL = """,
 pm AS (SELECT amc, fund, month_year, lag(month_year) OVER (PARTITION BY amc, fund ORDER BY month_year) AS prev
        FROM (SELECT DISTINCT amc, fund, month_year FROM {src})),

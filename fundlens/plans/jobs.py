@@ -18,6 +18,7 @@ from fundlens.operators import (
     clusters,
     concentration,
     documents,
+    exposure,
     holdings,
     market_cap,
     positions,
@@ -300,6 +301,10 @@ def issuer_holder_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.issuer_holder_changes(_equity(spark, data_dir))
 
 
+def issuer_ownership_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.issuer_ownership_share(_equity(spark, data_dir))
+
+
 def fund_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.fund_overlap(_monthly(spark, data_dir))
 
@@ -364,6 +369,10 @@ def hedge_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.hedge_coverage(net_positions(spark, data_dir))
 
 
+def sector_net_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exposure.sector_net_exposure(net_positions(spark, data_dir))
+
+
 def security_attribute_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.security_attribute_fill(_netting_lines(spark, data_dir))
 
@@ -450,6 +459,13 @@ def portfolio_beta(spark: SparkSession, data_dir: str, as_of=beta.DEFAULT_AS_OF)
     return beta.portfolio_beta(_valued(spark, data_dir), resolved, beta.symbol_betas(prices, as_of))
 
 
+def portfolio_net_beta(spark: SparkSession, data_dir: str, as_of=beta.DEFAULT_AS_OF) -> DataFrame:
+    pos = net_positions(spark, data_dir)
+    prices = read_price_bars(spark, data_dir)
+    resolved = beta.resolve_listings(exposure.leg_tickers(pos), prices, as_of)
+    return exposure.portfolio_net_beta(pos, resolved, beta.symbol_betas(prices, as_of))
+
+
 def listing_liveness(spark: SparkSession, data_dir: str, as_of=beta.DEFAULT_AS_OF) -> DataFrame:
     return beta.listing_liveness(read_price_bars(spark, data_dir), as_of)
 

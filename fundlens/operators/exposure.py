@@ -23,25 +23,31 @@ DERIVATIVE = "derivative"
 def position_legs(positions: DataFrame) -> DataFrame:
     """One row per leg of the netted positions: kind, line id, portfolio, issuer and value.
 
-    ``ticker`` and ``sector`` are the filled stock attributes of the leg's
-    rows; when a derivative leg's rows disagree (it was matched to stock legs
-    with different attributes) the smallest text is taken.
+    Each position row is read once and yields its stock and its derivative
+    leg, so the netting plan runs a single time. ``ticker`` and ``sector``
+    are the filled stock attributes of the leg's rows; when a derivative
+    leg's rows disagree (it was matched to stock legs with different
+    attributes) the smallest text is taken.
     """
-    def fold(id_col: str, value_col: str, kind: str) -> DataFrame:
-        return (
-            positions.where(F.col(id_col).isNotNull())
-            .groupBy(F.col(id_col).alias("line_id"), *PORTFOLIO)
-            .agg(
-                F.min("name").alias("name"),
-                F.min("ticker_stock").alias("ticker"),
-                F.min("sector_stock").alias("sector"),
-                F.max(value_col).alias("value"),
-            )
-            .withColumn("kind", F.lit(kind))
+    def side(kind: str, id_col: str, value_col: str):
+        return F.struct(
+            F.lit(kind).alias("kind"), F.col(id_col).alias("line_id"), F.col(value_col).alias("value")
         )
 
-    return fold("stock_line_id", "investment_value_stock", STOCK).unionByName(
-        fold("fno_line_id", "investment_value_fno", DERIVATIVE)
+    sides = F.array(
+        side(STOCK, "stock_line_id", "investment_value_stock"),
+        side(DERIVATIVE, "fno_line_id", "investment_value_fno"),
+    )
+    legs = positions.select(*PORTFOLIO, "name", "ticker_stock", "sector_stock", F.explode(sides).alias("leg"))
+    return (
+        legs.where(F.col("leg.line_id").isNotNull())
+        .groupBy(F.col("leg.kind").alias("kind"), F.col("leg.line_id").alias("line_id"), *PORTFOLIO)
+        .agg(
+            F.min("name").alias("name"),
+            F.min("ticker_stock").alias("ticker"),
+            F.min("sector_stock").alias("sector"),
+            F.max("leg.value").alias("value"),
+        )
     )
 
 
@@ -72,13 +78,12 @@ def sector_net_exposure(positions: DataFrame) -> DataFrame:
     )
 
 
-def leg_tickers(positions: DataFrame) -> DataFrame:
-    """Distinct non-empty tickers of all legs, the set whose listings need resolving."""
-    legs = position_legs(positions)
+def leg_tickers(legs: DataFrame) -> DataFrame:
+    """Distinct non-empty tickers of ``position_legs``, the set whose listings need resolving."""
     return legs.select("ticker").where(F.col("ticker").isNotNull() & (F.col("ticker") != "")).distinct()
 
 
-def portfolio_net_beta(positions: DataFrame, resolved: DataFrame, betas: DataFrame) -> DataFrame:
+def portfolio_net_beta(legs: DataFrame, resolved: DataFrame, betas: DataFrame) -> DataFrame:
     """Per portfolio: the value-weighted beta of its stock, and of stock plus derivatives.
 
     Only legs whose ticker has a beta contribute. With ``B`` the stock value
@@ -86,13 +91,12 @@ def portfolio_net_beta(positions: DataFrame, resolved: DataFrame, betas: DataFra
     ``net_beta`` is sum((stock or derivative) value * beta) / B, so a short
     future on a held stock lowers ``net_beta`` by the hedged share of that
     stock's weight times its beta. ``beta_coverage_pct`` is B over all stock
-    value. ``resolved`` maps ticker to live symbol; ``betas`` holds symbol
-    and beta.
+    value. ``legs`` comes from ``position_legs``; ``resolved`` maps ticker to
+    live symbol; ``betas`` holds symbol and beta.
     """
     per_ticker = resolved.join(betas.select("symbol", "beta"), "symbol", "left").select(
         F.col("ticker").alias("_b_ticker"), "beta"
     )
-    legs = position_legs(positions)
     rated = legs.join(per_ticker, legs["ticker"] == per_ticker["_b_ticker"], "left")
     is_stock = F.col("kind") == STOCK
     has = F.col("beta").isNotNull()

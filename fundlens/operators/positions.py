@@ -96,6 +96,18 @@ def stock_legs(normalized: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
+def stock_tickers(normalized: DataFrame) -> DataFrame:
+    """Distinct non-empty tickers of the accepted stock legs, as column ``ticker``.
+
+    Every ticker a netted position carries is one of these: stock legs keep
+    their own ticker and the attribute fill copies tickers only from stock
+    legs. So listings and caps can be looked up from the lines directly,
+    without running the netting join a second time.
+    """
+    legs = stock_legs(normalized)
+    return legs.select(F.col("ticker_stock").alias("ticker")).where(F.col("ticker") != "").distinct()
+
+
 def derivative_names_cleaned(normalized: DataFrame) -> DataFrame:
     """Each futures or options line with a name, beside its cleaned issuer name."""
     return normalized.where(F.col("holding_type").isin(*DERIVATIVE_TYPES) & F.col("name").isNotNull()).select(

@@ -384,14 +384,18 @@ def invalid_ticker_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- market cap
 
 
+def _held_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return positions.stock_tickers(_netting_lines(spark, data_dir))
+
+
 def ticker_market_caps(spark: SparkSession, data_dir: str) -> DataFrame:
-    tickers = market_cap.held_tickers(net_positions(spark, data_dir))
+    tickers = _held_tickers(spark, data_dir)
     return market_cap.ticker_market_caps(tickers, read_cap_quotes(spark, data_dir))
 
 
 def positions_with_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     pos = net_positions(spark, data_dir)
-    caps = market_cap.ticker_market_caps(market_cap.held_tickers(pos), read_cap_quotes(spark, data_dir))
+    caps = market_cap.ticker_market_caps(_held_tickers(spark, data_dir), read_cap_quotes(spark, data_dir))
     return market_cap.attach_market_cap(pos, caps).select(
         "stock_line_id", "fno_line_id", "amc", "fund", "period", "name", "ticker_stock",
         "quantity_stock", "quantity_fno", "net_position", "pct_hedged", "market_cap", "classification",
@@ -410,7 +414,7 @@ def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticker_listing_resolution(spark: SparkSession, data_dir: str, as_of=beta.DEFAULT_AS_OF) -> DataFrame:
-    tickers = market_cap.held_tickers(net_positions(spark, data_dir))
+    tickers = _held_tickers(spark, data_dir)
     return beta.resolve_listings(tickers, read_price_bars(spark, data_dir), as_of)
 
 
@@ -431,7 +435,7 @@ def symbol_betas(spark: SparkSession, data_dir: str, as_of=beta.DEFAULT_AS_OF) -
 def positions_with_beta(spark: SparkSession, data_dir: str, as_of=beta.DEFAULT_AS_OF) -> DataFrame:
     pos = net_positions(spark, data_dir)
     prices = read_price_bars(spark, data_dir)
-    resolved = beta.resolve_listings(market_cap.held_tickers(pos), prices, as_of)
+    resolved = beta.resolve_listings(_held_tickers(spark, data_dir), prices, as_of)
     return beta.attach_beta(pos, resolved, beta.symbol_betas(prices, as_of)).select(
         "stock_line_id", "fno_line_id", "amc", "fund", "period", "name", "ticker_stock",
         "net_position", "pct_hedged", "symbol", "beta",
@@ -442,7 +446,7 @@ def exposure_report(spark: SparkSession, data_dir: str, as_of=beta.DEFAULT_AS_OF
     """Netted positions with market cap, size class and beta in one table."""
     pos = net_positions(spark, data_dir)
     prices = read_price_bars(spark, data_dir)
-    tickers = market_cap.held_tickers(pos)
+    tickers = _held_tickers(spark, data_dir)
     caps = market_cap.ticker_market_caps(tickers, read_cap_quotes(spark, data_dir))
     resolved = beta.resolve_listings(tickers, prices, as_of)
     with_cap = market_cap.attach_market_cap(pos, caps)
@@ -460,10 +464,10 @@ def portfolio_beta(spark: SparkSession, data_dir: str, as_of=beta.DEFAULT_AS_OF)
 
 
 def portfolio_net_beta(spark: SparkSession, data_dir: str, as_of=beta.DEFAULT_AS_OF) -> DataFrame:
-    pos = net_positions(spark, data_dir)
+    legs = exposure.position_legs(net_positions(spark, data_dir))
     prices = read_price_bars(spark, data_dir)
-    resolved = beta.resolve_listings(exposure.leg_tickers(pos), prices, as_of)
-    return exposure.portfolio_net_beta(pos, resolved, beta.symbol_betas(prices, as_of))
+    resolved = beta.resolve_listings(_held_tickers(spark, data_dir), prices, as_of)
+    return exposure.portfolio_net_beta(legs, resolved, beta.symbol_betas(prices, as_of))
 
 
 def listing_liveness(spark: SparkSession, data_dir: str, as_of=beta.DEFAULT_AS_OF) -> DataFrame:

@@ -45,6 +45,21 @@ def _prefix_entries(entries: DataFrame, group: str, token: str, weight: str, thr
     )
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back.
+
+    The pair searches read their per-portfolio entries four or more times
+    (frequencies, prefixes, both sides of the candidate join, verification);
+    writing the entries once keeps the holdings scan and its aggregations to
+    a single pass and cuts the lineage, so a lost executor recomputes from
+    the written entries rather than from the raw lines.
+    """
+    from fundlens.session import work_dir
+
+    work_dir(df.sparkSession, "checkpoints")
+    return df.checkpoint()
+
+
 def _side(df: DataFrame, tag: str, cols: Sequence[str]) -> DataFrame:
     return df.select(
         *[F.col(c).alias(f"{c}_{tag}") if c in (*SET_KEYS, *cols) else F.col(c) for c in df.columns]
@@ -78,7 +93,7 @@ def fund_overlap(monthly: DataFrame, threshold: float = 60.0) -> DataFrame:
 
     overlap_pct = sum over shared ISINs of the smaller percent weight.
     """
-    weights = equity_weights(monthly)
+    weights = materialize(equity_weights(monthly))
     pairs = candidate_pairs(weights, "month_year", "isin", "w", threshold)
     verified = verify_pairs(pairs, weights, "month_year", "isin", "w")
     return verified.where(F.col("overlap") >= threshold).select(
@@ -97,7 +112,7 @@ def similar_fund_pairs(equity: DataFrame, threshold: float = 0.6) -> DataFrame:
     Jaccard >= t needs at least ceil(t * |A|) shared ISINs, so each set's
     prefix uses that count as its overlap threshold. Similarities are exact.
     """
-    sets = holding_sets(equity)
+    sets = materialize(holding_sets(equity))
     sizes = sets.groupBy("month_year", *SET_KEYS).agg(F.count(F.lit(1)).alias("_n"))
     need = sets.join(sizes, ["month_year", *SET_KEYS]).withColumn("_need", F.ceil(F.col("_n") * threshold - _EPS))
     freq = sets.groupBy("month_year", "isin").agg(F.count(F.lit(1)).alias("_freq"))
@@ -173,6 +188,6 @@ def connected_components(nodes: DataFrame, links: DataFrame, checkpoint_every: i
 
 def co_holding_components(equity: DataFrame, month_year: str = "2024-12", min_shared: int = 20) -> DataFrame:
     """Connected groups of one month's portfolios linked by sharing at least ``min_shared`` ISINs."""
-    sets = holding_sets(equity.where(F.col("month_year") == month_year))
+    sets = materialize(holding_sets(equity.where(F.col("month_year") == month_year)))
     nodes = sets.select(*SET_KEYS).distinct()
     return connected_components(nodes, co_holding_links(sets, min_shared))

@@ -149,20 +149,60 @@ def _keys_match(left: str, right: str) -> Column:
 
 
 def match_legs(stocks: DataFrame, derivatives: DataFrame) -> DataFrame:
-    """Full outer join of stock to derivative legs on portfolio (null-safe) and exact name."""
+    """Full outer join of stock to derivative legs on portfolio (null-safe) and exact name.
+
+    Built as an inner join plus the unmatched legs of each side (two anti
+    joins), which gives the same rows as one full outer join. Spark's
+    adaptive execution can split a skewed key of an inner or anti join over
+    several tasks but not of a full outer join, so a portfolio and issuer
+    with very many legs (re-sent chunks, say) does not land in one task. The
+    three joins shuffle the same two inputs on the same keys, so the
+    shuffles are shared.
+    """
     s, d = stocks.alias("s"), derivatives.alias("d")
-    joined = s.join(d, _keys_match("s", "d"), "full")
-    return joined.select(
-        F.col("s.stock_line_id"),
-        F.col("d.fno_line_id"),
-        *[F.coalesce(F.col(f"s.{k}"), F.col(f"d.{k}")).alias(k) for k in (*PORTFOLIO, "name")],
-        *[F.col(f"s.{a}") for a in ATTRIBUTES],
-        F.col("s.quantity_stock"),
-        F.col("s.investment_value_stock"),
-        F.col("d.quantity_fno"),
-        F.col("d.investment_value_fno"),
-        F.col("d.holding_type").alias("fno_holding_type"),
-    )
+    cond = _keys_match("s", "d")
+
+    def row(stock, deriv):
+        return [
+            stock("stock_line_id"),
+            deriv("fno_line_id"),
+            *[F.coalesce(stock(k), deriv(k)).alias(k) for k in (*PORTFOLIO, "name")],
+            *[stock(a) for a in ATTRIBUTES],
+            stock("quantity_stock"),
+            stock("investment_value_stock"),
+            deriv("quantity_fno"),
+            deriv("investment_value_fno"),
+            deriv("holding_type").alias("fno_holding_type"),
+        ]
+
+    def side(alias: str):
+        return lambda c: F.col(f"{alias}.{c}")
+
+    def absent(df: DataFrame):
+        return lambda c: F.lit(None).cast(df.schema[c].dataType)
+
+    both = s.join(d, cond, "inner").select(*_named(row(side("s"), side("d"))))
+    stock_only = s.join(d, cond, "left_anti").select(*_named(row(side("s"), absent(derivatives))))
+    deriv_only = d.join(s, cond, "left_anti").select(*_named(row(absent(stocks), side("d"))))
+    return both.unionByName(stock_only).unionByName(deriv_only)
+
+
+_MATCH_COLUMNS = (
+    "stock_line_id",
+    "fno_line_id",
+    *PORTFOLIO,
+    "name",
+    *ATTRIBUTES,
+    "quantity_stock",
+    "investment_value_stock",
+    "quantity_fno",
+    "investment_value_fno",
+    "fno_holding_type",
+)
+
+
+def _named(cols) -> list[Column]:
+    return [c.alias(n) for c, n in zip(cols, _MATCH_COLUMNS)]
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys, how: str) -> DataFrame:

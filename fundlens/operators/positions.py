@@ -3,7 +3,7 @@
 Stock legs are listed-equity lines with a sector, ticker and industry.
 Derivative legs are futures and options lines whose contract names are
 cleaned down to the issuer's name. Legs whose quantity or value text is not a
-number are set aside as rejects. A full outer join on manager, fund, period
+number are set aside as rejects. The rows of a full outer join on manager, fund, period
 (null equals null) and exact name pairs every stock leg with every derivative
 leg of its fund-month; unmatched legs stay as rows of their own.
 
@@ -141,6 +141,33 @@ def rejected_legs(normalized: DataFrame) -> DataFrame:
     return legs.select("line_id", *PORTFOLIO, "name", "holding_type", "quantity", "investment_value")
 
 
+def written_sides(stocks: DataFrame, derivatives: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a netting written once as one Parquet table, partitioned by side, and read back.
+
+    The netting reads each side four times (the match join, the unmatched
+    legs of either side, the attribute fill), and those reads cannot share a
+    shuffle because each join prunes and filters its inputs differently.
+    Writing the sides first means the holdings lines are scanned, normalised
+    and their contract names cleaned once; every later read touches only its
+    own side's folder and columns. The table goes to a new folder under the
+    session's checkpoint directory, which also cuts the lineage, so a lost
+    executor recomputes from the written legs rather than from the raw lines.
+    """
+    from fundlens.session import new_work_dir
+
+    spark = stocks.sparkSession
+    path = new_work_dir(spark, "netting_legs") + "/legs"
+    both = stocks.withColumn("_side", F.lit("stock")).unionByName(
+        derivatives.withColumn("_side", F.lit("derivative")), allowMissingColumns=True
+    )
+    both.write.partitionBy("_side").parquet(path)
+    back = spark.read.schema(both.schema).parquet(path)
+    return (
+        back.where(F.col("_side") == "stock").select(*stocks.columns),
+        back.where(F.col("_side") == "derivative").select(*derivatives.columns),
+    )
+
+
 def _keys_match(left: str, right: str) -> Column:
     cond = F.col(f"{left}.name") == F.col(f"{right}.name")
     for k in PORTFOLIO:
@@ -299,7 +326,7 @@ def net_positions(normalized: DataFrame, strict: bool = False) -> DataFrame:
     ``strict=True`` fails the run on any netting line whose quantity or value
     is not a number instead of leaving it out.
     """
-    stocks, derivs = stock_legs(normalized, strict), derivative_legs(normalized, strict)
+    stocks, derivs = written_sides(stock_legs(normalized, strict), derivative_legs(normalized, strict))
     return finish_positions(_fill(stocks, derivs)).select(*POSITION_COLUMNS)
 
 
@@ -326,7 +353,7 @@ def net_positions_summed_legs(normalized: DataFrame) -> DataFrame:
     derivs = _summed_side(derivative_legs(normalized), "fno_line_id", "fno", ()).withColumn(
         "holding_type", F.lit(None).cast("string")
     )
-    filled = _fill(stocks, derivs)
+    filled = _fill(*written_sides(stocks, derivs))
     cols = [c for c in POSITION_COLUMNS if c not in ("stock_line_id", "fno_line_id")]
     return finish_positions(filled).select(*cols)
 
@@ -405,7 +432,7 @@ def hedge_coverage(positions: DataFrame) -> DataFrame:
 
 def security_attribute_fill(normalized: DataFrame) -> DataFrame:
     """Positions whose ticker, sector or industry was missing before the fill, before and after."""
-    stocks, derivs = stock_legs(normalized), derivative_legs(normalized)
+    stocks, derivs = written_sides(stock_legs(normalized), derivative_legs(normalized))
     matched = match_legs(stocks, derivs)
     needing = F.col("ticker_stock").isNull() | F.col("sector_stock").isNull() | F.col("industry_stock").isNull()
     marked = matched.withColumn("_needed", needing).withColumn("ticker_before", F.col("ticker_stock"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions.numbers import parse_number
+from fundlens.operators.groups import materialize
 
 FUND = ("amc", "fund")
 
@@ -78,13 +79,23 @@ def _compare(current: DataFrame, pairs: DataFrame, key: str, measure: str) -> Da
 
 
 def position_changes(monthly: DataFrame) -> DataFrame:
-    """Change in each portfolio's quantity of each listed security against its previous disclosed month."""
+    """Change in each portfolio's quantity of each listed security against its previous disclosed month.
+
+    One aggregation gives both inputs of the comparison: quantities per
+    (portfolio, month, listed security), and, through a null-security row for
+    every other line, every month the portfolio disclosed. It is written once
+    and read by the month pairing and both sides of the comparison, so the
+    lines are scanned once.
+    """
     qty = parse_number("quantity")
-    equity = monthly.where(
-        (F.col("holding_type") == "Equity Listed") & F.col("isin").isNotNull() & qty.isNotNull()
+    counted = (F.col("holding_type") == "Equity Listed") & F.col("isin").isNotNull() & qty.isNotNull()
+    per = materialize(
+        monthly.groupBy(*FUND, "month_year", F.when(counted, F.col("isin")).alias("isin")).agg(
+            F.sum(F.when(counted, qty)).alias("q")
+        )
     )
-    held = equity.groupBy(*FUND, "month_year", "isin").agg(F.sum(qty).alias("q"))
-    pairs = disclosed_month_pairs(monthly)
+    held = per.where(F.col("isin").isNotNull())
+    pairs = disclosed_month_pairs(per)
     both = _compare(held, pairs, "isin", "q")
     change = F.coalesce("_cur", F.lit(0.0)) - F.coalesce("_prev", F.lit(0.0))
     action = (
@@ -119,8 +130,12 @@ def equity_weights(monthly: DataFrame) -> DataFrame:
 
 
 def portfolio_turnover(monthly: DataFrame) -> DataFrame:
-    """One-way turnover of listed equity between consecutive disclosed months: half of sum |w_M - w_P|."""
-    weights = equity_weights(monthly)
+    """One-way turnover of listed equity between consecutive disclosed months: half of sum |w_M - w_P|.
+
+    The weights are written once; the month pairing and both sides of the
+    comparison read them back.
+    """
+    weights = materialize(equity_weights(monthly))
     pairs = disclosed_month_pairs(weights)
     both = _compare(weights, pairs, "isin", "w")
     diff = F.abs(F.coalesce("_cur", F.lit(0.0)) - F.coalesce("_prev", F.lit(0.0)))
@@ -135,14 +150,17 @@ def _weight(value: str, total: str) -> Column:
 
 
 def sector_weight_changes(monthly: DataFrame) -> DataFrame:
-    """Change in each portfolio's percent weight per sector against its previous disclosed month."""
-    totals = monthly.groupBy(*FUND, "month_year").agg(F.sum("value").alias("_total"))
-    sectors = (
-        monthly.where(F.col("sector").isNotNull())
-        .groupBy(*FUND, "month_year", "sector")
-        .agg(F.sum("value").alias("sv"))
-    )
-    pairs = disclosed_month_pairs(monthly)
+    """Change in each portfolio's percent weight per sector against its previous disclosed month.
+
+    Values are summed once per (portfolio, month, sector), lines without a
+    sector as a group of their own, and written. The month totals, the
+    sectors and the month pairing are all read from that table, so the lines
+    are scanned once.
+    """
+    by_sector = materialize(monthly.groupBy(*FUND, "month_year", "sector").agg(F.sum("value").alias("sv")))
+    totals = by_sector.groupBy(*FUND, "month_year").agg(F.sum("sv").alias("_total"))
+    sectors = by_sector.where(F.col("sector").isNotNull())
+    pairs = disclosed_month_pairs(by_sector)
     both = _compare(sectors, pairs, "sector", "sv")
     t_cur = totals.select(*FUND, "month_year", F.col("_total").alias("_t_cur"))
     t_prev = totals.select(*FUND, F.col("month_year").alias("prev_month_year"), F.col("_total").alias("_t_prev"))

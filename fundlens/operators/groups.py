@@ -36,3 +36,24 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def share(part: Column, whole: Column, scale: float = 100.0) -> Column:
     """``part / whole * scale``, null when ``whole`` is 0 or null."""
     return F.try_divide(part, whole) * F.lit(scale)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back.
+
+    For per-group tables that a job reads several times (the pair searches'
+    entries, the month-over-month comparisons' aggregates): writing them once
+    keeps the holdings scan and its aggregation to a single pass, where each
+    read would otherwise repeat it, and cuts the lineage, so a lost executor
+    recomputes from the written table rather than from the raw lines.
+
+    The table is Parquet in a new folder under the session's checkpoint
+    directory: one job writes it (an RDD checkpoint of an uncached frame
+    would compute it twice), and each read prunes to the columns it uses.
+    """
+    from fundlens.session import new_work_dir
+
+    spark = df.sparkSession
+    path = new_work_dir(spark, "tables") + "/table"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.operators.analytics import equity_weights
+from fundlens.operators.groups import materialize
 
 SET_KEYS = ("amc", "fund")
 _EPS = 1e-9
@@ -45,21 +46,6 @@ def _prefix_entries(entries: DataFrame, group: str, token: str, weight: str, thr
     )
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder and read back.
-
-    The pair searches read their per-portfolio entries four or more times
-    (frequencies, prefixes, both sides of the candidate join, verification);
-    writing the entries once keeps the holdings scan and its aggregations to
-    a single pass and cuts the lineage, so a lost executor recomputes from
-    the written entries rather than from the raw lines.
-    """
-    from fundlens.session import work_dir
-
-    work_dir(df.sparkSession, "checkpoints")
-    return df.checkpoint()
-
-
 def _side(df: DataFrame, tag: str, cols: Sequence[str]) -> DataFrame:
     return df.select(
         *[F.col(c).alias(f"{c}_{tag}") if c in (*SET_KEYS, *cols) else F.col(c) for c in df.columns]

@@ -159,14 +159,17 @@ def amc_asset_share(assets: DataFrame) -> DataFrame:
 
 
 def sector_weights(valued: DataFrame) -> DataFrame:
-    """Percent of each portfolio's total held in each non-null sector."""
-    totals = valued.groupBy(*PORTFOLIO).agg(F.sum("value").alias("total"))
-    sectors = (
-        valued.where(F.col("sector").isNotNull())
-        .groupBy(*PORTFOLIO, "sector")
-        .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("value").alias("sector_value"))
+    """Percent of each portfolio's total held in each non-null sector.
+
+    One aggregation per (portfolio, sector), lines without a sector as a
+    group of their own; the portfolio total is the sum of its groups, taken
+    by a window over those few rows per portfolio, so the lines are read once.
+    """
+    sectors = valued.groupBy(*PORTFOLIO, "sector").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum("value").alias("sector_value")
     )
-    return sectors.join(totals, list(PORTFOLIO)).select(
+    total = F.sum("sector_value").over(Window.partitionBy(*PORTFOLIO))
+    return sectors.withColumn("total", total).where(F.col("sector").isNotNull()).select(
         *PORTFOLIO, "sector", "n_lines", "sector_value", share(F.col("sector_value"), F.col("total")).alias("weight_pct")
     )
 
@@ -182,12 +185,15 @@ def sector_concentration(sectors: DataFrame) -> DataFrame:
 
 
 def holding_type_mix(valued: DataFrame) -> DataFrame:
-    """Share of each portfolio's total in each of the holding categories present."""
-    totals = valued.groupBy(*PORTFOLIO).agg(F.sum("value").alias("total"))
+    """Share of each portfolio's total in each of the holding categories present.
+
+    The total is the sum of the portfolio's category rows (a window over a
+    handful of rows per portfolio), so the lines are read once.
+    """
     types = valued.groupBy(*PORTFOLIO, "holding_type").agg(
         F.count(F.lit(1)).alias("n_lines"), F.sum("value").alias("type_value")
     )
-    return types.join(totals, list(PORTFOLIO)).select(
+    return types.withColumn("total", F.sum("type_value").over(Window.partitionBy(*PORTFOLIO))).select(
         *PORTFOLIO, "holding_type", "n_lines", "type_value", share(F.col("type_value"), F.col("total")).alias("share_pct")
     )
 

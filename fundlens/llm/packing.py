@@ -68,24 +68,38 @@ class WordTokenizer:
                 ranks[bytes(byte_of[c] for c in word) + b"\0" * end] = token_id
         self._words = tiktoken.Encoding("words", pat_str=r"[^\x00]*\x00", mergeable_ranks=ranks, special_tokens={})
         self._parts = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
-        self._odd = regex.compile("|".join(["[\0\x1c-\x1fΣ]", *map(regex.escape, self._special)])).search
+        self._odd = ("\0", "\x1c", "\x1d", "\x1e", "\x1f", "Σ", *self._special)
+        self._ends = np.zeros(max(ranks.values()) + 1, dtype=bool)
+        self._ends[[token_id for word, token_id in ranks.items() if len(word) > 1 and word.endswith(b"\0")]] = True
         self._known: dict[str, bytes] = {}
 
-    def _word(self, word: str) -> bytes:
-        parts = self._parts(unicodedata.normalize("NFC", word).lower())
-        ids = self._words.encode_to_numpy("\0".join(parts) + "\0") if parts else np.empty(0)
-        return ids.astype("<u4").tobytes()
-
-    def __call__(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
-        if self._odd(text):
-            return np.array(self._whole.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new ``words``, merged in one go and cut where as many parts have ended."""
+        parts, counts = [], []
+        for word in words:
+            word = word.lower() if word.isascii() else unicodedata.normalize("NFC", word).lower()
+            own = [word] if word.isalpha() else self._parts(word)
+            parts += own
+            counts.append(len(own))
+        ids = self._words.encode_to_numpy("\0".join(parts) + "\0") if parts else np.zeros(0, dtype=np.uint32)
+        ends = np.concatenate([[0], np.flatnonzero(self._ends[ids]) + 1])
+        cuts = (4 * ends[np.cumsum([0, *counts])]).tolist()
+        raw = ids.astype("<u4").tobytes()
+        self._known.update((word, raw[a:b]) for word, a, b in zip(words, cuts, cuts[1:]))
+
+    def __call__(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit numbers."""
+        odd = [any(map(text.__contains__, self._odd)) for text in texts]
+        split = [[] if whole else text.split() for text, whole in zip(texts, odd)]
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()
-        known, words = self._known, text.split()
-        for word in set(words).difference(known):
-            known[word] = self._word(word)
-        return b"".join(map(known.__getitem__, words))
+        self._learn(list(set().union(*split).difference(self._known)))
+        known = self._known.__getitem__
+        for text, whole, words in zip(texts, odd, split):
+            if whole:
+                yield np.array(self._whole.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            else:
+                yield b"".join(map(known, words))
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}
@@ -114,8 +128,8 @@ def tokenize_pieces(
             for first in range(0, len(batch), 500):
                 out = []
                 part = batch.iloc[first : first + 500]
-                for doc, text in zip(part["id"], part["text"]):
-                    ids = tokens(text) + end
+                for doc, ids in zip(part["id"], tokens(part["text"].tolist())):
+                    ids += end
                     for start in range(0, len(ids), 4 * most):
                         piece = ids[start : start + 4 * most]
                         out.append((doc, start // 4, len(piece) // 4, piece, len(ids) // 4))

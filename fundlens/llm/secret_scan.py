@@ -135,51 +135,72 @@ def fit_false_positive_filter(spark: SparkSession, findings: list[tuple[str, str
 def find_secrets(
     docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source"
 ) -> DataFrame:
-    """``id_col, start, length, secret_sha256, score``: one row per secret, places in characters from 0.
+    """``id_col, start, length, secret_sha256, score, text_hash``: one row per secret, places in characters from 0.
 
     Secrets themselves are not returned, so that the report can be shared.
-    Null texts have none; repeated rows report theirs again.
+    text_hash is the XXH64 of the whole text, by which ``redact_secrets`` finds
+    it again. Null texts have none; repeated rows report theirs again.
     """
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [
-                (doc, start, len(value), value, finding_features(value, before, path))
-                for doc, text, path in zip(batch["id"], batch["text"], batch["path"])
+                (doc, text_hash, start, len(value), value, finding_features(value, before, path))
+                for doc, text_hash, text, path in zip(batch["id"], batch["text_hash"], batch["text"], batch["path"])
                 for start, value, before in candidates(text)
             ]
-            yield pd.DataFrame(rows, columns=["id", "start", "length", "value", "features"]).astype({"id": "Int64"})
+            yield pd.DataFrame(rows, columns=["id", "text_hash", "start", "length", "value", "features"]).astype({"id": "Int64"})
 
     texts = docs.select(
-        F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.col(path_col).cast("string").alias("path")
+        F.col(id_col).cast("long").alias("id"),
+        F.xxhash64(text_col).alias("text_hash"),
+        F.col(text_col).alias("text"),
+        F.col(path_col).cast("string").alias("path"),
+    )
+    found = texts.mapInPandas(
+        scan, "id long, text_hash long, start long, length long, value string, features array<double>"
     )
-    found = texts.mapInPandas(scan, "id long, start long, length long, value string, features array<double>")
     scored = model.transform(found.withColumn("features", array_to_vector("features")))
     score = F.element_at(vector_to_array("probability"), 2)
     return scored.select(
-        F.col("id").alias(id_col), "start", "length", F.sha2("value", 256).alias("secret_sha256"), score.alias("score")
+        F.col("id").alias(id_col),
+        "start",
+        "length",
+        F.sha2("value", 256).alias("secret_sha256"),
+        score.alias("score"),
+        "text_hash",
     ).where(F.col("score") >= 0.5)
 
 
-def redact_secrets(docs: DataFrame, secrets: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with each secret of ``find_secrets`` in the text replaced by ``[secret]``."""
-    places = secrets.select(F.col(id_col).alias("_id"), F.struct("start", "length").alias("place")).distinct()
+def redact_secrets(docs: DataFrame, secrets: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` with each secret of ``find_secrets`` in the text replaced by ``[secret]``.
+
+    Texts are matched by their hash, so rows with a null or repeated id are
+    redacted like any other, and all copies of a text alike.
+    """
+    places = secrets.select("text_hash", F.struct("start", "length").alias("place")).distinct()
     # Written first, so that the planner knows its size: few documents have secrets.
-    places = materialize(places.groupBy("_id").agg(F.sort_array(F.collect_list("place"), asc=False).alias("_places")))
-    joined = docs.join(places, docs[id_col] == places["_id"], "left")
+    places = materialize(
+        places.groupBy("text_hash").agg(F.sort_array(F.collect_list("place"), asc=False).alias("places"))
+    )
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(text_col).alias("text_hash"))
+    whole = F.col("row")[text_col]
     cut = F.aggregate(
-        "_places",
-        F.col(text_col),
+        "places",
+        whole,
         lambda text, place: F.concat(
             F.substring(text, F.lit(1), place["start"].cast("int")),
             F.lit("[secret]"),
             F.substring(text, (place["start"] + place["length"] + 1).cast("int"), F.length(text)),
         ),
     )
-    return joined.withColumn(text_col, F.when(F.col("_places").isNull(), F.col(text_col)).otherwise(cut)).select(*docs.columns)
+    redacted = F.when(F.col("places").isNull(), whole).otherwise(cut)
+    return rows.join(places, "text_hash", "left").select(
+        *[redacted.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns]
+    )
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every secret in every document, by place and checksum."""
     model = fit_false_positive_filter(spark, starter_findings())
-    return find_secrets(read_corpus_table(spark, data_dir, "documents"), model)
+    return find_secrets(read_corpus_table(spark, data_dir, "documents"), model).drop("text_hash")

@@ -73,7 +73,9 @@ def record_text(payload: Column) -> Column:
 def write_archives(
     pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html"
 ) -> None:
-    """Write one record per page to compressed WARC files in the new folder ``path``.
+    """Write one record per page to WARC files in the new folder ``path``.
+
+    The files are not compressed, so that many tasks can read parts of one.
 
     A null page is written as an empty one, a null url or id as an empty
     header value. Rows that repeat the smallest id of equal payloads all keep
@@ -81,7 +83,7 @@ def write_archives(
     """
     records = plan_records(pages, id_col, url_col, html_col).select(record_text(F.col("payload")).alias("value"))
     # Every record ends with two line ends, which the text writer adds.
-    records.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
+    records.write.option("lineSep", "\r\n\r\n").text(path)
 
 
 def split_candidates(spark: SparkSession, path: str) -> DataFrame:
@@ -176,8 +178,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The records of the WARC files in ``path``.
 
     Returns ``record_id, record_type, target_uri, refers_to, payload (binary),
-    payload_bytes, payload_digest (SHA-256 of the payload read)``. Version
-    lines inside payloads are part of them.
+    payload_bytes, payload_digest (SHA-256 of the payload read), stated_digest
+    (that of the header)``. Version lines inside payloads are part of them.
     """
     candidates = materialize(split_candidates(spark, path))
     owners = materialize(verified_records(candidates).where(F.col("record").isNotNull()))
@@ -215,6 +217,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         payload.alias("payload"),
         F.octet_length(payload).cast("long").alias("payload_bytes"),
         F.sha2(payload, 256).alias("payload_digest"),
+        F.regexp_replace(field("WARC-Payload-Digest"), "^sha256:", "").alias("stated_digest"),
     )
 
 
@@ -232,9 +235,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "payload_digest",
         "record_type",
         page("refers_to").alias("refers_to"),
+        "stated_digest",
     )
     records = materialize(records)
-    stored = records.where(F.col("record_type") == "response")
-    revisits = records.where(F.col("record_type") == "revisit").drop("payload_bytes", "payload_digest")
+    stored = records.where(F.col("record_type") == "response").drop("stated_digest")
+    revisits = records.where(F.col("record_type") == "revisit").select(
+        "page_id", "record_type", "refers_to", F.col("stated_digest").alias("payload_digest")
+    )
     full = stored.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest").distinct()
-    return stored.unionByName(revisits.join(full, "refers_to"))
+    return stored.unionByName(revisits.join(full, ["refers_to", "payload_digest"]))

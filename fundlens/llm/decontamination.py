@@ -113,12 +113,15 @@ def _best_run(same: np.ndarray) -> tuple[int, int, int] | None:
     """``(start, length, equal)`` of the run with the most equal words among those with ``LEAST_SHARE`` of them."""
     if not same.any():
         return None
-    # An unequal word costs as much as the equal ones it takes to make up for it.
-    gains = np.concatenate([[0.0], np.cumsum(np.where(same, 1.0, -LEAST_SHARE / (1 - LEAST_SHARE)))])
-    lows = np.minimum.accumulate(gains)
-    end = int(np.argmax(gains - lows))
-    start = int(np.flatnonzero(gains[: end + 1] == lows[end])[-1])
-    return start, end - start, int(same[start:end].sum())
+    equal = np.concatenate([[0], np.cumsum(same)])
+    # A run has the share if its words beyond the share make up for its unequal ones: if the balance doesn't fall.
+    balance = np.round(equal - LEAST_SHARE * np.arange(len(equal)), 6)
+    # The longest such run to each end starts where the balance is first as low as there.
+    starts = np.searchsorted(-np.minimum.accumulate(balance), -balance, side="left")
+    end = int(np.argmax(equal - equal[starts]))
+    start = int(starts[end])
+    start += int(np.argmax(same[start:end]))
+    return start, end - start, int(equal[end] - equal[start])
 
 
 def benchmark_blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple[int, str]]]:

@@ -181,12 +181,20 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     payload_bytes, payload_digest (SHA-256 of the payload read), stated_digest
     (that of the header)``. Version lines inside payloads are part of them.
     """
-    candidates = materialize(split_candidates(spark, path))
-    owners = materialize(verified_records(candidates).where(F.col("record").isNotNull()))
-    several = materialize(owners.where(F.col("at") != F.col("record")).select("file", "record").distinct())
-    raw = candidates.select("file", "block", "row", "raw")
-    whole = raw.join(owners.join(several, ["file", "record"], "left_anti"), ["file", "block", "row"]).select("raw")
-    parts = raw.join(owners.join(several, ["file", "record"]), ["file", "block", "row"])
+    table = new_work_dir(spark, "tables") + "/candidates"
+    # Written once: another scan could split the files elsewhere and number the candidates differently.
+    split_candidates(spark, path).write.option("compression", "zstd").parquet(table)
+    candidates = spark.read.parquet(table)
+    owners = materialize(verified_records(candidates))
+    inner = owners.where(F.col("record").isNull() | (F.col("at") != F.col("record")))
+    several = materialize(inner.where(F.col("record").isNotNull()).select("file", "record").distinct())
+    cut = owners.where(F.col("at") == F.col("record")).join(several, ["file", "record"], "left_semi")
+    # Few records have a version line inside, so the planner can mostly leave the others where they are.
+    exceptions = materialize(inner.unionByName(cut.select(*inner.columns)))
+    place = ["file", "block", "row"]
+    raw = candidates.select(*place, "raw")
+    whole = raw.join(exceptions, place, "left_anti").select("raw")
+    parts = raw.join(exceptions.where(F.col("record").isNotNull()), place)
     joined = parts.groupBy("file", "record").agg(F.sort_array(F.collect_list(F.struct("at", "raw"))).alias("parts"))
     magic = F.lit(MAGIC).cast("binary")
     add = F.aggregate(

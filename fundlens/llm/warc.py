@@ -71,11 +71,17 @@ def record_text(payload: Column) -> Column:
 
 
 def write_archives(
-    pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html"
+    pages: DataFrame,
+    path: str,
+    id_col: str = "page_id",
+    url_col: str = "url",
+    html_col: str = "html",
+    compression: str = "gzip",
 ) -> None:
     """Write one record per page to WARC files in the new folder ``path``.
 
-    The files are not compressed, so that many tasks can read parts of one.
+    Each task writes one file. Compressed files take a third of the space;
+    with ``compression`` "none", many tasks can read parts of one file.
 
     A null page is written as an empty one, a null url or id as an empty
     header value. Rows that repeat the smallest id of equal payloads all keep
@@ -83,7 +89,7 @@ def write_archives(
     """
     records = plan_records(pages, id_col, url_col, html_col).select(record_text(F.col("payload")).alias("value"))
     # Every record ends with two line ends, which the text writer adds.
-    records.write.option("lineSep", "\r\n\r\n").text(path)
+    records.write.option("lineSep", "\r\n\r\n").option("compression", compression).text(path)
 
 
 def split_candidates(spark: SparkSession, path: str) -> DataFrame:

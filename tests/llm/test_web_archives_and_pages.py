@@ -32,10 +32,10 @@ def pages(spark):
     return spark.createDataFrame(rows, "page_id long, url string, html string")
 
 
-@pytest.mark.parametrize("split_bytes", ["128m", "20k"])
-def test_archives_give_every_page_back(spark, pages, tmp_path, split_bytes):
+@pytest.mark.parametrize("compression, split_bytes", [("gzip", "128m"), ("none", "20k")])
+def test_archives_give_every_page_back(spark, pages, tmp_path, compression, split_bytes):
     path = str(tmp_path / uuid.uuid4().hex)
-    warc.write_archives(pages.coalesce(2), path)
+    warc.write_archives(pages.coalesce(2), path, compression=compression)
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
     try:

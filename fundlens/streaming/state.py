@@ -1,20 +1,22 @@
-"""A keyed table kept by versioned upserts, safe to re-run and to resume after a failure.
+"""A keyed table kept by upserts, safe to re-run and to resume after a failure.
 
-Rows are spread over ``n_buckets`` buckets by a hash of the key and stored as
-Parquet under ``bucket=<b>/v=<version>``. An upsert rewrites only the buckets
-it touches, as a new version, and then appends a commit record with the
-version and the high-water mark of the input it consumed. Readers take, per
-bucket, the newest version at or below the last commit, so a half-written
-version is never seen; re-running a version overwrites the same folders.
+Rows are spread over ``n_buckets`` buckets by a hash of the key. An upsert
+rewrites only the buckets it touches, into a new folder, and then appends a
+commit record that names the batch and the folder each bucket now lives in.
+Readers open just these folders: what a failed run left behind is never seen,
+and superseded folders are never scanned.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+COMMIT_SCHEMA = "version long, batch string, folders map<int,string>"
 
 
 class VersionedTable:
@@ -25,63 +27,54 @@ class VersionedTable:
         self.n_buckets = n_buckets
 
     # ------------------------------------------------------------ commits
-    @property
-    def _commits(self) -> str:
-        return self.path + "/_commits"
-
-    def last_commit(self):
-        """The last commit record as a Row (``version``, ``mark_ts``, ``mark_id``), or None."""
+    def _commits(self) -> DataFrame | None:
+        """All commit records; None before the first one. An unreadable log is an error."""
         try:
-            log = self.spark.read.parquet(self._commits)
-        except Exception:
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path + "/commits")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
-        return log.orderBy(F.col("version").desc()).limit(1).first()
 
-    def commit(self, version: int, mark_ts, mark_id) -> None:
-        schema = T.StructType(
-            [
-                T.StructField("version", T.LongType()),
-                T.StructField("mark_ts", T.TimestampType()),
-                T.StructField("mark_id", T.LongType()),
-            ]
-        )
-        row = self.spark.createDataFrame([(version, mark_ts, mark_id)], schema)
-        row.coalesce(1).write.mode("overwrite").parquet(f"{self._commits}/version={version}")
+    def last_commit(self) -> Row | None:
+        log = self._commits()
+        return None if log is None else log.orderBy(F.col("version").desc()).first()
+
+    def has_batch(self, batch: str) -> bool:
+        """Whether ``batch`` has been committed."""
+        log = self._commits()
+        return log is not None and not log.where(F.col("batch") == batch).isEmpty()
 
     # ------------------------------------------------------------ data
-    def bucket_of(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("bucket", F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.n_buckets)).cast("int"))
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(self.n_buckets)).cast("int")
 
-    def read(self, upto_version: int | None = None) -> DataFrame | None:
-        """The table as of the last commit (or as of ``upto_version``); None before the first commit."""
+    def read(self) -> DataFrame | None:
+        """The table as of the last commit; None while it has no rows."""
         last = self.last_commit()
-        if last is None:
-            return None
-        limit = last["version"] if upto_version is None else min(upto_version, last["version"])
-        try:
-            data = self.spark.read.parquet(self.path + "/data")
-        except Exception:
-            return None
-        data = data.where(F.col("v") <= limit)
-        newest = data.groupBy("bucket").agg(F.max("v").alias("_newest"))
-        return data.join(newest, "bucket").where(F.col("v") == F.col("_newest")).drop("_newest", "v")
+        return self.spark.read.parquet(*last["folders"].values()) if last and last["folders"] else None
 
-    def upsert(self, version: int, changed: DataFrame, merge) -> None:
-        """Write ``version``: touched buckets rebuilt by ``merge(previous_rows, changed_rows)``.
+    def upsert(self, batch: str, changed: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
+        """Merge ``changed`` into the table and commit it as ``batch``; nothing happens if that is committed already.
 
-        ``changed`` holds rows keyed by ``self.key``; ``merge`` returns the
-        complete new content of the touched buckets from their previous rows
-        (possibly None) and the changed rows.
+        ``merge(previous_rows, changed_rows)`` returns the complete new content
+        of the touched buckets; ``previous_rows`` is None if they are new.
         """
-        previous = self.read(upto_version=version - 1)
-        touched = self.bucket_of(changed).select("bucket").distinct()
-        before = None if previous is None else previous.join(touched, "bucket", "left_semi")
-        merged = merge(before, changed)
-        out = self.bucket_of(merged.drop("bucket")) if "bucket" in merged.columns else self.bucket_of(merged)
-        (
-            out.withColumn("v", F.lit(version).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket", "v")
-            .parquet(self.path + "/data")
-        )
+        if self.has_batch(batch):
+            return
+        last = self.last_commit()
+        folders = dict(last["folders"]) if last else {}
+        changed = changed.persist()
+        try:
+            touched = [r[0] for r in changed.select(self._bucket()).distinct().collect()]  # n_buckets at most
+            if touched:
+                old = [folders[b] for b in touched if b in folders]
+                merged = merge(self.spark.read.parquet(*old) if old else None, changed)
+                folder = f"{self.path}/data/{uuid.uuid4().hex}"
+                merged.withColumn("bucket", self._bucket()).write.partitionBy("bucket").parquet(folder)
+                folders |= {b: f"{folder}/bucket={b}" for b in touched}
+        finally:
+            changed.unpersist()
+        version = (last["version"] if last else 0) + 1
+        record = self.spark.createDataFrame([(version, batch, folders)], COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("append").parquet(self.path + "/commits")

@@ -79,17 +79,12 @@ def _replace(before, new):
     if before is None:
         return new
     keys = [c for c in new.columns if c.startswith("k_")]
-    return before.drop("bucket").join(new.select(*keys), keys, "left_anti").unionByName(new)
+    return before.join(new.select(*keys), keys, "left_anti").unionByName(new)
 
 
 def _upsert_batch(table: VersionedTable):
     def fn(df: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        last = table.last_commit()
-        if last is not None and last["version"] >= version:
-            return
-        table.upsert(version, df, _replace)
-        table.commit(version, None, None)
+        table.upsert(f"stream {batch_id}", df, _replace)
 
     return fn
 

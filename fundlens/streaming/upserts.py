@@ -3,10 +3,10 @@
 Each job consumes input rows in batches (a Structured Streaming
 ``foreachBatch``, or any scheduler calling ``apply``), summarises the batch
 per key into a mergeable partial state, and merges it into a
-``VersionedTable``. Merges are associative, so any split of the input into
-batches gives the same table as one run over everything. A high-water mark
-on (load time, id) makes re-applying a batch a no-op, and a batch that failed
-before its commit is simply applied again.
+``VersionedTable``. Merges are associative and commutative, so any split of
+the input into batches, in any order, gives the same table as one run over
+everything. Batches are known by name: applying a committed one again is a
+no-op, and one that failed before its commit is simply applied again.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fundlens.operators import documents
 from fundlens.operators.concentration import portfolio_weights
 from fundlens.operators.holdings import normalize_lines, valued_lines
+from fundlens.sources.tables import FUND_DOCS_SCHEMA, HOLDING_LINES_SCHEMA
 from fundlens.streaming.state import VersionedTable
 
 
@@ -25,6 +26,7 @@ class KeyedUpsert:
     """Base of the upsert jobs: subclasses define the key and the partial state."""
 
     key: tuple = ()
+    input_schema = HOLDING_LINES_SCHEMA
     ts_col = "loaded_at"
     id_col = "line_id"
 
@@ -47,40 +49,30 @@ class KeyedUpsert:
         raise NotImplementedError
 
     # driver -------------------------------------------------------------
-    def _new_rows(self, batch: DataFrame, last) -> DataFrame:
-        rows = self.prepare(batch)
-        if last is not None and last["mark_ts"] is not None:
-            seen = F.struct(F.lit(last["mark_ts"]).alias("t"), F.lit(last["mark_id"]).alias("i"))
-            rows = rows.where(F.struct(F.col(self.ts_col).alias("t"), F.col(self.id_col).alias("i")) > seen)
-        return rows
-
-    def apply(self, batch: DataFrame, version: int | None = None) -> None:
-        """Merge the rows of ``batch`` loaded after the last commit, as ``version``."""
-        last = self.table.last_commit()
-        if version is None:
-            version = (last["version"] if last else 0) + 1
-        elif last is not None and last["version"] >= version:
-            return
-        rows = self._new_rows(batch, last)
-        mark = rows.agg(F.max(F.struct(F.col(self.ts_col).alias("t"), F.col(self.id_col).alias("i")))).first()[0]
-        if mark is None:
-            self.table.commit(version, last["mark_ts"] if last else None, last["mark_id"] if last else None)
-            return
-        self._merge(version, rows)
-        self.table.commit(version, mark["t"], mark["i"])
-
-    def _merge(self, version: int, rows: DataFrame) -> None:
-        changed = self.summarize(rows)
-
+    def _name_of(self, batch: DataFrame) -> str:
+        """A name that equal batches share: how many rows, and a sum of hashes of their ids and load times."""
+        digest = F.sum(F.xxhash64(self.ts_col, self.id_col).cast("decimal(38,0)"))
+        return "rows {} {}".format(*batch.agg(F.count(F.lit(1)), digest).first())
+
+    def apply(self, batch: DataFrame, name: str | None = None) -> None:
+        """Merge the rows of ``batch`` unless a batch of this ``name`` is committed.
+
+        Without a name, a batch is known by its rows. Batches must not overlap:
+        a row that comes in two different batches counts twice.
+        """
+        name = name or self._name_of(batch)
+        if not self.table.has_batch(name):
+            self._merge(name, self.prepare(batch))
+
+    def _merge(self, name: str, rows: DataFrame) -> None:
         def merge(before, new):
-            both = new if before is None else before.drop("bucket").unionByName(new)
-            return self.combine(both)
+            return self.combine(new if before is None else before.unionByName(new))
 
-        self.table.upsert(version, changed, merge)
+        self.table.upsert(name, self.summarize(rows), merge)
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         """Run ``apply`` on every micro-batch of ``stream``; Spark's checkpoint tracks progress."""
-        writer = stream.writeStream.foreachBatch(lambda df, batch_id: self.apply(df, batch_id + 1)).option(
+        writer = stream.writeStream.foreachBatch(lambda df, batch_id: self.apply(df, f"stream {batch_id}")).option(
             "checkpointLocation", checkpoint
         )
         if available_now:
@@ -88,10 +80,11 @@ class KeyedUpsert:
         return writer.start()
 
     def read(self) -> DataFrame:
+        """The table as of the last commit; without rows before the first."""
         state = self.table.read()
         if state is None:
-            raise ValueError(f"nothing committed yet under {self.path}")
-        return self.present(state.drop("bucket"))
+            state = self.summarize(self.prepare(self.spark.createDataFrame([], self.input_schema)))
+        return self.present(state)
 
 
 class LatestDocumentVersions(KeyedUpsert):
@@ -103,6 +96,7 @@ class LatestDocumentVersions(KeyedUpsert):
     """
 
     key = ("oid",)
+    input_schema = FUND_DOCS_SCHEMA
     id_col = "doc_seq"
 
     def prepare(self, batch):
@@ -197,21 +191,28 @@ class IncrementalWeights(KeyedUpsert):
     def prepare(self, batch):
         return valued_lines(normalize_lines(batch))
 
-    def _merge(self, version, rows):
+    def summarize(self, rows):
+        return portfolio_weights(rows.select("line_id", *self.key, "name", "value"))
+
+    def _merge(self, name, rows):
         new_lines = rows.select("line_id", *self.key, "name", "value")
-        self.lines.upsert(version, new_lines, lambda before, new: new if before is None else before.drop("bucket").unionByName(new))
-        self.lines.commit(version, None, None)
-        touched = new_lines.select(*self.key).distinct()
-        all_lines = self.lines.read(upto_version=version).drop("bucket").join(touched, list(self.key), "left_semi")
-        recomputed = portfolio_weights(all_lines)
+        self.lines.upsert(name, new_lines, lambda before, new: new if before is None else before.unionByName(new))
+        lines = self.lines.read()
+        if lines is None:
+            return
+        touched = new_lines.select(*self.key).distinct().persist()
+
+        def of_touched(df, how):
+            same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in self.key]
+            return df.join(touched.toDF(*[f"_{k}" for k in self.key]), same, how)
 
         def merge(before, new):
-            if before is None:
-                return new
-            kept = before.drop("bucket").join(touched, list(self.key), "left_anti")
-            return kept.unionByName(new)
+            return new if before is None else of_touched(before, "left_anti").unionByName(new)
 
-        self.table.upsert(version, recomputed, merge)
+        try:
+            self.table.upsert(name, portfolio_weights(of_touched(lines, "left_semi")), merge)
+        finally:
+            touched.unpersist()
 
     def present(self, state):
         return state.select(

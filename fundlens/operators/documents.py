@@ -54,21 +54,42 @@ def unknown_category_keys(fund_docs: DataFrame) -> DataFrame:
     )
 
 
-def document_validation(fund_docs: DataFrame, flat: DataFrame | None = None) -> DataFrame:
-    """Status of every loaded body (``ok``, ``empty`` or ``bad_json``) with its document and line counts."""
-    parsed = fund_json.parse_bodies(fund_docs)
-    n_docs = (
-        F.when(F.col("root") == "object", F.lit(1))
-        .when(F.col("root") == "array", F.size(F.filter(F.try_variant_get("json", "$", "array<variant>"), _is_object)))
-        .otherwise(F.lit(0))
+def _sum_over(items, count):
+    """The sum of ``count`` over an array column; 0 if it is null."""
+    zero = F.lit(0).cast("long")
+    return F.coalesce(F.aggregate(items, zero, lambda total, item: total + count(item)), zero)
+
+
+def _holding_lines(doc):
+    """How many holdings rows a document flattens to."""
+
+    def in_category(entry):
+        items = F.try_variant_get(entry["value"], "$", "array<variant>")
+        known = entry["key"].isin(*fund_json.CATEGORY_LABELS)
+        return F.when(known, _sum_over(items, lambda item: _is_object(item).cast("long"))).otherwise(F.lit(0).cast("long"))
+
+    def in_fund(fund):
+        return _sum_over(F.map_entries(F.try_variant_get(fund, "$", "map<string,variant>")), in_category)
+
+    def in_month(month):
+        return _sum_over(F.map_values(F.try_variant_get(month, "$.data", "map<string,variant>")), in_fund)
+
+    return _sum_over(F.try_variant_get(doc, "$.holdings", "array<variant>"), in_month)
+
+
+def document_validation(fund_docs: DataFrame) -> DataFrame:
+    """Status of every loaded body (``ok``, ``empty`` or ``bad_json``) with its document and line counts.
+
+    Everything is counted inside the body, so nothing is shuffled.
+    """
+    counted = fund_json.parse_bodies(fund_docs).select(
+        "doc_seq",
+        F.col("values").isNull().alias("bad"),
+        _sum_over("values", lambda v: _is_object(v).cast("long")).cast("int").alias("n_documents"),
+        _sum_over("values", _holding_lines).alias("n_lines"),
     )
-    bodies = parsed.select("doc_seq", F.col("json").isNotNull().alias("_ok"), n_docs.cast("int").alias("n_documents"))
-    flat = flat if flat is not None else fund_json.flatten_documents(fund_docs)
-    lines = flat.groupBy("doc_seq").agg(F.count(F.lit(1)).alias("_lines"))
-    joined = bodies.join(lines, "doc_seq", "left")
-    n_lines = F.coalesce(F.col("_lines"), F.lit(0)).cast("long")
-    status = F.when(~F.col("_ok"), F.lit("bad_json")).when(n_lines == 0, F.lit("empty")).otherwise(F.lit("ok"))
-    return joined.select("doc_seq", status.alias("status"), "n_documents", n_lines.alias("n_lines"))
+    status = F.when(F.col("bad"), "bad_json").when(F.col("n_lines") == 0, "empty").otherwise("ok")
+    return counted.select("doc_seq", status.alias("status"), "n_documents", "n_lines")
 
 
 def document_versions(fund_docs: DataFrame) -> DataFrame:

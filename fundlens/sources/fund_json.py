@@ -82,17 +82,35 @@ def _is_string(v: Column) -> Column:
     return F.coalesce(_variant_type(v) == "STRING", F.lit(False))
 
 
+def _shortest_number(text: Column) -> Column:
+    """A very large or small number in its shortest form: ``1e+20``, ``1.5e-07``, else without an exponent."""
+    plain = text.try_cast("double").cast("string")  # 1.5E-7
+    exponent = F.regexp_extract(plain, r"E(-?\d+)$", 1).try_cast("int")
+    digits = F.abs(exponent).cast("string")
+    scientific = F.concat(
+        F.regexp_replace(plain, r"(\.0)?E.*$", ""),
+        F.when(exponent < 0, F.lit("e-")).otherwise(F.lit("e+")),
+        F.when(F.length(digits) < 2, F.lit("0")).otherwise(F.lit("")),
+        digits,
+    )
+    written_out = F.regexp_replace(plain.try_cast("decimal(38,20)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(exponent.isNull(), plain).when(exponent.between(-4, 15), written_out).otherwise(scientific)
+
+
 def _as_text(v: Column) -> Column:
     """A JSON scalar as text; decimal numbers keep a fractional part (``4.0``, not ``4``).
 
     VARIANT stores ``4.0`` as the decimal 4, so a decimal printed without a
-    point gets ``.0`` back. Booleans print as ``True``/``False``; objects and
-    arrays as JSON. The type is only inspected for the few texts it can
-    change, which keeps the common case to a single cast.
+    point gets ``.0`` back; numbers with an exponent or many leading zeros are
+    printed in their shortest form. Booleans print as ``True``/``False``;
+    objects and arrays as JSON. The type is only inspected for the few texts
+    it can change, which keeps the common case to a single cast.
     """
     text = F.try_variant_get(v, "$", "string")
+    extreme = text.rlike(r"^-?(\d+(\.\d+)?E-?\d+|0\.0000\d+)$")
     return (
         F.when(text.rlike("^-?[0-9]+$") & _variant_type(v).startswith("DECIMAL"), F.concat(text, F.lit(".0")))
+        .when(extreme & _variant_type(v).rlike("^(DOUBLE|DECIMAL)"), _shortest_number(text))
         .when(text.isin("true", "false") & (_variant_type(v) == "BOOLEAN"), F.initcap(text))
         .otherwise(text)
     )
@@ -119,32 +137,34 @@ def unwrap_number(v: Column) -> Column:
     )
 
 
-def parse_bodies(fund_docs: DataFrame) -> DataFrame:
-    """``fund_docs`` with ``json`` (VARIANT, null when the body is not valid JSON) and ``root``.
+#: No VARIANT value under this size is refused for its size.
+LARGE_BODY = 16 * 1024 * 1024
+_STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+
 
-    ``root`` is ``object``, ``array`` or ``other`` for valid bodies and null
-    otherwise; the first non-blank character of valid JSON decides it.
+def _is_array(body: Column) -> Column:
+    return F.substring(F.ltrim(body, F.lit(" \t\n\r")), 1, 1) == "["
+
+
+def body_values(body: Column) -> Column:
+    """The elements of a JSON array, or any other JSON value as the only one; null if the text is not valid JSON.
+
+    Arrays are cut into elements while they are read, so an array can be
+    larger than a VARIANT can hold. A single value that is too large for one
+    stops the job: it is neither bad JSON nor without content.
     """
+    # Through a lambda, so that the body is parsed once for the test and the value.
+    one = F.transform(F.array(F.try_parse_json(body)), lambda value: F.when(value.isNotNull(), F.array(value)))[0]
+    values = F.when(_is_array(body), F.from_json(body, "array<variant>", _STRICT_JSON)).otherwise(one)
+    too_large = (F.octet_length(body) > LARGE_BODY) & F.get_json_object(body, "$").isNotNull()
+    stop = F.raise_error(F.lit("a JSON document is too large to be read as one value")).cast("array<variant>")
+    return F.coalesce(values, F.when(too_large, stop))
+
+
+def parse_bodies(fund_docs: DataFrame) -> DataFrame:
+    """``fund_docs`` with ``values``, the ``body_values`` of the body, in place of the body."""
     fund_docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    first = F.substring(F.ltrim(F.col("body"), F.lit(" \t\n\r")), 1, 1)
-    staged = fund_docs.select(
-        "doc_seq",
-        "source_file",
-        "loaded_at",
-        F.try_parse_json("body").alias("json"),
-        first.alias("_first"),
-    )
-    return staged.select(
-        "doc_seq",
-        "source_file",
-        "loaded_at",
-        "json",
-        F.when(F.col("json").isNull(), F.lit(None).cast("string"))
-        .when(F.col("_first") == "{", F.lit("object"))
-        .when(F.col("_first") == "[", F.lit("array"))
-        .otherwise(F.lit("other"))
-        .alias("root"),
-    )
+    return fund_docs.select("doc_seq", "source_file", "loaded_at", body_values(F.col("body")).alias("values"))
 
 
 def read_json_files(spark, path: str, strict: bool = False) -> DataFrame:
@@ -169,8 +189,7 @@ def read_json_files(spark, path: str, strict: bool = False) -> DataFrame:
     if not strict:
         return docs
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    first = F.substring(F.ltrim(F.col("body"), F.lit(" \t\n\r")), 1, 1)
-    is_array = F.try_parse_json("body").isNotNull() & (first == "[")
+    is_array = _is_array(F.col("body")) & body_values(F.col("body")).isNotNull()
     checked = F.when(is_array, F.col("body")).otherwise(
         F.raise_error(F.concat(F.lit("not a JSON array of documents: "), F.col("source_file")))
     )
@@ -179,9 +198,8 @@ def read_json_files(spark, path: str, strict: bool = False) -> DataFrame:
 
 def bad_bodies(fund_docs: DataFrame) -> DataFrame:
     """Quarantine: rows whose body is not valid JSON, with their load metadata and body."""
-    json = F.try_parse_json("body")
     fund_docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return fund_docs.where(json.isNull()).select("doc_seq", "source_file", "loaded_at", "body")
+    return fund_docs.where(body_values(F.col("body")).isNull()).select("doc_seq", "source_file", "loaded_at", "body")
 
 
 def documents(parsed: DataFrame) -> DataFrame:
@@ -192,12 +210,8 @@ def documents(parsed: DataFrame) -> DataFrame:
     ``oid`` (text of ``_id.$oid`` when ``_id`` is an object), ``oid_is_string``,
     ``amc`` (``fund_name`` when a string) and ``holdings`` (VARIANT).
     """
-    roots = (
-        F.when(F.col("root") == "object", F.array(F.col("json")))
-        .when(F.col("root") == "array", F.try_variant_get("json", "$", "array<variant>"))
-    )
     docs = parsed.select(
-        "doc_seq", "source_file", "loaded_at", F.posexplode(roots).alias("doc_index", "doc")
+        "doc_seq", "source_file", "loaded_at", F.posexplode("values").alias("doc_index", "doc")
     )
     shaped = docs.select(
         "doc_seq",

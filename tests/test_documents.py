@@ -5,6 +5,7 @@ import json
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from fundlens.operators import documents
 from fundlens.sources import fund_json
@@ -113,3 +114,27 @@ def test_document_views(spark, sample, sf001, which):
 def test_quarantine_keeps_bad_bodies(spark, sample):
     bad = fund_json.bad_bodies(sample).collect()
     assert [r["doc_seq"] for r in bad] == [3]
+
+
+def test_arrays_larger_than_one_value_flatten_completely(spark):
+    # Made-up documents, 140 of 1 MB each in one body.
+    item = '{"NAME": "' + "Acme Ltd " * 1_300 + '", "QUANTITY": 1.5e-7, "MARKET CAP": 1e20, "TICKER": 12345678.5e0, "SECTOR": 0.00000012}'
+    items = F.array_join(F.array_repeat(F.lit(item), 90), ",")
+    doc = F.concat(
+        F.lit('{"_id": {"$oid": "a"}, "fund_name": "Alder", "holdings": [{"year_month": "2024_06", "data": {"Growth": {"equity_listed": ['),
+        items,
+        F.lit("]}}}]}"),
+    )
+    body = F.concat(F.lit("["), F.array_join(F.array_repeat(doc, 140), ","), F.lit("]"))
+    loaded = spark.range(1).select(
+        F.col("id").alias("doc_seq"), F.lit("f").alias("source_file"), F.current_timestamp().alias("loaded_at"), body.alias("body")
+    )
+    rows = fund_json.flatten_documents(loaded).groupBy("quantity", "investment_value", "ticker", "sector").count().collect()
+    assert [tuple(r) for r in rows] == [("1.5e-07", "1e+20", "12345678.5", "1.2e-07", 140 * 90)]
+
+
+def test_numbers_print_in_their_shortest_form(spark):
+    numbers = ["1e20", "-2.5E+16", "1e15", "1.5e-7", "0.00012", "0.00001", "1e-5", "-0.00000012", "1.25e3", "3e300", "4.0", "0.0"]
+    df = spark.createDataFrame([(n,) for n in numbers], "n string")
+    got = [r[0] for r in df.select(fund_json.unwrap_number(F.parse_json("n"))).collect()]
+    assert got == [repr(float(n)) for n in numbers]

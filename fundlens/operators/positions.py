@@ -66,17 +66,18 @@ def strict_numeric_check(normalized: DataFrame) -> DataFrame:
     )
 
 
-def _accepted(lines: DataFrame, strict: bool) -> DataFrame:
-    junk = is_junk_number("quantity") | is_junk_number("investment_value")
-    if strict:
-        failure = F.raise_error(
-            F.concat(F.lit("non-numeric quantity or value in netting line "), F.col("line_id").cast("string"))
-        )
-        return lines.where(F.when(junk, failure.cast("boolean")).otherwise(F.lit(True)))
-    return lines.where(~junk)
+def _accepted(lines: DataFrame) -> DataFrame:
+    return lines.where(~(is_junk_number("quantity") | is_junk_number("investment_value")))
+
+
+def require_numbers(normalized: DataFrame) -> None:
+    """Fail if any netting line has a quantity or value that is not a number, whatever else it lacks."""
+    first = strict_numeric_check(normalized).first()
+    if first is not None:
+        raise ValueError(f"non-numeric quantity or value in netting line {first['line_id']}: {first['raw_value']!r}")
 
 
-def stock_legs(normalized: DataFrame, strict: bool = False) -> DataFrame:
+def stock_legs(normalized: DataFrame) -> DataFrame:
     """Accepted listed-equity lines having sector, ticker and industry."""
     lines = normalized.where(
         (F.col("holding_type") == STOCK_TYPE)
@@ -84,7 +85,7 @@ def stock_legs(normalized: DataFrame, strict: bool = False) -> DataFrame:
         & F.col("ticker").isNotNull()
         & F.col("industry").isNotNull()
     )
-    return _accepted(lines, strict).select(
+    return _accepted(lines).select(
         F.col("line_id").alias("stock_line_id"),
         *PORTFOLIO,
         "name",
@@ -115,10 +116,10 @@ def derivative_names_cleaned(normalized: DataFrame) -> DataFrame:
     )
 
 
-def derivative_legs(normalized: DataFrame, strict: bool = False) -> DataFrame:
+def derivative_legs(normalized: DataFrame) -> DataFrame:
     """Accepted futures and options lines, named by their cleaned issuer name."""
     lines = normalized.where(F.col("holding_type").isin(*DERIVATIVE_TYPES))
-    return _accepted(lines, strict).select(
+    return _accepted(lines).select(
         F.col("line_id").alias("fno_line_id"),
         *PORTFOLIO,
         clean_derivative_name("name").alias("name"),
@@ -326,7 +327,9 @@ def net_positions(normalized: DataFrame, strict: bool = False) -> DataFrame:
     ``strict=True`` fails the run on any netting line whose quantity or value
     is not a number instead of leaving it out.
     """
-    stocks, derivs = written_sides(stock_legs(normalized, strict), derivative_legs(normalized, strict))
+    if strict:
+        require_numbers(normalized)
+    stocks, derivs = written_sides(stock_legs(normalized), derivative_legs(normalized))
     return finish_positions(_fill(stocks, derivs)).select(*POSITION_COLUMNS)
 
 
@@ -457,6 +460,11 @@ def invalid_ticker_report(positions: DataFrame) -> DataFrame:
     )
 
 
+def held_tickers(positions: DataFrame) -> DataFrame:
+    """Distinct usable tickers of netted positions, as column ``ticker``."""
+    return valid_ticker_positions(positions).select(F.col("ticker_stock").alias("ticker")).distinct()
+
+
 def valid_ticker_positions(positions: DataFrame) -> DataFrame:
     """Positions with a usable ticker, the input of sizing and beta."""
     return positions.where(F.col("ticker_stock").isNotNull() & (F.col("ticker_stock") != ""))

@@ -2,8 +2,10 @@
 
 Each job takes ``(spark, data_dir)``, reads what it needs from the Parquet
 tables in ``data_dir`` (``fund_docs``, ``holding_lines``, ``cap_quotes``,
-``price_bars``) and returns a lazy DataFrame. Jobs that write tables or run
-streams keep their state under the session's ``spark.checkpoint.dir``.
+``price_bars``) and returns a DataFrame. Most are lazy; jobs that write tables
+or run streams do so before they return, in new folders under the session's
+``spark.checkpoint.dir``. Jobs that produce a result table take ``out_dir``, a
+folder to write it (and what they set aside) to instead.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from fundlens.operators import (
     quality,
     similarity,
 )
+from fundlens.operators.groups import materialize
 from fundlens.session import new_work_dir
 from fundlens.sources import fund_json, holdings_csv
 from fundlens.sources.tables import (
@@ -71,12 +74,29 @@ def _equity(spark, data_dir):
     return holdings.equity_lines(holdings.monthly_lines(holdings.valued_lines(lines)))
 
 
+def _written(spark: SparkSession, out_dir: str | None, **tables: DataFrame) -> DataFrame:
+    """Write each table as Parquet under its name; return the first, read back.
+
+    Without ``out_dir`` the tables go to a new folder. Existing tables are
+    never overwritten.
+    """
+    out_dir = (out_dir or new_work_dir(spark, "results")).rstrip("/")
+    for name, table in tables.items():
+        table.write.parquet(f"{out_dir}/{name}")
+    name, table = next(iter(tables.items()))
+    return spark.read.schema(table.schema).parquet(f"{out_dir}/{name}")
+
+
 # ---------------------------------------------------------------- documents
 
 
-def flat_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every loaded document flattened to one holdings row per disclosed item."""
-    return fund_json.flatten_documents(fund_json.spread_bodies(read_fund_docs(spark, data_dir)))
+def flat_holdings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every loaded document flattened to one holdings row per disclosed item.
+
+    Writes the ``holdings`` table and sets bodies that are not valid JSON aside as ``quarantine``.
+    """
+    docs = fund_json.spread_bodies(read_fund_docs(spark, data_dir))
+    return _written(spark, out_dir, holdings=fund_json.flatten_documents(docs), quarantine=fund_json.bad_bodies(docs))
 
 
 def flat_holdings_export(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
@@ -87,9 +107,13 @@ def flat_holdings_export(spark: SparkSession, data_dir: str, out_dir: str) -> di
     return {"holdings_csv": out_dir + "/holdings_csv" if written else None, "quarantine": out_dir + "/quarantine"}
 
 
-def document_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Status of every loaded body with its document and holdings-line counts."""
-    return documents.document_validation(fund_json.spread_bodies(read_fund_docs(spark, data_dir)))
+def document_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Status of every loaded body with its document and holdings-line counts; bad bodies go to ``quarantine``."""
+    docs = read_fund_docs(spark, data_dir)
+    status = _written(spark, out_dir, validation=documents.document_validation(fund_json.spread_bodies(docs)))
+    bad = status.where(F.col("status") == "bad_json").select("doc_seq")
+    _written(spark, out_dir, quarantine=docs.join(bad, "doc_seq", "left_semi"))
+    return status
 
 
 def month_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,12 +234,21 @@ def disclosure_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- concentration
 
 
-def portfolio_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def _weights(spark, data_dir):
     return concentration.portfolio_weights(_valued(spark, data_dir))
 
 
+def portfolio_weights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each valued line's weight in its portfolio; writes the ``portfolio_weights`` table."""
+    return _written(spark, out_dir, portfolio_weights=_weights(spark, data_dir))
+
+
 def weights_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return concentration.weights_preview(portfolio_weights(spark, data_dir))
+    """The first five rows of the weights table. Only their portfolios are totalled."""
+    lines = _valued(spark, data_dir)
+    keys = list(concentration.PORTFOLIO)
+    shown = concentration.weights_preview(lines).select(*keys).distinct()
+    return concentration.weights_preview(concentration.portfolio_weights(lines.join(shown, keys, "left_semi")))
 
 
 def portfolio_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,10 +259,15 @@ def portfolio_hhi_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return concentration.portfolio_hhi_points(_valued(spark, data_dir))
 
 
-def monthly_hhi(spark: SparkSession, data_dir: str) -> DataFrame:
+def _hhi(spark, data_dir):
     return concentration.monthly_hhi(_monthly(spark, data_dir))
 
 
+def monthly_hhi(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Concentration per fund name and month; writes the ``monthly_hhi`` table."""
+    return _written(spark, out_dir, monthly_hhi=_hhi(spark, data_dir))
+
+
 def monthly_hhi_by_manager(spark: SparkSession, data_dir: str) -> DataFrame:
     return concentration.monthly_hhi(_monthly(spark, data_dir), by=("amc", "fund"))
 
@@ -239,11 +277,11 @@ def monthly_fund_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hhi_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return concentration.hhi_change(monthly_hhi(spark, data_dir))
+    return concentration.hhi_change(_hhi(spark, data_dir))
 
 
 def hhi_rank_within_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return concentration.hhi_rank_within_month(monthly_hhi(spark, data_dir))
+    return concentration.hhi_rank_within_month(_hhi(spark, data_dir))
 
 
 def manager_hhi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,11 +309,11 @@ def holding_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return concentration.top_holdings(portfolio_weights(spark, data_dir))
+    return concentration.top_holdings(_weights(spark, data_dir))
 
 
 def approx_weight_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return concentration.weight_percentiles(portfolio_weights(spark, data_dir))
+    return concentration.weight_percentiles(_weights(spark, data_dir))
 
 
 # ---------------------------------------------------------------- cross-portfolio
@@ -290,7 +328,7 @@ def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def portfolio_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.portfolio_turnover(_monthly(spark, data_dir))
+    return analytics.portfolio_turnover(_equity(spark, data_dir))
 
 
 def sector_weight_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,7 +344,7 @@ def issuer_ownership_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fund_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return similarity.fund_overlap(_monthly(spark, data_dir))
+    return similarity.fund_overlap(_equity(spark, data_dir))
 
 
 def approx_fund_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,10 +371,21 @@ def approx_top_issuers(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- netting
 
 
-def net_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def _net(spark, data_dir):
     return positions.net_positions(_netting_lines(spark, data_dir))
 
 
+def net_positions(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
+    """Stock legs netted against derivative legs; writes ``positions`` and the legs set aside as ``rejects``.
+
+    With ``strict``, a netting line whose quantity or value is not a number stops the job.
+    """
+    lines = _netting_lines(spark, data_dir)
+    return _written(
+        spark, out_dir, positions=positions.net_positions(lines, strict), rejects=positions.rejected_legs(lines)
+    )
+
+
 def net_positions_summed_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.net_positions_summed_legs(_netting_lines(spark, data_dir))
 
@@ -366,19 +415,22 @@ def net_equity_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hedge_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return positions.hedge_coverage(net_positions(spark, data_dir))
+    return positions.hedge_coverage(_net(spark, data_dir))
 
 
 def sector_net_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exposure.sector_net_exposure(net_positions(spark, data_dir))
+    return exposure.sector_net_exposure(_net(spark, data_dir))
 
 
 def security_attribute_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.security_attribute_fill(_netting_lines(spark, data_dir))
 
 
-def invalid_ticker_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return positions.invalid_ticker_report(net_positions(spark, data_dir))
+def invalid_ticker_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Names whose positions lack a ticker; positions that have one go to ``valid_positions``, for sizing."""
+    pos = materialize(_net(spark, data_dir))
+    report, valid = positions.invalid_ticker_report(pos), positions.valid_ticker_positions(pos)
+    return _written(spark, out_dir, invalid_tickers=report, valid_positions=valid)
 
 
 # ---------------------------------------------------------------- market cap
@@ -394,8 +446,8 @@ def ticker_market_caps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def positions_with_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
-    pos = net_positions(spark, data_dir)
-    caps = market_cap.ticker_market_caps(_held_tickers(spark, data_dir), read_cap_quotes(spark, data_dir))
+    pos = materialize(_net(spark, data_dir))
+    caps = market_cap.ticker_market_caps(positions.held_tickers(pos), read_cap_quotes(spark, data_dir))
     return market_cap.attach_market_cap(pos, caps).select(
         "stock_line_id", "fno_line_id", "amc", "fund", "period", "name", "ticker_stock",
         "quantity_stock", "quantity_fno", "net_position", "pct_hedged", "market_cap", "classification",
@@ -403,7 +455,8 @@ def positions_with_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cap_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return market_cap.cap_class_mix(_valued(spark, data_dir), ticker_market_caps(spark, data_dir))
+    lines = holdings.valued_lines(_typed_lines(spark, data_dir, (positions.STOCK_TYPE,)))
+    return market_cap.cap_class_mix(lines, ticker_market_caps(spark, data_dir))
 
 
 # ---------------------------------------------------------------- prices and beta
@@ -433,40 +486,46 @@ def symbol_betas(spark: SparkSession, data_dir: str, as_of=beta.DEFAULT_AS_OF) -
 
 
 def positions_with_beta(spark: SparkSession, data_dir: str, as_of=beta.DEFAULT_AS_OF) -> DataFrame:
-    pos = net_positions(spark, data_dir)
+    pos = materialize(_net(spark, data_dir))
     prices = read_price_bars(spark, data_dir)
-    resolved = beta.resolve_listings(_held_tickers(spark, data_dir), prices, as_of)
+    resolved = beta.resolve_listings(positions.held_tickers(pos), prices, as_of)
     return beta.attach_beta(pos, resolved, beta.symbol_betas(prices, as_of)).select(
         "stock_line_id", "fno_line_id", "amc", "fund", "period", "name", "ticker_stock",
         "net_position", "pct_hedged", "symbol", "beta",
     )
 
 
-def exposure_report(spark: SparkSession, data_dir: str, as_of=beta.DEFAULT_AS_OF) -> DataFrame:
-    """Netted positions with market cap, size class and beta in one table."""
-    pos = net_positions(spark, data_dir)
+def exposure_report(
+    spark: SparkSession, data_dir: str, as_of=beta.DEFAULT_AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """Netted positions with market cap, size class and beta; writes ``exposure``, ``positions`` and ``rejects``."""
+    out_dir = out_dir or new_work_dir(spark, "results")
+    pos = net_positions(spark, data_dir, out_dir)
     prices = read_price_bars(spark, data_dir)
-    tickers = _held_tickers(spark, data_dir)
+    tickers = positions.held_tickers(pos)
     caps = market_cap.ticker_market_caps(tickers, read_cap_quotes(spark, data_dir))
     resolved = beta.resolve_listings(tickers, prices, as_of)
     with_cap = market_cap.attach_market_cap(pos, caps)
-    return beta.attach_beta(with_cap, resolved, beta.symbol_betas(prices, as_of)).select(
+    report = beta.attach_beta(with_cap, resolved, beta.symbol_betas(prices, as_of)).select(
         "stock_line_id", "fno_line_id", "amc", "fund", "period", "name", "ticker_stock", "sector_stock",
         "industry_stock", "quantity_stock", "quantity_fno", "net_position", "pct_hedged", "market_cap",
         "classification", "beta",
     )
+    return _written(spark, out_dir, exposure=report)
 
 
 def portfolio_beta(spark: SparkSession, data_dir: str, as_of=beta.DEFAULT_AS_OF) -> DataFrame:
     prices = read_price_bars(spark, data_dir)
     resolved = ticker_listing_resolution(spark, data_dir, as_of)
-    return beta.portfolio_beta(_valued(spark, data_dir), resolved, beta.symbol_betas(prices, as_of))
+    lines = holdings.valued_lines(_typed_lines(spark, data_dir, (positions.STOCK_TYPE,)))
+    return beta.portfolio_beta(lines, resolved, beta.symbol_betas(prices, as_of))
 
 
 def portfolio_net_beta(spark: SparkSession, data_dir: str, as_of=beta.DEFAULT_AS_OF) -> DataFrame:
-    legs = exposure.position_legs(net_positions(spark, data_dir))
+    pos = materialize(_net(spark, data_dir))
+    legs = exposure.position_legs(pos)
     prices = read_price_bars(spark, data_dir)
-    resolved = beta.resolve_listings(_held_tickers(spark, data_dir), prices, as_of)
+    resolved = beta.resolve_listings(positions.held_tickers(pos), prices, as_of)
     return exposure.portfolio_net_beta(legs, resolved, beta.symbol_betas(prices, as_of))
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.operators.analytics import equity_weights
+from fundlens.operators.graph import connected_components
 from fundlens.operators.groups import materialize
 
 SET_KEYS = ("amc", "fund")
@@ -130,38 +131,17 @@ def co_holding_links(sets: DataFrame, min_shared: int = 20) -> DataFrame:
     return verified.where(F.col("n_shared") >= min_shared).select("amc_a", "fund_a", "amc_b", "fund_b")
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, checkpoint_every: int = 4) -> DataFrame:
-    """Label each node (amc, fund) with the smallest (amc, fund) of its connected component.
-
-    Min-label propagation: every round each node takes the smallest label
-    among itself and its neighbours, until no label changes. Each round is a
-    join and a grouped min; lineage is cut with ``checkpoint()`` every few
-    rounds, so long chains neither grow the plan nor restart from scratch
-    after a lost executor. Only the count of changed labels reaches the
-    driver.
-    """
-    spark = nodes.sparkSession
-    from fundlens.session import work_dir
-
-    work_dir(spark, "checkpoints")
-    node = F.struct("amc", "fund")
-    labels = nodes.select(node.alias("node"), node.alias("label")).distinct()
-    edges = links.select(F.struct(F.col("amc_a").alias("amc"), F.col("fund_a").alias("fund")).alias("src"),
-                         F.struct(F.col("amc_b").alias("amc"), F.col("fund_b").alias("fund")).alias("dst"))
-    edges = edges.union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    rounds = 0
-    while True:
-        rounds += 1
-        offered = edges.join(labels.select(F.col("node").alias("src"), "label"), "src").select(
-            F.col("dst").alias("node"), "label"
-        )
-        new = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        if rounds % checkpoint_every == 0:
-            new = new.checkpoint()
-        changed = new.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
+def component_labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each node (amc, fund) with the smallest (amc, fund) of its connected component and the component's size."""
+    pairs = links.select(
+        F.struct(F.col("amc_a").alias("amc"), F.col("fund_a").alias("fund")).alias("a"),
+        F.struct(F.col("amc_b").alias("amc"), F.col("fund_b").alias("fund")).alias("b"),
+    )
+    parts = connected_components(pairs).withColumnRenamed("node", "_node")
+    own = nodes.select(F.struct("amc", "fund").alias("node")).distinct()
+    labels = own.join(parts, F.col("node") == F.col("_node"), "left").select(
+        "node", F.coalesce("component", "node").alias("label")
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("node.amc").alias("amc"),
@@ -176,4 +156,4 @@ def co_holding_components(equity: DataFrame, month_year: str = "2024-12", min_sh
     """Connected groups of one month's portfolios linked by sharing at least ``min_shared`` ISINs."""
     sets = materialize(holding_sets(equity.where(F.col("month_year") == month_year)))
     nodes = sets.select(*SET_KEYS).distinct()
-    return connected_components(nodes, co_holding_links(sets, min_shared))
+    return component_labels(nodes, co_holding_links(sets, min_shared))

@@ -5,7 +5,8 @@ import re
 
 from xxhash import xxh64_intdigest
 
-from fundlens.llm import decontamination, graph, simhash
+from fundlens.llm import decontamination, simhash
+from fundlens.operators.graph import connected_components
 from tests.llm.conftest import prose
 
 BLANKS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -50,7 +51,7 @@ def test_chains_of_close_fingerprints_are_one_component(spark):
     signed = [(m - 2**64 if m >= 2**63 else m,) for _, m in marks]
     for most in (0, 2, 4):
         links = simhash.fingerprint_links(spark.createDataFrame(signed, "fingerprint long").distinct(), most)
-        parts = {r.node % 2**64: r.component for r in graph.connected_components(links).collect()}
+        parts = {r.node % 2**64: r.component for r in connected_components(links).collect()}
         groups = {}
         for (_, mark), own in zip(marks, plain_components(marks, most)):
             groups.setdefault(own, set()).add(parts.get(mark, mark))

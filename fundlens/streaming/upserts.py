@@ -48,7 +48,7 @@ class KeyedUpsert:
     def present(self, state: DataFrame) -> DataFrame:
         raise NotImplementedError
 
-    # driver -------------------------------------------------------------
+    # batches ------------------------------------------------------------
     def _name_of(self, batch: DataFrame) -> str:
         """A name that equal batches share: how many rows, and a sum of hashes of their ids and load times."""
         digest = F.sum(F.xxhash64(self.ts_col, self.id_col).cast("decimal(38,0)"))

@@ -1,6 +1,7 @@
 """Secrets in documents: candidates by pattern, false positives removed by a random forest.
 
-Patterns find every run of characters that could be a key, token or password.
+Patterns find runs of characters that could be a key or token, values assigned
+to names such as DB_PASSWORD, and passwords in URLs.
 Most are not: checksums, identifiers and placeholders look alike. The forest
 tells them apart by length, character transitions, how much of a candidate is
 made of dictionary words, the path and the words before it.
@@ -12,6 +13,7 @@ import math
 import random
 import re
 import string
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator
 
@@ -39,12 +41,24 @@ DICTIONARY = frozenset(
     "redacted xxxx abcd 1234".split()
 )
 
-#: A run of at least 16 key characters with a digit, or a quoted or assigned value behind a credential word.
-_CANDIDATE = re.compile(
-    r"(?<![\w+/\-.@])(?=[^\s\d]{0,80}\d)[A-Za-z0-9_+/\-]{16,}={0,2}(?![\w@])"
-    r"|(?i:\b(?:password|passwd|pwd|secret|token|api[_-]?key)\b[\"']?\s*[:=]\s*[\"']?)([^\s\"',;]{6,})"
+#: The password of a URL, or a key in place of its user.
+_URL_LOGIN = re.compile(r"://(?:[^\s:/@\"]*:([^\s/\"]+)|([\w\-]{16,}))@")
+#: What assigns a value, the end of a name that a secret is assigned to (as in DB_PASSWORD or clientSecret), and the value.
+_ASSIGNMENT = re.compile(r"[:=]+>?")
+_CREDENTIAL_NAME = re.compile(
+    r"(?i:password|passwd|passphrase|pwd|(?<![a-z])pass|(?-i:(?<=[a-z])Pass)|secret|token|credentials?|authorization"
+    r"|(?:api|access|private|secret|account|auth|client|encryption|master|service|shared|signing)[_-]?key)[\\\"'\]]*\s*\Z"
 )
-_WORDS = re.compile(r"[A-Za-z0-9]+")
+_VALUE = re.compile(
+    r"\s*(?:[\\\"']*(?i:bearer|basic)\s+)?"
+    r"(?:\\?\"([^\s\"]{5,}[^\s\"\\])\\?\"|'([^\s']{6,})'|[\\\"']*([^\s\"',;]{5,}[^\s\"',;\\]))"
+)
+#: A run of at least 16 key characters near a digit, with the parts that dots join to it.
+_KEY = re.compile(
+    r"(?<![\w+/\-.@])(?=[A-Za-z0-9_+/\-.]{16})(?=[^\s\d]{0,80}\d)"
+    r"(?:[A-Za-z0-9_+/\-]{16,}={0,2}|(?:[A-Za-z0-9_\-]{2,}\.)+[A-Za-z0-9_\-]{16,})(?:\.[A-Za-z0-9_\-]{6,})*(?![\w@])"
+)
+_WORDS = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
 FEATURES = ("length", "entropy", "transitions", "digits", "capitals", "dictionary", "credential", "harmless", "example", "assigned")
 
 
@@ -77,12 +91,33 @@ def finding_features(candidate: str, before: str, path: str | None) -> list[floa
     ]
 
 
+def _assigned_values(text: str) -> Iterator[tuple[int, int, int]]:
+    """``(start of the name, start, end)`` of the values assigned to names of credentials."""
+    last = 0
+    for sign in _ASSIGNMENT.finditer(text):
+        before = max(0, sign.start() - 30)
+        if sign.start() >= last and (name := _CREDENTIAL_NAME.search(text[before : sign.start()])):
+            if value := _VALUE.match(text, sign.end()):
+                last = value.end()
+                yield before + name.start(), *value.span(value.lastindex)
+
+
 def candidates(text: str | None) -> Iterator[tuple[int, str, str]]:
-    """``(start, candidate, text before it)`` for everything in a whole text that could be a secret."""
+    """``(start, candidate, text before it)`` for everything in a whole text that could be a secret.
+
+    Candidates don't overlap: passwords of URLs come before assigned values, and these before other keys.
+    """
     text = text or ""
-    for found in _CANDIDATE.finditer(text):
-        group = 1 if found[1] else 0
-        yield found.start(group), found[group], text[max(0, found.start(group) - 60) : found.start(group)]
+    found: list[tuple[int, int, int]] = []
+    logins = ((m.start(m.lastindex), *m.span(m.lastindex)) for m in _URL_LOGIN.finditer(text))
+    keys = ((m.start(), *m.span()) for m in _KEY.finditer(text))
+    for places in (logins, _assigned_values(text), keys):
+        for place in places:
+            at = bisect(found, place)
+            if (at == 0 or found[at - 1][2] <= place[0]) and (at == len(found) or place[2] <= found[at][0]):
+                found.insert(at, place)
+    for _, start, end in found:
+        yield start, text[start:end], text[max(0, start - 60) : start]
 
 
 def starter_findings(n: int = 4000, seed: int = 5) -> list[tuple[str, str, str, int]]:
@@ -96,6 +131,17 @@ def starter_findings(n: int = 4000, seed: int = 5) -> list[tuple[str, str, str,
     def some(chars: str, size: int) -> str:
         return "".join(draw.choices(chars, k=size))
 
+    def login() -> str:
+        """A password as people or generators choose them."""
+        if draw.random() < 0.5:
+            return some(mixed + "!#$%&*_-", draw.randint(8, 24))
+        return some(string.ascii_lowercase, draw.randint(4, 8)) + some(string.digits, draw.randint(1, 4)) + some("!#$%&*x", draw.randint(0, 2))
+
+    def variable() -> str:
+        """The name of a setting that holds a password."""
+        name = draw.choice(("", "db_", "my_", "app_")) + draw.choice(("_", "-", "")).join(draw.choices(words, k=draw.randint(1, 2)))
+        return name.upper() if draw.random() < 0.5 else name
+
     hexes, mixed = "0123456789abcdef", string.ascii_letters + string.digits
     filler = "the of and was in with value here see for this new from".split()
     words = sorted(DICTIONARY - {"xxxx", "abcd", "1234"})
@@ -105,6 +151,13 @@ def starter_findings(n: int = 4000, seed: int = 5) -> list[tuple[str, str, str,
         lambda: ("AK" + "IA" + some(string.ascii_uppercase + string.digits, 16), draw.choice(("access key ", "key=", ""))),
         lambda: (draw.choice(("ghp_", "glpat-", "xoxb-", "sk_live_")) + some(mixed, 36), draw.choice(("token ", "bearer ", "= "))),
         lambda: (some(mixed + "!#%_-", draw.randint(8, 20)), draw.choice(('password = "', "passwd: ", "pwd="))),
+        lambda: (login(), draw.choice(("DB_PASSWORD=", "dbPassword: '", 'client_secret: "', "SMTP_PASS=", "api-key: "))),
+        lambda: (login(), draw.choice(("postgres", "mysql", "redis", "https", "amqp")) + "://" + draw.choice(("app:", "admin:", ":", "user:"))),
+        lambda: (
+            f"eyJ{some(mixed, draw.randint(17, 40))}.eyJ{some(mixed + '_-', draw.randint(20, 200))}.{some(mixed + '_-', 43)}",
+            draw.choice(("Authorization: Bearer ", "bearer ", "token=", "", "cookie ")),
+        ),
+        lambda: (f"{some(mixed, draw.choice((2, 4, 24)))}.{some(mixed + '_-', draw.randint(22, 60))}", draw.choice(("key ", "token: ", ""))),
     ]
     harmless = [
         lambda: (some(hexes, 40), draw.choice(("commit ", "revision ", "build "))),
@@ -115,6 +168,11 @@ def starter_findings(n: int = 4000, seed: int = 5) -> list[tuple[str, str, str,
         lambda: (draw.choice(("your_api_key_here_1234", "xxxxxxxxxxxxxxxx1234", "changeme", "placeholder123")), 'token = "'),
         lambda: (some(string.digits, draw.randint(16, 20)), draw.choice(("card ", "id ", "number ", 'old token" ', ""))),
         lambda: ("/".join(draw.choices(words, k=4)) + "/" + some(string.digits, 3), draw.choice(("path ", "url ", "see "))),
+        lambda: (".".join(draw.choices(words, k=3)) + "." + "".join(w.title() for w in draw.choices(words, k=3)), draw.choice(("", "class ", "see "))),
+        lambda: (
+            draw.choice(("${%s}", "<%s>", "{{%s}}", "%s()", "os.environ[%s]", "process.env.%s", "self.%s", "%s")) % variable(),
+            draw.choice(("DB_PASSWORD=", "clientSecret: ", 'password = "', "token: ", "postgres://user:", "https://admin:")),
+        ),
     ]
     found = []
     for k in range(n):

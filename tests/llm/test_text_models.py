@@ -106,3 +106,28 @@ def test_secrets_are_found_and_redacted_wherever_they_stand(spark, forest, odd_d
     assert sorted(map(str, texts)) == sorted(map(str, want))
     clean = secret_scan.redact_secrets(odd_docs, secret_scan.find_secrets(odd_docs, forest))
     assert clean.columns == odd_docs.columns and clean.exceptAll(odd_docs).count() == 0
+
+
+def test_passwords_url_logins_and_dotted_tokens_are_redacted_whole(spark, forest):
+    # All credentials are made up for this test.
+    jwt = "eyJhbGciOiJIUzI1NiJ9.eyJzdWIiOiIxMjM0In0.SflKxwRJ5MeKKF2QT4fwpMeJf36POk6yJV_adQssw5c"
+    secrets = {
+        "DB_PASSWORD={} in the settings": "hunter2!x",
+        "DATABASE_PASSWORD={}": "hunter2!x",
+        'then client_secret: "{}" was set': "q7#Lw,9z!pT",
+        '{{"dbPassword": "{}", "port": 1}}': "Tr0ub4dor&3",
+        "connect to postgres://app:{}@host/db": "s3cr#tPw9",
+        "Authorization: Bearer {}": jwt,
+        "the cookie {} was sent": jwt,
+    }
+    harmless = [
+        "DB_PASSWORD=${DB_PASSWORD}",
+        'password = "placeholder"',
+        "see com.example.service.UserAccountFactory2 for this",
+        "write to some.body-or-other2@example.com today",
+    ]
+    rows = [(k, text.format(value), "src") for k, (text, value) in enumerate(secrets.items())]
+    rows += [(100 + k, text, "src") for k, text in enumerate(harmless)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    clean = secret_scan.redact_secrets(docs, secret_scan.find_secrets(docs, forest)).orderBy("doc_id")
+    assert [r.text for r in clean.collect()] == [text.format("[secret]") for text in secrets] + harmless

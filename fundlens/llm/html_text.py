@@ -3,12 +3,13 @@
 A page is cut into blocks of running text. The first pass judges each block on
 its own: by the elements it lies in where these say what it is, and else by
 stop-word density, length and link density. Short blocks can stay undecided;
-the second pass gives them the label of the nearest decided neighbours.
+the second pass gives them the label of the nearest decided neighbour.
 """
 
 from __future__ import annotations
 
 import html
+import math
 import re
 from collections.abc import Iterator
 
@@ -57,6 +58,8 @@ _TOKEN = re.compile(
 _RAW_END = {tag: re.compile(rf"</{tag}\b[^>]*>", re.I) for tag in RAW_TAGS}
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _WORDS = re.compile(r"[^\W\d_]+")
+# Characters of scripts without spaces between words; two count as a word.
+_UNSPACED = re.compile("[\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]")
 
 
 def _is_boilerplate(tag: str, attributes: str) -> bool:
@@ -118,18 +121,40 @@ def blocks(page: str) -> list[tuple[str, int, bool, bool]]:
     return found
 
 
-def judge(text: str, linked: int, boilerplate: bool, article: bool) -> bool | None:
-    """First pass: main text (True), boilerplate (False) or undecided (None)."""
+def stop_word_share(text: str) -> float:
+    """The share of frequent function words in the words of a text."""
+    words = _WORDS.findall(text.lower())
+    return sum(word in STOP_WORDS for word in words) / max(1, len(words))
+
+
+def judge(text: str, linked: int, boilerplate: bool, article: bool, served: bool = True) -> bool | None:
+    """First pass: main text (True), boilerplate (False) or undecided (None).
+
+    Where the page's language isn't ``served`` by the stop words, length and links decide alone.
+    """
     if boilerplate:
         return False
     if article:
         return True
     if linked > 0.3 * len(text):
         return False
-    words = _WORDS.findall(text.lower())
-    if len(words) < 12:
+    if len(_WORDS.findall(text)) + len(_UNSPACED.findall(text)) // 2 < 12:
         return None
-    return sum(word in STOP_WORDS for word in words) >= 0.1 * len(words) or None
+    return not served or stop_word_share(text) >= 0.1 or None
+
+
+def spread_labels(labels: list[bool | None]) -> list[bool]:
+    """Second pass: undecided blocks get the label of the decided block fewest blocks away.
+
+    Between two equally near, and where nothing is decided, they are main text.
+    """
+    near: list[tuple[float, bool]] = [(math.inf, True)] * len(labels)
+    for places in (range(len(labels)), reversed(range(len(labels)))):
+        away, last = math.inf, True
+        for k in places:
+            away, last = (away + 1, last) if labels[k] is None else (0, labels[k])
+            near[k] = min(near[k], (away, last), key=lambda found: (found[0], not found[1]))
+    return [label for _, label in near]
 
 
 def main_text(page: str | None) -> str:
@@ -137,19 +162,10 @@ def main_text(page: str | None) -> str:
     found = blocks(page or "")
     labels = [judge(*block) for block in found]
     if None in labels:
-        before, after, last = [], [], None
-        for label in labels:
-            last = label if label is not None else last
-            before.append(last)
-        last = None
-        for label in reversed(labels):
-            last = label if label is not None else last
-            after.append(last)
-        # Between main text and boilerplate, or beside nothing decided, an undecided block is left out.
-        labels = [
-            (b is True or b is None) and (a is True or a is None) and (a or b) if label is None else label
-            for label, b, a in zip(labels, before, reversed(after))
-        ]
+        open_text = " ".join(block[0] for block, label in zip(found, labels) if label is not False)
+        if stop_word_share(open_text) < 0.1:
+            labels = [judge(*block, served=False) for block in found]
+        labels = spread_labels(labels)
     return "\n".join(block[0] for block, label in zip(found, labels) if label)
 
 

@@ -76,6 +76,8 @@ def test_no_pages_give_no_records(spark, pages, tmp_path):
 
 
 ARTICLE = "The river was wide and the boats were on it for most of the day, as they had been."
+CHINESE = "这条河很宽，白天的大部分时间里船只都在河上航行，就像从前一样，人们在岸边看着它们。"
+FINNISH = "Joki oli leveä ja veneet olivat sillä suurimman osan päivästä, kuten ne olivat olleet aina ennenkin."
 
 
 @pytest.mark.parametrize(
@@ -90,6 +92,9 @@ ARTICLE = "The river was wide and the boats were on it for most of the day, as t
         # Short blocks take the label of their neighbours.
         (f"<div><p>{ARTICLE}</p><p>A short line</p><p>{ARTICLE}</p></div>", f"{ARTICLE}\nA short line\n{ARTICLE}"),
         (f"<p>{ARTICLE}</p><ul class=menu><li>one</li></ul><p>Alone</p><ul class=menu><li>two</li></ul>", ARTICLE),
+        (f"<nav>Menu</nav><h1>Boats</h1><p>{ARTICLE}</p><p>The end.</p><footer>us</footer>", f"Boats\n{ARTICLE}\nThe end."),
+        (f"<nav>Menu</nav><p>{CHINESE}</p><footer>us</footer>", CHINESE),
+        (f"<nav>Menu</nav><p>{FINNISH}</p><footer>us</footer>", FINNISH),
         ("<article>&lt;p&gt; is a tag &#228; &nbsp; &copy;</article>", "<p> is a tag ä ©"),
         ("<article><p>unclosed <b>bold<p>next", "unclosed bold\nnext"),
         (f"<div class='link-list'><a href=/a>{ARTICLE}</a></div>", ""),

@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -21,7 +22,7 @@ from fundlens.llm.common import read_corpus_table
 
 # Elements whose content is never main text.
 BOILERPLATE_TAGS = frozenset(
-    "head title nav header footer aside form noscript template button select option textarea iframe object svg "
+    "head title nav header footer aside noscript template button select option textarea iframe object svg "
     "canvas audio video menu dialog".split()
 )
 # Elements with raw content, which ends only at their own end tag.
@@ -41,6 +42,10 @@ BOILERPLATE_NAMES = frozenset(
     "recommended newsletter subscribe signup login search footer header masthead toolbar copyright legal disclaimer "
     "complementary contentinfo alert".split()
 )
+# Beginnings of names that say what a page has around or beside its text, such as has-sidebar.
+LAYOUT_NAMES = ("has-", "has_", "no-", "no_", "with-", "with_", "without-", "without_")
+# Names of sections that can be longer than the text they follow.
+COMMENT_NAMES = frozenset("comment comments disqus discussion replies".split())
 # Frequent function words of the languages served.
 STOP_WORDS = frozenset(
     "the of and to in a is that for it as was with be by on not he his but at are this have from or had an they which "
@@ -62,35 +67,69 @@ _WORDS = re.compile(r"[^\W\d_]+")
 _UNSPACED = re.compile("[\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]")
 
 
-def _is_boilerplate(tag: str, attributes: str) -> bool:
-    if tag in BOILERPLATE_TAGS:
-        return True
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    names = (word for found in _NAMES.findall(attributes) for word in re.split(r"[\s_\-]+", "".join(found).lower()))
-    return not BOILERPLATE_NAMES.isdisjoint(names)
+def _boilerplate_names(tag: str, attributes: str) -> set[str]:
+    """What in an element's tag or names speaks for boilerplate, unless the page's main text is inside."""
+    found = {"form"} if tag == "form" else set()
+    if attributes and tag not in ("html", "body", "article", "main"):
+        for names in _NAMES.findall(attributes):
+            for name in "".join(names).lower().split():
+                if not name.startswith(LAYOUT_NAMES):
+                    found.update(BOILERPLATE_NAMES.intersection(re.split(r"[_\-]+", name)))
+    return found
+
+
+def _wrappers(
+    rows: list[tuple[str, int, bool, tuple[int, ...], tuple[int, ...]]],
+    around: dict[int, tuple[int, ...]],
+    mains: set[int],
+    comments: set[int],
+) -> set[int]:
+    """The elements with names of boilerplate that nevertheless hold the page's main text.
+
+    These are the ones around its <main> or else its least enclosed, longest
+    <article>; without either, those with more than half of its text, comments aside.
+    """
+    inside: Counter[int] = Counter()
+    articles: Counter[int] = Counter()
+    total = 0
+    for text, linked, dropped, named, within in rows:
+        if not dropped and linked <= 0.3 * len(text):
+            total += len(text)
+            inside.update(dict.fromkeys(named, len(text)))
+            articles.update({k: len(text) for k in within if around[k] == named})
+    if articles:
+        return set(around[min(articles, key=lambda k: (k not in mains, len(around[k]), -articles[k]))])
+    return {k for k, size in inside.items() if 2 * size > total and k not in comments}
 
 
 def blocks(page: str) -> list[tuple[str, int, bool, bool]]:
     """The text blocks of a page: ``(text, characters in links, boilerplate element, article element)``."""
-    found: list[tuple[str, int, bool, bool]] = []
+    # Text, characters in links, boilerplate tag, elements with names of boilerplate and articles around the block.
+    rows: list[tuple[str, int, bool, tuple[int, ...], tuple[int, ...]]] = []
     parts: list[str] = []
-    opened: list[tuple[str, bool]] = []  # elements around this place, and whether each is boilerplate
-    linked = at = 0
+    opened: list[tuple[str, int, bool]] = []  # elements around this place: tag, number, names of boilerplate
+    around: dict[int, tuple[int, ...]] = {}  # for each article, the elements with names of boilerplate around it
+    mains: set[int] = set()
+    comments: set[int] = set()
+    linked = at = count = 0
+
+    def named_elements() -> tuple[int, ...]:
+        return tuple(number for _, number, named in opened if named)
 
     def add(text: str) -> None:
         nonlocal linked
         if text:
             parts.append(text)
-            if any(tag == "a" for tag, _ in opened):
+            if any(tag == "a" for tag, _, _ in opened):
                 linked += len(text)
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            dropped = any(dropped for _, dropped in opened)
-            found.append((text, linked, dropped, any(tag in ("article", "main") for tag, _ in opened)))
+            dropped = any(tag in BOILERPLATE_TAGS for tag, _, _ in opened)
+            within = tuple(number for tag, number, _ in opened if tag in ("article", "main"))
+            rows.append((text, linked, dropped, named_elements(), within))
         parts.clear()
         linked = 0
 
@@ -100,25 +139,36 @@ def blocks(page: str) -> list[tuple[str, int, bool, bool]]:
         if not token[2]:
             continue
         tag, attributes = token[2].lower(), token[3]
-        if tag in BLOCK_TAGS or tag in BOILERPLATE_TAGS or _is_boilerplate(tag, attributes):
+        names = _boilerplate_names(tag, attributes)
+        if tag in BLOCK_TAGS or tag in BOILERPLATE_TAGS or names:
             close_block()
         elif tag == "br":
             parts.append(" ")
         if token[1]:
-            if any(tag == name for name, _ in opened):
+            if any(tag == name for name, _, _ in opened):
                 while opened.pop()[0] != tag:
                     pass
         elif tag in _RAW_END:
             end = _RAW_END[tag].search(page, at)
             at = end.end() if end else len(page)
         elif tag not in VOID_TAGS and not attributes.endswith("/"):
-            if tag in ("p", "li", "a", "option") and any(tag == name for name, _ in opened[-2:]):
+            if tag in ("p", "li", "a", "option") and any(tag == name for name, _, _ in opened[-2:]):
                 while opened.pop()[0] != tag:  # these end where the next one starts
                     pass
-            opened.append((tag, _is_boilerplate(tag, attributes)))
+            count += 1
+            if tag in ("article", "main"):
+                around[count] = named_elements()
+            if tag == "main":
+                mains.add(count)
+            if not COMMENT_NAMES.isdisjoint(names):
+                comments.add(count)
+            opened.append((tag, count, bool(names)))
     add(page[at:])
     close_block()
-    return found
+    kept = _wrappers(rows, around, mains, comments)
+    return [
+        (text, linked, dropped or not kept.issuperset(named), bool(within)) for text, linked, dropped, named, within in rows
+    ]
 
 
 def stop_word_share(text: str) -> float:

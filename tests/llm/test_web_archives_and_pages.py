@@ -95,6 +95,13 @@ FINNISH = "Joki oli leveä ja veneet olivat sillä suurimman osan päivästä, k
         (f"<nav>Menu</nav><h1>Boats</h1><p>{ARTICLE}</p><p>The end.</p><footer>us</footer>", f"Boats\n{ARTICLE}\nThe end."),
         (f"<nav>Menu</nav><p>{CHINESE}</p><footer>us</footer>", CHINESE),
         (f"<nav>Menu</nav><p>{FINNISH}</p><footer>us</footer>", FINNISH),
+        # Names and forms don't drop what holds the page's main text.
+        (f"<div class='content has-sidebar'><article>{ARTICLE}</article><div class=sidebar>{ARTICLE}</div></div>", ARTICLE),
+        (f"<div id=page class='sidebar-left'><article>{ARTICLE}</article><div class=comments><article>{ARTICLE * 3}</article></div></div>", ARTICLE),
+        (f"<form action=/><nav>Menu</nav><h1>Boats</h1><p>{ARTICLE}</p></form>", f"Boats\n{ARTICLE}"),
+        (f"<p>{ARTICLE}</p><div class=comments><p>{ARTICLE * 3}</p></div>", ARTICLE),
+        (f"<div class=ad>{ARTICLE}</div><article>Short.</article>", "Short."),
+        (f"<article>{ARTICLE}</article><form>{ARTICLE}</form>", ARTICLE),
         ("<article>&lt;p&gt; is a tag &#228; &nbsp; &copy;</article>", "<p> is a tag ä ©"),
         ("<article><p>unclosed <b>bold<p>next", "unclosed bold\nnext"),
         (f"<div class='link-list'><a href=/a>{ARTICLE}</a></div>", ""),

@@ -2,9 +2,10 @@
 
 Fingerprints of two documents link when few of their 64 bits differ. To find
 links, each distinct fingerprint is entered in a table under all keys of a small
-Hamming ball around its whole 64 bits. Two linked fingerprints always meet under such a key, and a key has few fingerprints around it, so even
-a cluster of thousands of almost equal fingerprints gives links in proportion
-to its size, not to its square.
+Hamming ball around its whole 64 bits. Two linked fingerprints always meet
+under such a key, and a key has few fingerprints around it, so even a cluster
+of thousands of almost equal fingerprints gives links in proportion to its
+size, not to its square.
 """
 
 from __future__ import annotations

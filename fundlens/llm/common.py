@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import window as W
@@ -49,3 +52,12 @@ def number_within(
 def run_value(starts: str, values: str, rank: str) -> Column:
     """The entry of array ``values`` at the last position whose ``starts`` is at most ``rank``."""
     return F.element_at(F.col(values), F.size(F.filter(F.col(starts), lambda s: s <= F.col(rank))))
+
+
+def by_bytes(batches: Iterator[pa.RecordBatch], column: str, most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """Arrow batches cut where the values of ``column`` reach about ``most`` bytes, to bound a worker's memory."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+        groups = np.cumsum(sizes, dtype=np.int64) // most
+        edges = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(batch)]
+        yield from (batch.slice(a, b - a) for a, b in zip(edges, edges[1:]) if b > a)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlens.functions.numbers import parse_number
 from fundlens.sources import fund_json
+from fundlens.sources.tables import HOLDING_COLUMNS
 
 
 def _is_object(v):
@@ -104,12 +106,61 @@ def document_versions(fund_docs: DataFrame) -> DataFrame:
     )
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
-    """Per ``oid``: the latest version (loaded_at, then doc_seq), version count and whether they differ."""
-    order = F.struct("loaded_at", "doc_seq")
-    return versions.groupBy("oid").agg(
-        F.max_by("doc_seq", order).alias("doc_seq"),
-        F.max("loaded_at").alias("loaded_at"),
-        F.count(F.lit(1)).alias("n_versions"),
-        (F.min("digest") != F.max("digest")).alias("changed"),
+def _versions(flattened: DataFrame) -> DataFrame:
+    """One row per loaded version of each document id; if one body holds several, its last counts."""
+    docs = flattened.where((F.col("kind") == "document") & F.col("oid").isNotNull())
+    return docs.groupBy("oid", "loaded_at", "doc_seq").agg(F.max("doc_index").alias("doc_index"))
+
+
+def current_lines(flattened: DataFrame) -> DataFrame:
+    """Lines of ``flatten_bodies``, without those of documents that a later version with the same id replaced.
+
+    Documents without an id all count.
+    """
+    current = _versions(flattened).groupBy("oid").agg(
+        F.max_by(F.struct("doc_seq", "doc_index"), F.struct("loaded_at", "doc_seq")).alias("current")
+    )
+    lines = flattened.where(F.col("kind") == "line").join(current, "oid", "left")
+    return lines.where(
+        F.col("oid").isNull() | (F.struct("doc_seq", "doc_index") == F.col("current"))
+    ).select(*flattened.columns)
+
+
+def document_restatements(flattened: DataFrame) -> DataFrame:
+    """Lines added and removed, and values before and after, per revision of a document, fund and month.
+
+    ``flattened`` is a written table of ``flatten_bodies``. Each version is
+    compared with the one loaded before it. Every line counts +1 in its own
+    version's comparison and -1 in the next one's; equal lines then cancel out
+    in one aggregation, whatever their order and however often they repeat.
+    """
+    order = Window.partitionBy("oid").orderBy("loaded_at", "doc_seq")
+    versions = _versions(flattened).select(
+        F.col("doc_seq").alias("own_seq"),
+        F.col("doc_index").alias("own_index"),
+        F.col("oid").alias("version_of"),
+        F.lag("doc_seq").over(order).alias("before"),
+        F.lead("doc_seq").over(order).alias("after"),
+    )
+    lines = flattened.where((F.col("kind") == "line") & F.col("oid").isNotNull())
+    same = (F.col("doc_seq") == F.col("own_seq")) & (F.col("doc_index") == F.col("own_index"))
+    sides = F.array(
+        F.struct(F.lit(1).alias("sign"), F.col("own_seq").alias("doc_seq"), F.col("before").alias("prev_doc_seq")),
+        F.struct(F.lit(-1).alias("sign"), F.col("after").alias("doc_seq"), F.col("own_seq").alias("prev_doc_seq")),
+    )
+    compared = lines.join(versions, same & (F.col("oid") == F.col("version_of"))).select(
+        "oid", F.explode(sides).alias("side"), *HOLDING_COLUMNS
+    )
+    keys = ["oid", "side.doc_seq", "side.prev_doc_seq"]
+    compared = compared.where(F.col("side.doc_seq").isNotNull() & F.col("side.prev_doc_seq").isNotNull())
+    per_line = compared.groupBy(*keys, *HOLDING_COLUMNS).agg(
+        F.sum("side.sign").alias("more"), F.sum((F.col("side.sign") < 0).cast("long")).alias("n_before"), F.count(F.lit(1)).alias("n")
+    )
+    value = F.coalesce(parse_number("investment_value"), F.lit(0.0))
+    changes = per_line.groupBy("oid", "doc_seq", "prev_doc_seq", "fund", "period").agg(
+        F.sum(F.greatest("more", F.lit(0))).alias("n_added"),
+        F.sum(F.greatest(-F.col("more"), F.lit(0))).alias("n_removed"),
+        F.sum(value * F.col("n_before")).alias("prev_value"),
+        F.sum(value * (F.col("n") - F.col("n_before"))).alias("value"),
     )
+    return changes.where((F.col("n_added") > 0) | (F.col("n_removed") > 0))

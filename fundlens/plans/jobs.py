@@ -90,23 +90,33 @@ def _written(spark: SparkSession, out_dir: str | None, **tables: DataFrame) -> D
 # ---------------------------------------------------------------- documents
 
 
+def _flattened(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All bodies flattened, written once: lines, documents and bad bodies."""
+    return materialize(fund_json.flatten_bodies(fund_json.spread_bodies(read_fund_docs(spark, data_dir))))
+
+
 def flat_holdings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every loaded document flattened to one holdings row per disclosed item.
 
     Writes the ``holdings`` table and sets bodies that are not valid JSON aside as ``quarantine``.
     """
-    docs = fund_json.spread_bodies(read_fund_docs(spark, data_dir))
-    return _written(spark, out_dir, holdings=fund_json.flatten_documents(docs), quarantine=fund_json.bad_bodies(docs))
+    rows = _flattened(spark, data_dir)
+    return _written(spark, out_dir, holdings=fund_json.holdings_rows(rows), quarantine=fund_json.quarantine_rows(rows))
 
 
 def flat_holdings_export(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Flatten the documents, write the holdings CSV and a quarantine of unparsable bodies."""
-    docs = read_fund_docs(spark, data_dir)
-    fund_json.bad_bodies(docs).write.mode("overwrite").parquet(out_dir + "/quarantine")
-    written = holdings_csv.write_holdings_csv(fund_json.flatten_documents(docs), out_dir + "/holdings_csv")
+    rows = _flattened(spark, data_dir)
+    fund_json.quarantine_rows(rows).write.mode("overwrite").parquet(out_dir + "/quarantine")
+    written = holdings_csv.write_holdings_csv(fund_json.holdings_rows(rows), out_dir + "/holdings_csv")
     return {"holdings_csv": out_dir + "/holdings_csv" if written else None, "quarantine": out_dir + "/quarantine"}
 
 
+def document_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each revision of a document changed per fund and month."""
+    return documents.document_restatements(_flattened(spark, data_dir))
+
+
 def document_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Status of every loaded body with its document and holdings-line counts; bad bodies go to ``quarantine``."""
     docs = read_fund_docs(spark, data_dir)

@@ -78,40 +78,64 @@ def _variant_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+#: Stands around numbers that VARIANT can't hold exactly, kept as text; no character, so no text has it.
+_DIGITS = "\uffff"
+
+
 def _is_string(v: Column) -> Column:
-    return F.coalesce(_variant_type(v) == "STRING", F.lit(False))
+    is_text = _variant_type(v) == "STRING"
+    return F.coalesce(is_text & ~F.try_variant_get(v, "$", "string").startswith(_DIGITS), F.lit(False))
+
+
+def _keep_digits(body: Column) -> Column:
+    """JSON text with integers of 19 digits and more, and ``-0.0``, as marked strings.
+
+    VARIANT turns such integers into decimals or doubles. Numbers inside
+    strings are left alone: once escaped quotes are written as ``\\u0022``, every
+    second part between quotes is a string.
+    """
+    plain = F.replace(F.replace(body, F.lit("\\\\"), F.lit("\\u005c")), F.lit('\\"'), F.lit("\\u0022"))
+    before, after = r"(?<![\d.eE+-])", r"(?![\d.eE]|\s*:)"
+
+    def mark(part: Column) -> Column:
+        part = F.regexp_replace(part, rf"{before}(-?[1-9]\d{{18,}}){after}", f'"{_DIGITS}$1{_DIGITS}"')
+        return F.regexp_replace(part, rf"{before}-0\.0+{after}", f'"{_DIGITS}-0.0{_DIGITS}"')
+
+    parts = F.transform(F.split(plain, '"'), lambda part, k: F.when(k % 2 == 0, mark(part)).otherwise(part))
+    return F.when(body.rlike(r"\d{19}|-0\.0"), F.array_join(parts, '"')).otherwise(body)
 
 
 def _shortest_number(text: Column) -> Column:
-    """A very large or small number in its shortest form: ``1e+20``, ``1.5e-07``, else without an exponent."""
-    plain = text.try_cast("double").cast("string")  # 1.5E-7
-    exponent = F.regexp_extract(plain, r"E(-?\d+)$", 1).try_cast("int")
-    digits = F.abs(exponent).cast("string")
-    scientific = F.concat(
-        F.regexp_replace(plain, r"(\.0)?E.*$", ""),
-        F.when(exponent < 0, F.lit("e-")).otherwise(F.lit("e+")),
-        F.when(F.length(digits) < 2, F.lit("0")).otherwise(F.lit("")),
-        digits,
-    )
-    written_out = F.regexp_replace(plain.try_cast("decimal(38,20)").cast("string"), r"(\.\d+?)0+$", "$1")
-    return F.when(exponent.isNull(), plain).when(exponent.between(-4, 15), written_out).otherwise(scientific)
+    """A number as the shortest digits that give the same double: ``4.0``, ``0.1``, ``1e+20``, ``1.5e-07``.
+
+    Java's own text of a double can have a digit too many, so 15 and 16 digits are tried first.
+    """
+    number = text.try_cast("double")
+    tries = [F.format_string(f"%.{digits}e", number) for digits in (14, 15)]
+    exact = F.coalesce(*[F.when(t.try_cast("double") == number, t) for t in tries], F.format_string("%.16e", number))
+    exponent = F.regexp_extract(exact, r"e(.*)$", 1).try_cast("int")
+    scientific = F.regexp_replace(exact, r"\.?0*e", "e")
+    written_out = F.regexp_replace(exact.try_cast("decimal(38,20)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(exponent.between(-4, 15), written_out).otherwise(scientific)
 
 
 def _as_text(v: Column) -> Column:
-    """A JSON scalar as text; decimal numbers keep a fractional part (``4.0``, not ``4``).
+    """A JSON scalar as text; integers keep all digits, other numbers are as ``_shortest_number`` gives them.
 
-    VARIANT stores ``4.0`` as the decimal 4, so a decimal printed without a
-    point gets ``.0`` back; numbers with an exponent or many leading zeros are
-    printed in their shortest form. Booleans print as ``True``/``False``;
-    objects and arrays as JSON. The type is only inspected for the few texts
-    it can change, which keeps the common case to a single cast.
+    VARIANT stores ``4.0`` as the decimal 4, which gets its ``.0`` back.
+    Booleans print as ``True``/``False``; objects and arrays as JSON. The type
+    is only inspected for the few texts it can change, which keeps the common
+    case to a single cast.
     """
     text = F.try_variant_get(v, "$", "string")
-    extreme = text.rlike(r"^-?(\d+(\.\d+)?E-?\d+|0\.0000\d+)$")
+    unusual = text.rlike(r"^-?(\d+(\.\d+)?E-?\d+|0\.0000\d*|[\d.]{16,})$")
+    # Through a lambda, which keeps the long expression out of the generated code of the common case.
+    shortest = F.transform(F.array(text), _shortest_number)[0]
     return (
-        F.when(text.rlike("^-?[0-9]+$") & _variant_type(v).startswith("DECIMAL"), F.concat(text, F.lit(".0")))
-        .when(extreme & _variant_type(v).rlike("^(DOUBLE|DECIMAL)"), _shortest_number(text))
+        F.when(text.rlike("^-?[0-9]{1,15}$") & _variant_type(v).startswith("DECIMAL"), F.concat(text, F.lit(".0")))
+        .when(unusual & _variant_type(v).rlike("^(DOUBLE|DECIMAL)"), shortest)
         .when(text.isin("true", "false") & (_variant_type(v) == "BOOLEAN"), F.initcap(text))
+        .when(text.contains(_DIGITS), F.regexp_replace(text, f'"?{_DIGITS}"?', ""))
         .otherwise(text)
     )
 
@@ -123,18 +147,10 @@ def unwrap_number(v: Column) -> Column:
     ``{"$numberLong": s}`` gives ``s``; any other value gives its own text and
     a missing field gives empty text.
     """
-    text = F.try_variant_get(v, "$", "string")
     w = F.try_variant_get(v, "$", _WRAPPER_SHAPE)
-    dbl = w.getField("$numberDouble")
-    lng = w.getField("$numberLong")
-    dbl_text = _as_text(dbl)
-    maybe_object = F.coalesce(text.startswith("{"), F.lit(False))
-    return (
-        F.when(v.isNull(), F.lit(""))
-        .when(maybe_object & dbl.isNotNull(), F.when(dbl_text != "NaN", dbl_text))
-        .when(maybe_object & lng.isNotNull(), _as_text(lng))
-        .otherwise(_as_text(v))
-    )
+    dbl, lng = w.getField("$numberDouble"), w.getField("$numberLong")
+    text = _as_text(F.coalesce(dbl, lng, v))
+    return F.when(v.isNull(), F.lit("")).when(dbl.isNull() | (text != "NaN"), text)
 
 
 #: No VARIANT value under this size is refused for its size.
@@ -149,22 +165,37 @@ def _is_array(body: Column) -> Column:
 def body_values(body: Column) -> Column:
     """The elements of a JSON array, or any other JSON value as the only one; null if the text is not valid JSON.
 
-    Arrays are cut into elements while they are read, so an array can be
-    larger than a VARIANT can hold. A single value that is too large for one
-    stops the job: it is neither bad JSON nor without content.
+    A JSON reader stops after the first value and would ignore what follows.
+    The text is therefore read as one array that ends with a digest of the
+    text: only if that comes back last was all of it read. Arrays are cut into
+    elements while they are read, so an array can be larger than a VARIANT can
+    hold. A single value that is too large for one stops the job: it is
+    neither bad JSON nor without content.
     """
-    # Through a lambda, so that the body is parsed once for the test and the value.
-    one = F.transform(F.array(F.try_parse_json(body)), lambda value: F.when(value.isNotNull(), F.array(value)))[0]
-    values = F.when(_is_array(body), F.from_json(body, "array<variant>", _STRICT_JSON)).otherwise(one)
+    blanks = F.lit(" \t\n\r")
+    text = F.rtrim(_keep_digits(body), blanks)
+    array = _is_array(body)
+    inside = F.when(array, F.when(F.endswith(text, F.lit("]")), F.substring(text, F.lit(1), F.length(text) - 1)))
+    seal = F.md5(body)
+    sealed = F.concat(inside.otherwise(F.concat(F.lit("["), text)), F.lit(',"'), seal, F.lit('"]'))
+
+    def unsealed(values: Column) -> Column:
+        whole = F.try_variant_get(F.try_element_at(values, F.lit(-1)), "$", "string") == seal
+        return F.when(whole & (array | (F.size(values) == 2)), F.slice(values, 1, F.size(values) - 1))
+
+    # Through a lambda, so that the body is parsed once for all uses.
+    values = F.transform(F.array(F.from_json(sealed, "array<variant>", _STRICT_JSON)), unsealed)[0]
+    none = F.array().cast("array<variant>")
+    values = F.when(body.rlike(r"^[ \t\n\r]*\[[ \t\n\r]*\][ \t\n\r]*\z"), none).otherwise(values)
     too_large = (F.octet_length(body) > LARGE_BODY) & F.get_json_object(body, "$").isNotNull()
     stop = F.raise_error(F.lit("a JSON document is too large to be read as one value")).cast("array<variant>")
     return F.coalesce(values, F.when(too_large, stop))
 
 
 def parse_bodies(fund_docs: DataFrame) -> DataFrame:
-    """``fund_docs`` with ``values``, the ``body_values`` of the body, in place of the body."""
+    """``fund_docs`` with ``values``, the ``body_values`` of the body, after the body."""
     fund_docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return fund_docs.select("doc_seq", "source_file", "loaded_at", body_values(F.col("body")).alias("values"))
+    return fund_docs.select("doc_seq", "source_file", "loaded_at", "body", body_values(F.col("body")).alias("values"))
 
 
 def read_json_files(spark, path: str, strict: bool = False) -> DataFrame:
@@ -177,7 +208,7 @@ def read_json_files(spark, path: str, strict: bool = False) -> DataFrame:
     ``strict`` the job fails on the first file that is not a JSON array, as a
     loader that accepts only array exports would; otherwise such files flow
     on and are sorted out by the flatten (objects are read, bad bodies
-    quarantined by ``bad_bodies``).
+    quarantined by ``quarantine_rows``).
     """
     raw = spark.read.option("wholetext", "true").text(path)
     docs = raw.select(
@@ -196,27 +227,22 @@ def read_json_files(spark, path: str, strict: bool = False) -> DataFrame:
     return docs.withColumn("body", checked)
 
 
-def bad_bodies(fund_docs: DataFrame) -> DataFrame:
-    """Quarantine: rows whose body is not valid JSON, with their load metadata and body."""
-    fund_docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return fund_docs.where(body_values(F.col("body")).isNull()).select("doc_seq", "source_file", "loaded_at", "body")
-
-
-def documents(parsed: DataFrame) -> DataFrame:
+def documents(parsed: DataFrame, *also: str) -> DataFrame:
     """One row per document: an object body, or each object element of an array body.
 
     Columns: load metadata, ``doc_index`` (position in an array body, 0 for an
     object body), ``doc`` (VARIANT), ``id_value`` (the ``_id`` VARIANT),
     ``oid`` (text of ``_id.$oid`` when ``_id`` is an object), ``oid_is_string``,
-    ``amc`` (``fund_name`` when a string) and ``holdings`` (VARIANT).
+    ``amc`` (``fund_name`` when a string), ``holdings`` (VARIANT) and the columns ``also``.
     """
     docs = parsed.select(
-        "doc_seq", "source_file", "loaded_at", F.posexplode("values").alias("doc_index", "doc")
+        "doc_seq", "source_file", "loaded_at", *also, F.posexplode("values").alias("doc_index", "doc")
     )
     shaped = docs.select(
         "doc_seq",
         "source_file",
         "loaded_at",
+        *also,
         "doc_index",
         "doc",
         F.try_variant_get("doc", "$", _DOC_SHAPE).alias("d"),
@@ -226,6 +252,7 @@ def documents(parsed: DataFrame) -> DataFrame:
         "doc_seq",
         "source_file",
         "loaded_at",
+        *also,
         F.col("doc_index").cast("int").alias("doc_index"),
         "doc",
         F.col("d._id").alias("id_value"),
@@ -236,17 +263,25 @@ def documents(parsed: DataFrame) -> DataFrame:
     )
 
 
-def month_entries(docs: DataFrame) -> DataFrame:
+#: A month entry that flattens to one row.
+_ONE_ROW_MONTH = '{"data": {"": {"repo": [{}]}}}'
+
+
+def month_entries(docs: DataFrame, with_documents: bool = False) -> DataFrame:
     """One row per object element of a document's ``holdings`` list.
 
+    ``with_documents`` adds one entry in front of each list, at position -1,
+    which flattens to one row. It stands for the document itself.
+
     Adds ``month_pos`` (position in the list), ``year_month`` (text when a
     string, else null), ``period`` (``_`` replaced by ``-``) and ``data``
     (``map<string,variant>``, null when ``data`` is not an object).
     """
-    entries = docs.select(
-        "*",
-        F.posexplode(F.try_variant_get("holdings", "$", "array<variant>")).alias("month_pos", "entry"),
-    ).drop("holdings")
+    months = F.try_variant_get("holdings", "$", "array<variant>")
+    if with_documents:
+        own = F.array(F.parse_json(F.lit(_ONE_ROW_MONTH)))
+        months = F.concat(own, F.coalesce(months, F.array().cast("array<variant>")))
+    entries = docs.select("*", F.posexplode(months).alias("month_pos", "entry")).drop("holdings")
     shaped = entries.withColumn("e", F.try_variant_get("entry", "$", _MONTH_SHAPE)).where(
         F.col("e").isNotNull()
     )
@@ -254,7 +289,7 @@ def month_entries(docs: DataFrame) -> DataFrame:
     year_month = F.when(_is_string(ym), F.try_variant_get(ym, "$", "string"))
     return shaped.select(
         *[c for c in docs.columns if c != "holdings"],
-        F.col("month_pos").cast("int").alias("month_pos"),
+        (F.col("month_pos") - int(with_documents)).cast("int").alias("month_pos"),
         year_month.alias("year_month"),
         F.translate(year_month, "_", "-").alias("period"),
         F.try_variant_get("e.data", "$", "map<string,variant>").alias("data"),
@@ -305,17 +340,37 @@ def spread_bodies(fund_docs: DataFrame) -> DataFrame:
     return fund_docs
 
 
-def flatten_documents(fund_docs: DataFrame) -> DataFrame:
-    """Flatten every loaded document into one holdings row per disclosed item.
+def flatten_bodies(fund_docs: DataFrame) -> DataFrame:
+    """Everything the jobs need from the bodies, in one pass over them.
 
-    Rows keep ``doc_seq``; repeated documents repeat their rows. All twelve
-    holdings columns go through missing-value normalisation, so empty text and
-    NA tokens are null, as after a CSV round trip.
+    ``kind`` is ``line`` for a disclosed item with its twelve holdings columns,
+    ``document`` for one row of each document, which may have no lines, and
+    ``bad body`` for a body that is not valid JSON, with that ``body``. All
+    rows carry the load metadata and ``doc_index``, the document's place in its
+    body; ``oid`` is its ``_id.$oid`` if that is a string. The holdings
+    columns go through missing-value normalisation, so empty text and NA
+    tokens are null, as after a CSV round trip.
     """
-    docs = documents(parse_bodies(fund_docs))
-    items = holding_items(category_entries(fund_entries(month_entries(docs))))
+    parsed = parse_bodies(fund_docs)
+    bad = F.col("values").isNull()
+    parsed = parsed.select(
+        "doc_seq",
+        "source_file",
+        "loaded_at",
+        F.when(bad, F.col("body")).alias("body"),
+        F.coalesce("values", F.array(F.parse_json(F.lit("{}")))).alias("values"),
+    )
+    months = month_entries(documents(parsed, "body"), with_documents=True)
+    items = holding_items(category_entries(fund_entries(months)))
+    kind = F.when(F.col("month_pos") >= 0, "line").when(F.col("body").isNull(), "document").otherwise("bad body")
     return items.select(
+        kind.alias("kind"),
         "doc_seq",
+        "source_file",
+        "loaded_at",
+        "body",
+        "doc_index",
+        F.when(F.col("oid_is_string"), F.col("oid")).alias("oid"),
         na_to_null(F.coalesce(F.col("oid"), F.lit(""))).alias("doc_id"),
         na_to_null(F.coalesce(F.col("amc"), F.lit(""))).alias("amc"),
         na_to_null("fund").alias("fund"),
@@ -323,3 +378,18 @@ def flatten_documents(fund_docs: DataFrame) -> DataFrame:
         *[na_to_null(col).alias(col) for col, _ in ITEM_FIELDS],
         na_to_null("holding_type").alias("holding_type"),
     )
+
+
+def holdings_rows(flattened: DataFrame) -> DataFrame:
+    """The holdings rows of ``flatten_bodies``. Repeated documents repeat their rows."""
+    return flattened.where(F.col("kind") == "line").select(*FLAT_COLUMNS)
+
+
+def quarantine_rows(flattened: DataFrame) -> DataFrame:
+    """The bodies of ``flatten_bodies`` that are not valid JSON, with their load metadata."""
+    return flattened.where(F.col("kind") == "bad body").select("doc_seq", "source_file", "loaded_at", "body")
+
+
+def flatten_documents(fund_docs: DataFrame) -> DataFrame:
+    """Flatten every loaded document into one holdings row per disclosed item."""
+    return holdings_rows(flatten_bodies(fund_docs))

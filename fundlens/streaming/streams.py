@@ -58,10 +58,10 @@ def start_flatten(stream: DataFrame, out_dir: str, checkpoint: str, available_no
     """Flatten streamed ``fund_docs`` rows into ``out_dir/holdings``; bad bodies go to ``out_dir/quarantine``."""
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        fund_json.flatten_documents(df).write.mode("overwrite").parquet(f"{out_dir}/holdings/batch={batch_id}")
-        fund_json.bad_bodies(df).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
-        df.unpersist()
+        rows = fund_json.flatten_bodies(df).persist()
+        fund_json.holdings_rows(rows).write.mode("overwrite").parquet(f"{out_dir}/holdings/batch={batch_id}")
+        fund_json.quarantine_rows(rows).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
+        rows.unpersist()
 
     return _start(stream, batch, checkpoint, available_now)
 
@@ -107,6 +107,8 @@ def start_monthly_hhi(stream: DataFrame, state_dir: str, checkpoint: str, availa
 
 def read_monthly_hhi(spark: SparkSession, state_dir: str) -> DataFrame:
     data = VersionedTable(spark, state_dir + "/hhi", ("k_fund", "k_month_year")).read()
+    if data is None:
+        data = spark.createDataFrame([], "k_fund string, k_month_year string, hhi double")
     return data.select(F.col("k_fund").alias("fund"), F.col("k_month_year").alias("month_year"), "hhi")
 
 
@@ -135,6 +137,8 @@ def start_load_volume(stream: DataFrame, state_dir: str, checkpoint: str, max_da
 
 def read_load_volume(spark: SparkSession, state_dir: str) -> DataFrame:
     data = VersionedTable(spark, state_dir + "/volume", ("k_load_date", "k_source_file")).read()
+    if data is None:
+        data = spark.createDataFrame([], "k_load_date date, k_source_file string, n_lines long, n_late long")
     return data.groupBy(F.col("k_load_date").alias("load_date")).agg(
         F.sum("n_lines").cast("long").alias("n_lines"),
         F.count(F.lit(1)).alias("n_files"),

@@ -1,6 +1,7 @@
 """Document jobs against plain-Python readings of the same rules."""
 
 import collections
+import datetime
 import json
 
 import pandas as pd
@@ -112,7 +113,7 @@ def test_document_views(spark, sample, sf001, which):
 
 
 def test_quarantine_keeps_bad_bodies(spark, sample):
-    bad = fund_json.bad_bodies(sample).collect()
+    bad = fund_json.quarantine_rows(fund_json.flatten_bodies(sample)).collect()
     assert [r["doc_seq"] for r in bad] == [3]
 
 
@@ -138,3 +139,93 @@ def test_numbers_print_in_their_shortest_form(spark):
     df = spark.createDataFrame([(n,) for n in numbers], "n string")
     got = [r[0] for r in df.select(fund_json.unwrap_number(F.parse_json("n"))).collect()]
     assert got == [repr(float(n)) for n in numbers]
+
+
+def _loaded(spark, bodies):
+    """Made-up bodies as loaded rows, one a day."""
+    rows = [(k, "made-up.json", datetime.datetime(2024, 7, 1 + k % 30), b) for k, b in enumerate(bodies)]
+    return spark.createDataFrame(rows, FUND_DOCS_SCHEMA)
+
+
+def _doc(items, oid="a", fund="Growth", month="2024_06"):
+    months = [] if items is None else [{"year_month": month, "data": {fund: {"equity_listed": items}}}]
+    return json.dumps({"_id": {"$oid": oid}, "fund_name": "Alder", "holdings": months})
+
+
+def test_bodies_with_text_after_their_value_are_quarantined(spark):
+    doc = _doc([{"NAME": 'a "quoted\\" name', "TICKER": "T"}])
+    good = [doc, f"[{doc}]", f" [{doc} , {doc}]\n", "[]", " [ ] ", "7", "{}", '"text"', "null", "[null]"]
+    bad = [f"[{doc}][{doc}]", doc + doc, doc + " }}garbage", f"{doc},{doc}", f"[{doc}],[{doc}]", f"[{doc},]", f"[{doc}", "", " ", "]", "[", "[]]", "[][]", doc + "]", f"{doc},"]
+    docs = _loaded(spark, good + bad)
+    status = {r.doc_seq: r.status for r in documents.document_validation(docs).collect()}
+    assert [k for k in status if status[k] != "bad_json"] == list(range(len(good)))
+    rows = fund_json.flatten_bodies(docs).persist()
+    assert sorted(r.doc_seq for r in fund_json.quarantine_rows(rows).collect()) == list(range(len(good), len(good + bad)))
+    assert sorted(r.doc_seq for r in fund_json.holdings_rows(rows).collect()) == [0, 1, 2, 2]
+
+
+def test_numbers_keep_their_digits(spark):
+    texts = {
+        "12345678901234567890": "12345678901234567890",
+        "-123456789012345678901234567890123456789012": "-123456789012345678901234567890123456789012",
+        "9223372036854775807": "9223372036854775807",
+        "1.2300000000000000001": "1.23",
+        "123456789012345678.5": "1.2345678901234568e+17",
+        "100000000000000000.0": "1e+17",
+        "1000000000000000.0": "1000000000000000.0",
+        "12345678901234567890.0": "1.2345678901234567e+19",
+        "5.684341886080802e-14": "5.684341886080802e-14",
+        "2.0e-3": "0.002",
+        "-0.0": "-0.0",
+        "0.30000000000000004": "0.30000000000000004",
+        '"12345678901234567890 and \\\\\\" 1234567890123456789012"': '12345678901234567890 and \\" 1234567890123456789012',
+        '{"$numberDouble": 12345678901234567890}': "12345678901234567890",
+        '{"a": 12345678901234567890}': '{"a":12345678901234567890}',
+    }
+    items = ", ".join(f'{{"NAME": {n}, "ISIN": "{k}"}}' for k, n in enumerate(texts))
+    body = _doc([7, 8]).replace("7, 8", items + ", 12345678901234567890")
+    rows = fund_json.flatten_documents(_loaded(spark, [body, f"[{body}]"])).collect()
+    assert sorted((int(r.isin), r.name) for r in rows) == sorted(2 * list(enumerate(texts.values())))
+    number = body.replace('"Alder"', "12345678901234567890")
+    assert {r.amc for r in fund_json.flatten_documents(_loaded(spark, [number])).collect()} == {None}
+
+
+def _plain_restatements(flattened):
+    """The same comparison with one counter of lines per version."""
+    versions, lines = {}, collections.defaultdict(collections.Counter)
+    for r in flattened:
+        if r.kind == "document" and r.oid is not None:
+            key = (r.oid, r.loaded_at, r.doc_seq)
+            versions[key] = max(versions.get(key, 0), r.doc_index)
+    for r in flattened:
+        if r.kind == "line" and versions.get((r.oid, r.loaded_at, r.doc_seq)) == r.doc_index:
+            lines[r.oid, r.doc_seq][tuple(r)[7:]] += 1
+    out = []
+    ordered = sorted(versions)
+    for before, after in zip(ordered, ordered[1:]):
+        if before[0] == after[0]:
+            old, new = lines[before[0], before[2]], lines[after[0], after[2]]
+            for group in {(x[2], x[3]) for x in old + new}:
+                side = [[(n, x) for x, n in c.items() if (x[2], x[3]) == group] for c in (old, new)]
+                n_added = sum(n for x, n in (new - old).items() if (x[2], x[3]) == group)
+                n_removed = sum(n for x, n in (old - new).items() if (x[2], x[3]) == group)
+                if n_added or n_removed:
+                    values = [sum(n * float(x[6] or 0) for n, x in own) for own in side]
+                    out.append((after[0], after[2], before[2], *group, n_added, n_removed, *values))
+    return out
+
+
+def test_restatements(spark, sf001):
+    a, b, c = ({"NAME": n, "MARKET CAP": v} for n, v in (("a", 5), ("b", 7.5), ("c", None)))
+    bodies = [_doc([a, a, a, b]), _doc([b, a, c]), _doc([c, b, a]), f"[{_doc([a])},{_doc([b])}]", _doc(None), _doc([a], "other")]
+    got = documents.document_restatements(fund_json.flatten_bodies(_loaded(spark, bodies)).persist()).collect()
+    assert sorted(map(tuple, got)) == [
+        ("a", 1, 0, "Growth", "2024-06", 1, 2, 22.5, 12.5),
+        ("a", 3, 2, "Growth", "2024-06", 0, 2, 12.5, 7.5),
+        ("a", 4, 3, "Growth", "2024-06", 0, 1, 7.5, 0.0),
+    ]
+    flattened = fund_json.flatten_bodies(spark.read.schema(FUND_DOCS_SCHEMA).parquet(f"{sf001}/fund_docs.parquet")).persist()
+    got = documents.document_restatements(flattened)
+    rows = _plain_restatements(flattened.collect())
+    assert_same(spark_rows(got), rows_of([dict(zip(got.columns, r)) for r in rows], got.columns), "restatements")
+    assert rows

@@ -35,3 +35,16 @@ def month_end_date(month_year: Column | str) -> Column:
     """Last calendar day of a ``yyyy-MM`` month."""
     c = F.col(month_year) if isinstance(month_year, str) else month_year
     return F.last_day(F.to_date(F.concat(c, F.lit("-01"))))
+
+
+DAY_MICROS = 86400 * 1000000
+
+
+def utc_date(moment: Column | str) -> Column:
+    """The UTC day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(moment) / F.lit(DAY_MICROS)).cast("int"))
+
+
+def utc_midnight(day: Column) -> Column:
+    """The moment a day begins in UTC, whatever the session's time zone."""
+    return F.timestamp_micros(F.unix_date(day).cast("long") * F.lit(DAY_MICROS))

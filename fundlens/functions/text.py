@@ -47,6 +47,11 @@ def strip_unicode(col: Column | str) -> Column:
     return F.regexp_replace(c, rf"(?U)^{_WS}+|{_WS}+$", "")
 
 
+def canonical_ticker(col: Column | str) -> Column:
+    """A ticker without outer whitespace and in upper case."""
+    return F.upper(strip_unicode(col))
+
+
 def has_outer_whitespace(col: Column | str) -> Column:
     """True when the text starts or ends with Unicode whitespace."""
     c = F.col(col) if isinstance(col, str) else col

@@ -115,3 +115,40 @@ def portfolio_net_beta(legs: DataFrame, resolved: DataFrame, betas: DataFrame) -
         F.try_divide("_net", "_b").alias("net_beta"),
         share(F.coalesce(F.col("_b"), F.lit(0.0)), F.col("stock_value")).alias("beta_coverage_pct"),
     )
+
+
+def portfolio_features(weights: DataFrame, net: DataFrame, cap_mix: DataFrame, betas: DataFrame) -> DataFrame:
+    """One row per portfolio of the weights table: concentration, net exposure, size mix and beta.
+
+    A class without stock has 0 percent; a portfolio without listed stock, or
+    whose stock sums to 0, has no size mix.
+    """
+    keys = ["amc", "fund", "period"]
+    portfolios = weights.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.first("total_investment_value").alias("total_investment_value"),
+        F.first("hhi_index").alias("hhi_index"),
+    )
+    classes = {f"{size}_cap_pct": f"{size.title()} Cap" for size in ("small", "mid", "large")} | {"unknown_cap_pct": "Unknown"}
+    share = F.when(F.col("share_pct").isNotNull(), F.lit(0.0))
+    mix = cap_mix.groupBy(*keys).agg(
+        *[
+            F.sum(F.when(F.col("classification") == name, F.col("share_pct")).otherwise(share)).alias(column)
+            for column, name in classes.items()
+        ]
+    )
+    return (
+        portfolios.join(net.select(*keys, "net_exposure_pct"), keys, "left")
+        .join(mix, keys, "left")
+        .join(betas, keys, "left")
+        .select(
+            *keys,
+            "n_lines",
+            "total_investment_value",
+            "hhi_index",
+            "net_exposure_pct",
+            *classes,
+            F.col("portfolio_beta").alias("beta"),
+            F.col("coverage_pct").alias("beta_coverage_pct"),
+        )
+    )

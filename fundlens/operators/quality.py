@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.functions.numbers import is_junk_number
-from fundlens.functions.text import has_outer_whitespace, na_to_null, strip_unicode
+from fundlens.functions.text import canonical_ticker, has_outer_whitespace, na_to_null
 from fundlens.sources.tables import HOLDING_COLUMNS
 
 NUMERIC_COLUMNS = ("quantity", "investment_value")
@@ -82,7 +82,7 @@ def ticker_variants(normalized: DataFrame) -> DataFrame:
     """Tickers that differ only by case or outer whitespace, grouped by their canonical form."""
     lines = normalized.where(F.col("ticker").isNotNull())
     per_raw = lines.groupBy("ticker").agg(F.count(F.lit(1)).alias("_n")).withColumn(
-        "canonical", F.upper(strip_unicode("ticker"))
+        "canonical", canonical_ticker("ticker")
     )
     return (
         per_raw.groupBy("canonical")

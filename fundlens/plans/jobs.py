@@ -22,9 +22,12 @@ from fundlens.operators import (
     documents,
     exposure,
     holdings,
+    issuers,
     market_cap,
     positions,
     quality,
+    returns,
+    risk,
     similarity,
 )
 from fundlens.operators.groups import materialize
@@ -37,6 +40,7 @@ from fundlens.sources.tables import (
     read_price_bars,
 )
 from fundlens.streaming import streams
+from fundlens.streaming.alerts import OverdueAlerts
 from fundlens.streaming.upserts import IncrementalWeights, LatestDocumentVersions, SecurityMaster
 
 # ---------------------------------------------------------------- inputs
@@ -74,6 +78,13 @@ def _equity(spark, data_dir):
     return holdings.equity_lines(holdings.monthly_lines(holdings.valued_lines(lines)))
 
 
+def _stocks(spark, data_dir, month=None):
+    """Monthly lines of listed stock with a positive value, of one month if given."""
+    lines = _typed_lines(spark, data_dir, (positions.STOCK_TYPE,))
+    stocks = holdings.monthly_lines(holdings.valued_lines(lines)).where(F.col("value") > 0)
+    return stocks if month is None else stocks.where(F.col("month_year") == month)
+
+
 def _written(spark: SparkSession, out_dir: str | None, **tables: DataFrame) -> DataFrame:
     """Write each table as Parquet under its name; return the first, read back.
 
@@ -217,6 +228,14 @@ def security_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
+def overdue_disclosure_alerts(spark: SparkSession, data_dir: str, max_days: int = 45) -> DataFrame:
+    """Alerts for monthly disclosures that are overdue, kept in a table as holdings lines stream in."""
+    state = new_work_dir(spark, "overdue_disclosure_alerts")
+    job = OverdueAlerts(spark, state, max_days)
+    _run(job.start(streams.read_stream(spark, data_dir, "holding_lines"), state + "/checkpoint"))
+    return job.read()
+
+
 def holding_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.holding_line_quality(read_holding_lines(spark, data_dir))
 
@@ -378,6 +397,18 @@ def approx_top_issuers(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.top_issuers(_equity(spark, data_dir))
 
 
+def derivative_issuer_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return issuers.derivative_issuer_links(_netting_lines(spark, data_dir))
+
+
+def issuer_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return issuers.issuer_identity(_typed_lines(spark, data_dir, (positions.STOCK_TYPE,)))
+
+
+def common_ownership_rank(spark: SparkSession, data_dir: str, month: str = "2024-12", d: float = 0.85) -> DataFrame:
+    return issuers.common_ownership_rank(_stocks(spark, data_dir, month).where(F.col("isin").isNotNull()), d)
+
+
 # ---------------------------------------------------------------- netting
 
 
@@ -469,6 +500,10 @@ def cap_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return market_cap.cap_class_mix(lines, ticker_market_caps(spark, data_dir))
 
 
+def active_share(spark: SparkSession, data_dir: str, month: str = "2024-12") -> DataFrame:
+    return market_cap.active_share(_stocks(spark, data_dir, month), read_cap_quotes(spark, data_dir))
+
+
 # ---------------------------------------------------------------- prices and beta
 
 
@@ -549,3 +584,90 @@ def price_bar_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_betas(spark: SparkSession, data_dir: str) -> DataFrame:
     return beta.rolling_betas(read_price_bars(spark, data_dir))
+
+
+# ---------------------------------------------------------------- returns and risk
+
+
+def disclosed_price_check(spark: SparkSession, data_dir: str, max_factor: float = 5.0) -> DataFrame:
+    return returns.disclosed_price_check(_stocks(spark, data_dir), read_price_bars(spark, data_dir), max_factor)
+
+
+def holdings_based_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns.holdings_based_returns(_stocks(spark, data_dir), read_price_bars(spark, data_dir))
+
+
+def return_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns.return_attribution(_stocks(spark, data_dir), read_price_bars(spark, data_dir))
+
+
+def net_stock_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = _stocks(spark, data_dir).where(F.col("isin").isNotNull())
+    return returns.net_stock_purchases(lines, read_price_bars(spark, data_dir))
+
+
+def copycat_backtest(
+    spark: SparkSession, data_dir: str, as_of=beta.DEFAULT_AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """What copying each fund's published stock would have earned; writes the ``monthly_returns`` behind it."""
+    monthly = returns.follower_returns(_stocks(spark, data_dir), read_price_bars(spark, data_dir), as_of)
+    return returns.compounded(_written(spark, out_dir, monthly_returns=monthly))
+
+
+def portfolio_value_at_risk(
+    spark: SparkSession, data_dir: str, as_of=beta.DEFAULT_AS_OF, months: int = beta.LOOKBACK_MONTHS
+) -> DataFrame:
+    resolved = ticker_listing_resolution(spark, data_dir, as_of)
+    return risk.portfolio_value_at_risk(_stocks(spark, data_dir), resolved, read_price_bars(spark, data_dir), as_of, months)
+
+
+def liquidity_stress_test(spark: SparkSession, data_dir: str, participation: float = 0.1) -> DataFrame:
+    return risk.liquidity_stress_test(_stocks(spark, data_dir), read_price_bars(spark, data_dir), participation)
+
+
+# ---------------------------------------------------------------- the whole chain
+
+
+def portfolio_feature_build(
+    spark: SparkSession, data_dir: str, as_of=beta.DEFAULT_AS_OF, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """From raw documents to one row of features per portfolio.
+
+    Bodies are parsed once; of documents loaded in several versions, the last
+    counts. Every later step reads a table that an earlier one wrote:
+    ``holdings`` (and ``quarantine``), ``portfolio_weights``, ``monthly_hhi``,
+    ``positions`` with market cap, class and beta (and ``rejects``),
+    ``valid_positions`` and ``portfolio_features``. With ``strict``, a netting
+    line whose quantity or value is not a number stops the job.
+    """
+    out_dir = out_dir or new_work_dir(spark, "results")
+    rows = _flattened(spark, data_dir)
+    numbered = documents.current_lines(rows).select(
+        F.monotonically_increasing_id().alias("line_id"), "source_file", "loaded_at", *fund_json.FLAT_COLUMNS
+    )
+    lines = _written(spark, out_dir, holdings=numbered, quarantine=fund_json.quarantine_rows(rows))
+    valued = holdings.valued_lines(lines)
+    weights = _written(spark, out_dir, portfolio_weights=concentration.portfolio_weights(valued))
+    _written(spark, out_dir, monthly_hhi=concentration.monthly_hhi(holdings.monthly_lines(valued)))
+
+    prices = read_price_bars(spark, data_dir)
+    tickers = materialize(positions.stock_tickers(lines))
+    caps = market_cap.ticker_market_caps(tickers, read_cap_quotes(spark, data_dir))
+    resolved = materialize(beta.resolve_listings(tickers, prices, as_of))
+    betas = materialize(beta.symbol_betas(prices, as_of))
+    sized = market_cap.attach_market_cap(positions.net_positions(lines, strict), caps)
+    pos = _written(
+        spark, out_dir, positions=beta.attach_beta(sized, resolved, betas), rejects=positions.rejected_legs(lines)
+    )
+    _written(spark, out_dir, valid_positions=positions.valid_ticker_positions(pos))
+
+    return _written(
+        spark,
+        out_dir,
+        portfolio_features=exposure.portfolio_features(
+            weights,
+            positions.net_equity_exposure(lines),
+            market_cap.cap_class_mix(valued, caps),
+            beta.portfolio_beta(valued, resolved, betas),
+        ),
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -33,6 +33,8 @@ BLOCK_TAGS = frozenset(
     "form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table tbody td tfoot th thead "
     "tr ul caption".split()
 )
+# Elements within running text. With names of boilerplate they drop their text without ending the block.
+INLINE_TAGS = frozenset("a abbr b bdi bdo big cite em font i ins label mark q s small span strong sub sup u".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Words in class, id or role attributes of boilerplate.
 BOILERPLATE_NAMES = frozenset(
@@ -44,6 +46,8 @@ BOILERPLATE_NAMES = frozenset(
 )
 # Beginnings of names that say what a page has around or beside its text, such as has-sidebar.
 LAYOUT_NAMES = ("has-", "has_", "no-", "no_", "with-", "with_", "without-", "without_")
+# Names that in an article are as likely those of its own parts, such as a section on related work.
+ARTICLE_NAMES = frozenset("alert copyright disclaimer discussion header legal recommended related search social".split())
 # Names of sections that can be longer than the text they follow.
 COMMENT_NAMES = frozenset("comment comments disqus discussion replies".split())
 # Frequent function words of the languages served.
@@ -57,25 +61,28 @@ STOP_WORDS = frozenset(
 )
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[a-zA-Z/!?][^>]*\Z",
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+)>|<[a-zA-Z/!?][^>]*\Z",
     re.S,
 )
 _RAW_END = {tag: re.compile(rf"</{tag}\b[^>]*>", re.I) for tag in RAW_TAGS}
-_NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_NAMES = re.compile(r"(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _WORDS = re.compile(r"[^\W\d_]+")
 # Characters of scripts without spaces between words; two count as a word.
 _UNSPACED = re.compile("[\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]")
 
 
-def _boilerplate_names(tag: str, attributes: str) -> set[str]:
-    """What in an element's tag or names speaks for boilerplate, unless the page's main text is inside."""
+def _boilerplate_names(tag: str, attributes: str, in_article: bool) -> set[str]:
+    """What in an element's tag or names speaks for boilerplate, unless the page's main text is inside.
+
+    In an article, ids count for nothing, as they are often made from headings.
+    """
     found = {"form"} if tag == "form" else set()
     if attributes and tag not in ("html", "body", "article", "main"):
-        for names in _NAMES.findall(attributes):
-            for name in "".join(names).lower().split():
+        for kind, *names in _NAMES.findall(attributes):
+            for name in "".join(names).lower().split() if not in_article or kind.lower() != "id" else ():
                 if not name.startswith(LAYOUT_NAMES):
                     found.update(BOILERPLATE_NAMES.intersection(re.split(r"[_\-]+", name)))
-    return found
+    return found - ARTICLE_NAMES if in_article else found
 
 
 def _wrappers(
@@ -102,34 +109,68 @@ def _wrappers(
     return {k for k, size in inside.items() if 2 * size > total and k not in comments}
 
 
+class _Elements:
+    """The elements that are open at a place in a page, with what is asked about them kept up to date."""
+
+    def __init__(self) -> None:
+        self.stack: list[tuple[str, bool, bool]] = []  # tag, has names of boilerplate, is boilerplate by its tag
+        self.breaks: defaultdict[str, list[bool]] = defaultdict(list)  # by tag: whether it starts and ends a block
+        self.named: list[int] = []
+        self.articles: list[int] = []
+        self.dropped = self.muted = self.count = 0
+
+    def open(self, tag: str, named: bool, breaks: bool) -> int:
+        """Add an element and return its number. Names in running text mute it: it neither counts nor ends the block."""
+        self.count += 1
+        boilerplate = tag in BOILERPLATE_TAGS and not (tag == "header" and self.articles)
+        self.stack.append((tag, named, boilerplate))
+        self.breaks[tag].append(breaks)
+        self.dropped += boilerplate
+        if named and breaks:
+            self.named.append(self.count)
+        self.muted += named and not breaks
+        if tag in ("article", "main"):
+            self.articles.append(self.count)
+        return self.count
+
+    def close(self, tag: str) -> None:
+        """Close the last ``tag`` and all in it, if one is open."""
+        while self.breaks[tag]:
+            last, named, boilerplate = self.stack.pop()
+            breaks = self.breaks[last].pop()
+            self.dropped -= boilerplate
+            if named and breaks:
+                self.named.pop()
+            self.muted -= named and not breaks
+            if last in ("article", "main"):
+                self.articles.pop()
+            if last == tag:
+                break
+
+
 def blocks(page: str) -> list[tuple[str, int, bool, bool]]:
     """The text blocks of a page: ``(text, characters in links, boilerplate element, article element)``."""
     # Text, characters in links, boilerplate tag, elements with names of boilerplate and articles around the block.
     rows: list[tuple[str, int, bool, tuple[int, ...], tuple[int, ...]]] = []
     parts: list[str] = []
-    opened: list[tuple[str, int, bool]] = []  # elements around this place: tag, number, names of boilerplate
+    opened = _Elements()
     around: dict[int, tuple[int, ...]] = {}  # for each article, the elements with names of boilerplate around it
     mains: set[int] = set()
     comments: set[int] = set()
-    linked = at = count = 0
-
-    def named_elements() -> tuple[int, ...]:
-        return tuple(number for _, number, named in opened if named)
+    linked = at = 0
 
     def add(text: str) -> None:
         nonlocal linked
-        if text:
+        if text and not opened.muted:
             parts.append(text)
-            if any(tag == "a" for tag, _, _ in opened):
+            if opened.breaks["a"]:
                 linked += len(text)
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            dropped = any(tag in BOILERPLATE_TAGS for tag, _, _ in opened)
-            within = tuple(number for tag, number, _ in opened if tag in ("article", "main"))
-            rows.append((text, linked, dropped, named_elements(), within))
+            rows.append((text, linked, opened.dropped > 0, tuple(opened.named), tuple(opened.articles)))
         parts.clear()
         linked = 0
 
@@ -139,30 +180,32 @@ def blocks(page: str) -> list[tuple[str, int, bool, bool]]:
         if not token[2]:
             continue
         tag, attributes = token[2].lower(), token[3]
-        names = _boilerplate_names(tag, attributes)
-        if tag in BLOCK_TAGS or tag in BOILERPLATE_TAGS or names:
+        breaks = tag in BLOCK_TAGS or tag in BOILERPLATE_TAGS
+        if token[1]:
+            if breaks or (opened.breaks[tag] and opened.breaks[tag][-1]):
+                close_block()
+            opened.close(tag)
+            continue
+        names = _boilerplate_names(tag, attributes, bool(opened.articles))
+        breaks = breaks or (bool(names) and tag not in INLINE_TAGS)
+        if breaks:
             close_block()
         elif tag == "br":
             parts.append(" ")
-        if token[1]:
-            if any(tag == name for name, _, _ in opened):
-                while opened.pop()[0] != tag:
-                    pass
-        elif tag in _RAW_END:
+        if tag in _RAW_END:
             end = _RAW_END[tag].search(page, at)
             at = end.end() if end else len(page)
         elif tag not in VOID_TAGS and not attributes.endswith("/"):
-            if tag in ("p", "li", "a", "option") and any(tag == name for name, _, _ in opened[-2:]):
-                while opened.pop()[0] != tag:  # these end where the next one starts
-                    pass
-            count += 1
+            if tag in ("p", "li", "a", "option") and any(tag == name for name, *_ in opened.stack[-2:]):
+                opened.close(tag)  # these end where the next one starts
+            named_around = tuple(opened.named) if tag in ("article", "main") else ()
+            number = opened.open(tag, bool(names), breaks)
             if tag in ("article", "main"):
-                around[count] = named_elements()
+                around[number] = named_around
             if tag == "main":
-                mains.add(count)
+                mains.add(number)
             if not COMMENT_NAMES.isdisjoint(names):
-                comments.add(count)
-            opened.append((tag, count, bool(names)))
+                comments.add(number)
     add(page[at:])
     close_block()
     kept = _wrappers(rows, around, mains, comments)

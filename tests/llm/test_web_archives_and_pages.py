@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import time
 import uuid
 from collections import Counter
 
@@ -105,12 +106,32 @@ FINNISH = "Joki oli leveä ja veneet olivat sillä suurimman osan päivästä, k
         ("<article>&lt;p&gt; is a tag &#228; &nbsp; &copy;</article>", "<p> is a tag ä ©"),
         ("<article><p>unclosed <b>bold<p>next", "unclosed bold\nnext"),
         (f"<div class='link-list'><a href=/a>{ARTICLE}</a></div>", ""),
+        # An article's own headings and sections stay, whatever their ids and names say.
+        (f"<article><h2 id=discussion>Discussion</h2><p>{ARTICLE}</p></article>", f"Discussion\n{ARTICLE}"),
+        (f"<article><section id='related-work' class='related-work'><p>{ARTICLE}</p></section></article>", ARTICLE),
+        ("<header>Site</header><article><header><h1>Boats</h1></header><p>Text</p></article>", "Boats\nText"),
+        # Adverts within a sentence go without cutting it.
+        ("<article><p>One <span class='ad'>Buy <b>now</b>!</span>two</p><div class=ad>Buy!</div></article>", "One two"),
+        ('<article><p>A <a href="x" title="5" tall">link</a> here, "quoted"</p></article>', 'A link here, "quoted"'),
+        (f"<app-page class=overlay><p>{ARTICLE}</p></app-page>", ARTICLE),
+        ("<article><p title='a > b' class=\"x\">Text</p></article>", "Text"),
     ],
 )
 def test_main_text(page, text):
     assert html_text.main_text(page) == (page if text is None else text)
 
 
+def test_time_grows_in_proportion_to_unclosed_elements():
+    def seconds(count):
+        page = "<article>" + "<font color=red>word " * count
+        start = time.perf_counter()
+        assert len(html_text.main_text(page)) == 5 * count - 1
+        return time.perf_counter() - start
+
+    seconds(1000)
+    assert min(seconds(80_000) for _ in range(3)) < 40 * max(seconds(8_000) for _ in range(3))
+
+
 def test_pages_of_any_length_and_repeated_rows(spark):
     long = f"<article>{'<p>' + ARTICLE + '</p>'}" * 20_000
     rows = [(1, "u", long), (1, "u", long), (None, None, None)]

@@ -30,7 +30,7 @@ from fundlens.operators.groups import materialize
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
-#: Lengths are rounded up to multiples of this many tokens for planning.
+#: Room is planned in units of this many tokens. As many pieces of equal length as this fit their units exactly.
 LENGTH_STEP = 16
 #: Words whose ids a Python worker remembers.
 REMEMBERED_WORDS = 200_000
@@ -42,7 +42,9 @@ class WordTokenizer:
     Gives the same ids as ``tokenizers`` gives for the file, many times
     faster: words are merged by ``tiktoken`` with the vocabulary's ranks, a NUL
     standing for the word end, and frequent words are remembered. Texts with
-    characters for which the two could differ go to ``tokenizers`` itself.
+    characters for which the two could differ go to ``tokenizers`` itself, and
+    so do words with characters that were added to Unicode after version 3.2,
+    which libraries can know in different versions.
     """
 
     def __init__(self, path: str) -> None:
@@ -75,6 +77,10 @@ class WordTokenizer:
 
     def _learn(self, words: list[str]) -> None:
         """Remember the ids of new ``words``, merged in one go and cut where as many parts have ended."""
+        recent = [w for w in words if not w.isascii() and "Cn" in map(unicodedata.ucd_3_2_0.category, w)]
+        for word in recent:
+            self._known[word] = np.array(self._whole.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        words = list(set(words).difference(recent)) if recent else words
         parts, counts = [], []
         for word in words:
             word = word.lower() if word.isascii() else unicodedata.normalize("NFC", word).lower()
@@ -212,17 +218,43 @@ def cutting_stock(demand: dict[int, int], capacity: int, gap: float = 1e-3) -> l
     return plan
 
 
+def bundle(length: int, most: int) -> tuple[int, int]:
+    """How many pieces of equal ``length`` are planned together, and the units of ``LENGTH_STEP`` tokens they take.
+
+    One short piece would leave most of its last unit empty. The smallest
+    bundle that fills a sequence of its own kind within half a percent of the
+    best one is taken.
+    """
+    fills = {}
+    for pieces in range(1, min(LENGTH_STEP, max(1, most // length)) + 1):
+        units = -(-pieces * length // LENGTH_STEP)
+        if units * LENGTH_STEP <= most:
+            fills[pieces, units] = (most // LENGTH_STEP // units) * pieces * length
+    return next(size for size, fill in fills.items() if fill >= 0.995 * max(fills.values()))
+
+
 def pack_pieces(pieces: DataFrame, most: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to written pieces with a ``length`` from 1 to ``most``.
 
-    The pieces of a sequence have ``most`` tokens at most together; offset is
-    a piece's place in its sequence, without gaps. Pieces of equal length are
-    taken in no particular order. An empty table stays empty.
+    ``most`` is a multiple of ``LENGTH_STEP``. The pieces of a sequence have
+    ``most`` tokens at most together; offset is a piece's place in its
+    sequence, without gaps. Pieces of equal length are taken in no particular
+    order. An empty table stays empty.
     """
     capacity = most // LENGTH_STEP
     own = pieces.columns
-    ranked = pieces.withColumn("_size", F.ceil(F.col("length") / LENGTH_STEP))
-    demand = {r[0]: r[1] for r in ranked.groupBy("_size").count().collect()}
+    spark = pieces.sparkSession
+    demand: dict[int, int] = defaultdict(int)
+    kinds = []  # for each length: its whole bundles and the one of what is left
+    for length, count in sorted(pieces.groupBy("length").count().collect()):  # most lengths at most
+        together, units = bundle(length, most)
+        whole, left = divmod(count, together)
+        left_units = -(-left * length // LENGTH_STEP)
+        before = demand[units]
+        demand[units] += whole
+        kinds.append((length, together, whole, units, before, left_units, demand[left_units]))
+        demand[left_units] += left > 0
+    demand = {units: bundles for units, bundles in demand.items() if bundles}
     full = demand.pop(capacity, 0)
     starts: dict[int, list[int]] = defaultdict(list)
     firsts: dict[int, list[int]] = defaultdict(list)
@@ -236,21 +268,28 @@ def pack_pieces(pieces: DataFrame, most: int = SEQUENCE_TOKENS) -> DataFrame:
             every[size].append(count)
             given[size] += amount * count
         sequences += amount
-    # At most capacity**2 runs, whatever the input.
+    # Both tables have a bounded size, whatever the input: a row per length, and at most capacity**2 runs.
+    columns = ("length", "_together", "_whole", "_units", "_before", "_left_units", "_left_before")
+    kinds = F.broadcast(spark.createDataFrame(kinds, ", ".join(f"{c} long" for c in columns)))
     plan = F.broadcast(
-        pieces.sparkSession.createDataFrame(
+        spark.createDataFrame(
             [(s, starts[s], list(zip(starts[s], firsts[s], every[s]))) for s in starts],
             "_size long, _starts array<long>, _runs array<struct<start: long, first: long, every: long>>",
         )
     )
     keys = [c for c in own if c != "length"][:2]
     placed = (
-        number_within(ranked, ["_size"], keys, "_rank", parts=64)
+        number_within(pieces, ["length"], keys, "_place_of_length", parts=64)
+        .join(kinds, "length")
+        .withColumn("_bundle", F.expr("_place_of_length div _together"))
+        .withColumn("_size", F.expr("if(_bundle < _whole, _units, _left_units)"))
+        .withColumn("_rank", F.expr("if(_bundle < _whole, _before + _bundle, _left_before)"))
         .join(plan, "_size")
         .withColumn("_run", run_value("_starts", "_runs", "_rank"))
         .withColumn("sequence_id", F.expr("_run.first + (_rank - _run.start) div _run.every"))
     )
-    before = W.Window.partitionBy("sequence_id").orderBy("_size", "_rank").rowsBetween(W.Window.unboundedPreceding, -1)
+    order = W.Window.partitionBy("sequence_id").orderBy("_size", "_rank", "_place_of_length")
+    before = order.rowsBetween(W.Window.unboundedPreceding, -1)
     return placed.select(*own, "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"))
 
 

@@ -1,14 +1,18 @@
 """Sharding and packing: every document once, in whole groups, within capacity."""
 
 import os
+import random
+import unicodedata
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fundlens.llm import packing, sharding
+from fundlens.operators.groups import materialize
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -110,3 +114,30 @@ def test_packed_pieces_give_the_tokens_back(odd_docs):
         assert at <= 4096
     least = -(-sum(r.length for r in packed) // 4096)
     assert len(sequences) <= least + 2
+
+
+def test_short_documents_leave_little_padding(spark):
+    for lengths in ([1], [5], [33], [37], range(1, 41), range(250, 262)):
+        rows = spark.range(60_000 if max(lengths) < 50 else 6_000)
+        choice = F.element_at(F.array(*map(F.lit, lengths)), (F.col("id") % len(lengths) + 1).cast("int"))
+        pieces = materialize(rows.select(F.col("id").alias("doc_id"), F.lit(0).alias("start"), choice.cast("long").alias("length")))
+        per_sequence = packing.pack_pieces(pieces).groupBy("sequence_id").agg(F.sum("length").alias("n"), F.max(F.col("offset") + F.col("length")).alias("end"))
+        n, total, most, gaps = per_sequence.agg(F.count("n"), F.sum("n"), F.max("n"), F.sum((F.col("n") != F.col("end")).cast("int"))).first()
+        assert most <= 4096 and gaps == 0 and total > 0.95 * 4096 * (n - 1), list(lengths)
+
+
+def test_every_length_has_a_bundle_that_fills_its_sequence():
+    for length in range(1, 4097):
+        together, units = packing.bundle(length, 4096)
+        assert together * length <= 16 * units <= 4096
+        if length <= 300:
+            assert 256 // units * together * length > 0.9 * 4096
+
+
+def test_ids_of_any_characters_are_the_tokenizers():
+    whole, own, draw = Tokenizer.from_file(TOKENIZER), packing.WordTokenizer(TOKENIZER), random.Random(4)
+    assigned = [chr(c) for c in range(0x110000) if unicodedata.category(chr(c)) not in ("Cs", "Cn", "Co")]
+    marks = [c for c in assigned if unicodedata.category(c) in ("Mn", "Mc", "Lm", "Sk")]
+    texts = ["".join(draw.choice(draw.choice((assigned, marks, "ab 1'"))) for _ in range(draw.randint(1, 5))) for _ in range(30_000)]
+    wrong = [t for t, ids in zip(texts, own(texts)) if np.frombuffer(ids, dtype="<u4").tolist() != whole.encode(t, add_special_tokens=False).ids]
+    assert wrong == []

@@ -86,7 +86,8 @@ def common_ownership_rank(equity: DataFrame, d: float = 0.85, precision: float =
     ``score = (1 - d) / n + d * what arrives``. The steps go over the holdings,
     never over pairs of securities. They start from each security's share of
     all value, which the passing alone would leave as it is, and end when no
-    score changes by more than the share ``precision``.
+    score changes by more than the share ``precision``, after some 25 steps
+    however the funds hang together.
     """
     fund = ("amc", "fund")
     held = materialize(equity.groupBy(*fund, "isin").agg(F.sum("value").alias("value")))
@@ -103,15 +104,22 @@ def common_ownership_rank(equity: DataFrame, d: float = 0.85, precision: float =
     n, total = securities.agg(F.count(F.lit(1)), F.sum("isin_value")).first()
     scores = materialize(securities.select("isin", "n_funds", (F.col("isin_value") / F.lit(total).cast("double")).alias("score")))
 
-    def step(before: DataFrame) -> DataFrame:
+    def step(before: DataFrame, weight: float) -> DataFrame:
+        """The next scores, taken ``weight`` times as far from those before the last as passing the shock alone would."""
         sold = links.join(before, "isin").groupBy(*fund).agg(F.sum(F.col("score") * F.col("to_fund")).alias("sold"))
         arriving = links.join(sold, [*fund]).groupBy("isin").agg(F.sum(F.col("sold") * F.col("to_isin")).alias("arriving"))
+        passed = F.col("score") + 2 / (2 - d) * ((1 - d) / n + d * F.col("arriving") - F.col("score"))
         return before.join(arriving, "isin").select(
-            "isin", "n_funds", F.col("score").alias("previous"), ((1 - d) / n + d * F.col("arriving")).alias("score")
+            "isin", "n_funds", F.col("score").alias("previous"), (F.col("previous") + weight * (passed - F.col("previous"))).alias("score")
         )
 
+    # Passing a shock has eigenvalues from 0 to d, so the weights of Chebyshev's method are known beforehand.
+    radius, weight = d / (2 - d), 1.0
+    scores = scores.withColumn("previous", F.col("score"))
     while n:
-        scores = materialize(step(step(scores.select("isin", "n_funds", "score")).drop("previous")))
+        first, weight = weight, 1 / (1 - radius**2 * weight / (2 if weight == 1 else 4))
+        scores = materialize(step(step(scores, first), weight))
+        weight = 1 / (1 - radius**2 * weight / 4)
         change = scores.agg(F.max(F.abs(F.col("score") / F.col("previous") - 1))).first()[0]
         if change <= precision:
             break

@@ -61,21 +61,38 @@ def issuer_ownership_share(equity: DataFrame) -> DataFrame:
     )
 
 
-def disclosed_month_pairs(months: DataFrame) -> DataFrame:
-    """(amc, fund, month_year, prev_month_year) for each disclosed month after a portfolio's first."""
+def disclosed_months(months: DataFrame) -> DataFrame:
+    """(amc, fund, month_year) of each disclosed month with the portfolio's disclosed months before and after it."""
     distinct = months.select(*FUND, "month_year").distinct()
     w = Window.partitionBy(*FUND).orderBy("month_year")
-    return distinct.withColumn("prev_month_year", F.lag("month_year").over(w)).where(
-        F.col("prev_month_year").isNotNull()
+    return distinct.select(
+        "*",
+        F.lag("month_year").over(w).alias("prev_month_year"),
+        F.lead("month_year").over(w).alias("next_month_year"),
     )
 
 
-def _compare(current: DataFrame, pairs: DataFrame, key: str, measure: str) -> DataFrame:
-    """Full outer pairing of a per-(portfolio, month, key) measure in M and in P."""
-    cur = current.join(pairs, [*FUND, "month_year"]).select(*FUND, "month_year", "prev_month_year", key, F.col(measure).alias("_cur"))
-    prev_side = current.select(*FUND, F.col("month_year").alias("prev_month_year"), key, F.col(measure).alias("_prev"))
-    prev = prev_side.join(pairs, [*FUND, "prev_month_year"]).select(*FUND, "month_year", "prev_month_year", key, "_prev")
-    return cur.join(prev, [*FUND, "month_year", "prev_month_year", key], "full")
+def _compare(current: DataFrame, months: DataFrame, key: str, measure: str) -> DataFrame:
+    """A per-(portfolio, month, key) measure in each disclosed month (``_cur``) and in the one before it (``_prev``).
+
+    Each row counts for its own month and, as the earlier value, for the next
+    disclosed one; one aggregate brings the two together.
+    """
+    none = F.lit(None).cast(current.schema[measure].dataType)
+
+    def entry(month: str, prev: str, cur: Column, old: Column) -> Column:
+        return F.struct(
+            F.col(month).alias("month_year"), F.col(prev).alias("prev_month_year"), cur.alias("_cur"), old.alias("_prev")
+        )
+
+    own = entry("month_year", "prev_month_year", F.col(measure), none)
+    later = entry("next_month_year", "month_year", none, F.col(measure))
+    rows = current.join(months, [*FUND, "month_year"]).select(*FUND, key, F.inline(F.array(own, later)))
+    return (
+        rows.where(F.col("month_year").isNotNull() & F.col("prev_month_year").isNotNull())
+        .groupBy(*FUND, "month_year", "prev_month_year", key)
+        .agg(F.max("_cur").alias("_cur"), F.max("_prev").alias("_prev"))
+    )
 
 
 def position_changes(monthly: DataFrame) -> DataFrame:
@@ -95,8 +112,7 @@ def position_changes(monthly: DataFrame) -> DataFrame:
         )
     )
     held = per.where(F.col("isin").isNotNull())
-    pairs = disclosed_month_pairs(per)
-    both = _compare(held, pairs, "isin", "q")
+    both = _compare(held, disclosed_months(per), "isin", "q")
     change = F.coalesce("_cur", F.lit(0.0)) - F.coalesce("_prev", F.lit(0.0))
     action = (
         F.when(F.col("_prev").isNull(), F.lit("new"))
@@ -136,13 +152,9 @@ def portfolio_turnover(monthly: DataFrame) -> DataFrame:
     comparison read them back.
     """
     weights = materialize(equity_weights(monthly))
-    pairs = disclosed_month_pairs(weights)
-    both = _compare(weights, pairs, "isin", "w")
+    both = _compare(weights, disclosed_months(weights), "isin", "w")
     diff = F.abs(F.coalesce("_cur", F.lit(0.0)) - F.coalesce("_prev", F.lit(0.0)))
-    turnover = both.groupBy(*FUND, "month_year", "prev_month_year").agg((F.sum(diff) / 2).alias("turnover_pct"))
-    return pairs.join(turnover, [*FUND, "month_year", "prev_month_year"], "left").select(
-        *FUND, "month_year", "prev_month_year", F.coalesce("turnover_pct", F.lit(0.0)).alias("turnover_pct")
-    )
+    return both.groupBy(*FUND, "month_year", "prev_month_year").agg((F.sum(diff) / 2).alias("turnover_pct"))
 
 
 def _weight(value: str, total: str) -> Column:
@@ -160,11 +172,9 @@ def sector_weight_changes(monthly: DataFrame) -> DataFrame:
     by_sector = materialize(monthly.groupBy(*FUND, "month_year", "sector").agg(F.sum("value").alias("sv")))
     totals = by_sector.groupBy(*FUND, "month_year").agg(F.sum("sv").alias("_total"))
     sectors = by_sector.where(F.col("sector").isNotNull())
-    pairs = disclosed_month_pairs(by_sector)
-    both = _compare(sectors, pairs, "sector", "sv")
-    t_cur = totals.select(*FUND, "month_year", F.col("_total").alias("_t_cur"))
-    t_prev = totals.select(*FUND, F.col("month_year").alias("prev_month_year"), F.col("_total").alias("_t_prev"))
-    both = both.join(t_cur, [*FUND, "month_year"], "left").join(t_prev, [*FUND, "prev_month_year"], "left")
+    before = F.lag("_total").over(Window.partitionBy(*FUND).orderBy("month_year"))
+    totals = totals.select(*FUND, "month_year", F.col("_total").alias("_t_cur"), before.alias("_t_prev"))
+    both = _compare(sectors, disclosed_months(by_sector), "sector", "sv").join(totals, [*FUND, "month_year"])
     cur_w = _weight("_cur", "_t_cur")
     prev_w = _weight("_prev", "_t_prev")
     return both.select(

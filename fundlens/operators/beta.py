@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 INDEX_SYMBOL = "^NSEI"
@@ -209,14 +209,31 @@ def price_bar_quality(prices: DataFrame) -> DataFrame:
     )
 
 
+#: Count, both means, and the sums of products and of squared index returns around the means.
+_MOMENTS = ("n", "x", "y", "xy", "yy")
+
+
+def _merged_moments(a: Column, b: Column) -> Column:
+    """The moments of two sets of paired returns together."""
+    n = a["n"] + b["n"]
+    part, dx, dy = b["n"] / n, b["x"] - a["x"], b["y"] - a["y"]
+    return F.struct(
+        n.alias("n"),
+        (a["x"] + dx * part).alias("x"),
+        (a["y"] + dy * part).alias("y"),
+        (a["xy"] + b["xy"] + dx * dy * a["n"] * part).alias("xy"),
+        (a["yy"] + b["yy"] + dy * dy * a["n"] * part).alias("yy"),
+    )
+
+
 def rolling_betas(prices: DataFrame, first_month: str = "2023-07", last_month: str = "2024-12",
                   window_months: int = 12, index: str = INDEX_SYMBOL) -> DataFrame:
     """Month-end betas over a trailing ``window_months`` window for every non-index symbol.
 
     Returns come from each symbol's whole series. The window of month M holds
-    the dates of months M - window_months + 1 .. M, so each paired date is
-    copied to the (at most ``window_months``) month ends whose window holds
-    it, and one grouped aggregate computes every window at once.
+    the dates of months M - window_months + 1 .. M. Paired dates are reduced
+    to moments per symbol and month; only these go to the month ends whose
+    window holds them, where at most ``window_months`` are merged.
     """
     first = F.to_date(F.lit(first_month + "-01"))
     last = F.to_date(F.lit(last_month + "-01"))
@@ -225,13 +242,25 @@ def rolling_betas(prices: DataFrame, first_month: str = "2023-07", last_month: s
         F.col("trade_date") < F.add_months(last, 1)
     )
     pairs = _paired(daily_returns(prices).where(in_span), index).where(F.col("symbol") != index)
-    month0 = F.trunc("trade_date", "month")
+    n = F.count(F.lit(1)).cast("double")
+    monthly = pairs.groupBy("symbol", F.trunc("trade_date", "month").alias("month")).agg(
+        n.alias("n"),
+        F.avg("daily_return").alias("x"),
+        F.avg("index_return").alias("y"),
+        (F.covar_pop("daily_return", "index_return") * n).alias("xy"),
+        (F.var_pop("index_return") * n).alias("yy"),
+    )
     offsets = F.sequence(F.lit(0), F.lit(window_months - 1))
-    spread = pairs.select("*", F.explode(offsets).alias("_k")).withColumn("_m", F.add_months(month0, F.col("_k")))
-    spread = spread.where((F.col("_m") >= first) & (F.col("_m") <= last))
-    stats = _beta_stats(spread, ["symbol", "_m"])
-    beta = F.when(F.col("n_pairs") >= 2, F.try_divide("covariance", "index_variance"))
-    return stats.select("symbol", F.last_day("_m").alias("month_end"), F.col("n_pairs").cast("long"), beta.alias("beta"))
+    spread = monthly.select("*", F.explode(offsets).alias("_k")).withColumn("_m", F.add_months("month", F.col("_k")))
+    windows = spread.where((F.col("_m") >= first) & (F.col("_m") <= last)).groupBy("symbol", "_m").agg(
+        F.sort_array(F.collect_list(F.struct("month", *_MOMENTS))).alias("_months")
+    )
+    none = F.struct(*[F.lit(0.0).alias(c) for c in _MOMENTS])
+    stats = windows.select("symbol", "_m", F.aggregate("_months", none, _merged_moments).alias("s"))
+    beta = F.when(F.col("s.n") >= 2, F.try_divide("s.xy", "s.yy"))
+    return stats.select(
+        "symbol", F.last_day("_m").alias("month_end"), F.col("s.n").cast("long").alias("n_pairs"), beta.alias("beta")
+    )
 
 
 # Reference SQL: daily returns per symbol.

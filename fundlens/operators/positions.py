@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.numbers import is_junk_number, parse_number, percent_text
 from fundlens.functions.text import clean_derivative_name
-from fundlens.operators.groups import share
+from fundlens.operators.groups import materialize, share
 
 STOCK_TYPE = "Equity Listed"
 DERIVATIVE_TYPES = ("Futures", "Options")
@@ -247,49 +247,48 @@ def fill_table(stocks: DataFrame, derivatives: DataFrame) -> DataFrame:
 
     A stock leg matches every derivative leg of its group, so a group either
     has stock legs on all its rows or on none. Stock-bearing groups donate
-    the attributes of their last and first stock leg (by line id). A window
-    per name over one summary row per group carries the last donor forward
-    in (amc, fund, period) order, nulls last, and falls back to the name's
-    first donor. The window sees one row per portfolio-month of a name, never
-    the lines, so a very widely held issuer does not load one task with its
-    lines. Computed from the legs, it needs no second pass over the join.
+    the attributes of their last and first stock leg (by line id). A group
+    without takes those of the last donor before it in (amc, fund, period)
+    order, nulls last, else of the name's first donor.
+
+    Only names with derivative legs take part. Donors are carried forward in
+    two steps, within each manager of a name and then over one row per
+    manager, so no task sees every portfolio-month of a widely held issuer.
     """
     keys = ("name", *PORTFOLIO)
     attrs = F.struct(*[F.col(a) for a in ATTRIBUTES])
+    wanting = derivatives.where(F.col("name").isNotNull()).select(*keys).distinct()
     donors = (
-        stocks.where(F.col("name").isNotNull())
+        stocks.join(wanting.select("name").distinct(), "name", "left_semi")
         .groupBy(*keys)
         .agg(
             F.max_by(attrs, F.col("stock_line_id")).alias("last_donor"),
             F.min_by(attrs, F.col("stock_line_id")).alias("first_donor"),
         )
-        .withColumn("stocked", F.lit(1))
-    )
-    wanting = (
-        derivatives.where(F.col("name").isNotNull())
-        .select(*keys)
-        .distinct()
-        .select(
-            *keys,
-            F.lit(None).cast(donors.schema["last_donor"].dataType).alias("last_donor"),
-            F.lit(None).cast(donors.schema["first_donor"].dataType).alias("first_donor"),
-            F.lit(0).alias("stocked"),
-        )
     )
-    groups = donors.unionByName(wanting).groupBy(*keys).agg(
+    groups = donors.unionByName(wanting, allowMissingColumns=True).groupBy(*keys).agg(
         F.first("last_donor", ignorenulls=True).alias("last_donor"),
         F.first("first_donor", ignorenulls=True).alias("first_donor"),
-        F.max("stocked").alias("stocked"),
     )
-    by_name = Window.partitionBy("name").orderBy(*[F.col(k).asc_nulls_last() for k in PORTFOLIO])
-    carried = F.last("last_donor", ignorenulls=True).over(by_name.rowsBetween(Window.unboundedPreceding, 0))
-    first = F.first("first_donor", ignorenulls=True).over(
-        by_name.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    stocked = F.col("last_donor").isNotNull()
+
+    before = Window.unboundedPreceding
+    by_manager = Window.partitionBy("name", "amc").orderBy(F.asc_nulls_last("fund"), F.asc_nulls_last("period"))
+    own = F.last("last_donor", ignorenulls=True).over(by_manager.rowsBetween(before, 0))
+    lacking = groups.withColumn("own", own).where(~stocked).select(*keys, "own")
+
+    place = F.when(stocked, F.struct(F.isnull("fund"), F.col("fund"), F.isnull("period"), F.col("period")))
+    managers = groups.groupBy("name", "amc").agg(
+        F.max_by("last_donor", place).alias("last_donor"), F.min_by("first_donor", place).alias("first_donor")
     )
-    return (
-        groups.select(*keys, "stocked", F.coalesce(carried, first).alias("fill"))
-        .where(F.col("stocked") == 0)
-        .select(*keys, *[F.col(f"fill.{a}").alias(f"_fill_{a}") for a in ATTRIBUTES])
+    by_name = Window.partitionBy("name").orderBy(F.asc_nulls_last("amc"))
+    earlier = F.last("last_donor", ignorenulls=True).over(by_name.rowsBetween(before, -1))
+    first = F.first("first_donor", ignorenulls=True).over(by_name.rowsBetween(before, Window.unboundedFollowing))
+    others = managers.select("name", "amc", F.coalesce(earlier, first).alias("others"))
+
+    fill = F.coalesce("own", "others")
+    return _null_safe_join(lacking, others, ["name", "amc"], "inner").select(
+        *keys, *[fill[a].alias(f"_fill_{a}") for a in ATTRIBUTES]
     )
 
 
@@ -333,16 +332,20 @@ def net_positions(normalized: DataFrame, strict: bool = False) -> DataFrame:
     return finish_positions(_fill(stocks, derivs)).select(*POSITION_COLUMNS)
 
 
-def _summed_side(legs: DataFrame, id_col: str, prefix: str, attrs) -> DataFrame:
-    cols = [f"quantity_{prefix}", f"investment_value_{prefix}"]
-    first = F.min_by(F.struct(*[F.col(a) for a in attrs]), F.col(id_col)) if attrs else None
-    aggs = [F.sum(c).alias(c) for c in cols] + [F.min(id_col).alias(id_col)]
-    if first is not None:
-        aggs.append(first.alias("_attrs"))
-    out = legs.groupBy(*PORTFOLIO, "name").agg(*aggs)
-    if first is not None:
-        out = out.select(*[c for c in out.columns if c != "_attrs"], *[F.col(f"_attrs.{a}").alias(a) for a in attrs])
-    return out
+def _summed_legs(stocks: DataFrame, derivatives: DataFrame) -> DataFrame:
+    """Both sides summed to one row per (amc, fund, period, name); null names of the two sides stay apart."""
+    legs = stocks.unionByName(derivatives, allowMissingColumns=True)
+    nameless_side = F.when(F.col("name").isNull(), F.col("stock_line_id").isNotNull())
+    measures = ("quantity_stock", "investment_value_stock", "quantity_fno", "investment_value_fno")
+    first = F.min_by(F.struct(*[F.col(a) for a in ATTRIBUTES]), F.col("stock_line_id"))
+    sums = legs.groupBy(*PORTFOLIO, "name", nameless_side.alias("_side")).agg(
+        *[F.sum(c).alias(c) for c in measures],
+        F.min("stock_line_id").alias("stock_line_id"),
+        F.min("fno_line_id").alias("fno_line_id"),
+        first.alias("_first"),
+    )
+    ids = ("stock_line_id", "fno_line_id")
+    return sums.select(*PORTFOLIO, "name", *ids, *measures, *[F.col("_first")[a].alias(a) for a in ATTRIBUTES])
 
 
 def net_positions_summed_legs(normalized: DataFrame) -> DataFrame:
@@ -350,15 +353,13 @@ def net_positions_summed_legs(normalized: DataFrame) -> DataFrame:
 
     Each key gives one row, so no stock leg is counted twice. A side's
     ticker, sector and industry come from its smallest line_id; the fill
-    follows ``net_positions`` with rows ordered by (amc, fund, period).
+    follows ``net_positions`` with rows ordered by (amc, fund, period). Both
+    sides are summed in one aggregate, which needs no join of the two.
     """
-    stocks = _summed_side(stock_legs(normalized), "stock_line_id", "stock", ATTRIBUTES)
-    derivs = _summed_side(derivative_legs(normalized), "fno_line_id", "fno", ()).withColumn(
-        "holding_type", F.lit(None).cast("string")
-    )
-    filled = _fill(*written_sides(stocks, derivs))
+    sums = materialize(_summed_legs(stock_legs(normalized), derivative_legs(normalized)))
+    fills = fill_table(sums.where(F.col("stock_line_id").isNotNull()), sums.where(F.col("fno_line_id").isNotNull()))
     cols = [c for c in POSITION_COLUMNS if c not in ("stock_line_id", "fno_line_id")]
-    return finish_positions(filled).select(*cols)
+    return finish_positions(apply_fill(sums, fills)).select(*cols)
 
 
 def fund_directory(normalized: DataFrame) -> DataFrame:
@@ -419,17 +420,28 @@ def net_equity_exposure(normalized: DataFrame) -> DataFrame:
     )
 
 
-def hedge_coverage(positions: DataFrame) -> DataFrame:
-    """Share of each portfolio's stock value matched by at least one short derivative leg."""
-    legs = positions.where(F.col("stock_line_id").isNotNull()).groupBy("stock_line_id", *PORTFOLIO).agg(
-        F.first("investment_value_stock").alias("v"),
-        F.max((F.col("fno_line_id").isNotNull() & (F.col("quantity_fno") < 0)).cast("int")).alias("hedged"),
+def hedge_coverage(normalized: DataFrame) -> DataFrame:
+    """Share of each portfolio's stock value matched by at least one short derivative leg.
+
+    All stock legs of one portfolio and issuer are hedged or none is, so the
+    legs of both sides are summed per issuer and never paired.
+    """
+    s = stock_legs(normalized).select(
+        *PORTFOLIO, "name", F.lit(1).alias("n"), F.coalesce("investment_value_stock", F.lit(0.0)).alias("v"),
+        F.lit(0).alias("short"),
+    )
+    d = derivative_legs(normalized).where(F.col("name").isNotNull() & (F.col("quantity_fno") < 0)).select(
+        *PORTFOLIO, "name", F.lit(0).alias("n"), F.lit(0.0).alias("v"), F.lit(1).alias("short")
+    )
+    issuers = s.unionByName(d).groupBy(*PORTFOLIO, "name").agg(
+        F.sum("n").alias("n"), F.sum("v").alias("v"), F.max("short").alias("short")
     )
-    return legs.groupBy(*PORTFOLIO).agg(
-        F.count(F.lit(1)).alias("n_stock_legs"),
-        F.sum("hedged").cast("long").alias("n_hedged_legs"),
+    hedged = F.col("short") == 1
+    return issuers.where(F.col("n") > 0).groupBy(*PORTFOLIO).agg(
+        F.sum("n").alias("n_stock_legs"),
+        F.sum(F.when(hedged, F.col("n")).otherwise(0)).alias("n_hedged_legs"),
         F.sum("v").alias("stock_value"),
-        F.sum(F.col("v") * F.col("hedged")).alias("hedged_value"),
+        F.sum(F.when(hedged, F.col("v")).otherwise(0.0)).alias("hedged_value"),
     ).withColumn("hedged_pct", share(F.col("hedged_value"), F.col("stock_value")))
 
 

@@ -456,7 +456,7 @@ def net_equity_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hedge_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return positions.hedge_coverage(_net(spark, data_dir))
+    return positions.hedge_coverage(_netting_lines(spark, data_dir))
 
 
 def sector_net_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

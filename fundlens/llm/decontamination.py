@@ -1,112 +1,120 @@
 """Benchmark passages in training documents, found by spaced-seed hashing.
 
 A spaced seed hashes only some positions of a run of words, so a hit survives
-changed words at the others. The hashes of all benchmark items are matched
-with those of every place in every document; around each hit, item and
-document are laid over each other and the overlap is verified word by word.
+changed words at the others. The hashes of all benchmark items are joined with
+those of every place in every document; around each hit, item and document are
+laid over each other and the overlap is verified word by word.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from fundlens.llm.common import read_corpus_table
+from fundlens.operators.groups import materialize
 
 #: Positions that count (1) and that may differ (0).
 SEEDS = ("11111", "1101011", "11001101", "1010010011")
 #: An overlap has at least this many equal words (all words of shorter items), and this share of equal words.
 LEAST_WORDS = 10
 LEAST_SHARE = 0.8
-#: Items with fewer words are no evidence of a leak.
+#: Items with fewer words are no evidence of a leak: they occur in clean texts.
 SHORTEST_ITEM = 5
-#: Benchmark words that one pass over the documents looks for. Larger benchmarks take several passes.
-BLOCK_WORDS = 1_000_000
+#: Bits of the filter that keeps places without a benchmark hash out of the join: 8 MB whatever the benchmark's size.
+FILTER_BITS = 1 << 26
+_BITMAP = 1 << 15  # bits of one of Spark's bitmaps
 
 _words = re.compile(r"\w+").findall
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, 16, dtype=np.uint64) | np.uint64(1)
 
 
-def _seed_hashes(ids: np.ndarray, seed: str) -> np.ndarray:
-    """A hash of the counted positions at every place of ``ids``; 0 where one of them is an unknown word."""
-    n = len(ids) - len(seed) + 1
-    if n <= 0:
-        return np.zeros(0, dtype=np.uint64)
-    total, known = np.zeros(n, dtype=np.uint64), np.ones(n, dtype=bool)
+class _WordHashes(dict):
+    """Hashes of words, each computed when first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= 500_000:
+            self.clear()
+        self[word] = value = xxh64_intdigest(word)
+        return value
+
+    def of(self, text: str) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, _words(text.lower())), dtype=np.uint64)
+
+
+def _seed_hashes(words: np.ndarray, seed: str) -> np.ndarray:
+    """A hash of the counted positions at every place of ``words`` where the seed fits."""
+    n = max(0, len(words) - len(seed) + 1)
+    total = np.full(n, SEEDS.index(seed), dtype=np.uint64)
     for k, counted in enumerate(seed):
         if counted == "1":
-            part = ids[k : k + n]
-            total += part * _FACTORS[k]
-            known &= part > 0
-    total ^= total >> np.uint64(29)
-    return np.where(known, total | np.uint64(1), np.uint64(0))
-
-
-class BenchmarkIndex:
-    """The seed hashes of a block of benchmark items."""
-
-    def __init__(self, items: list[tuple[int, str]]) -> None:
-        self.vocabulary: dict[str, int] = {}
-        number = self.vocabulary.setdefault
-        texts = [(item, [number(w, len(self.vocabulary) + 1) for w in _words(text.lower())]) for item, text in items]
-        texts = [(item, words) for item, words in texts if len(words) >= SHORTEST_ITEM]
-        self.items = [(item, np.array(words, dtype=np.uint64)) for item, words in texts]
-        self.tables = []
-        for seed in SEEDS:
-            found = [
-                (h, np.full(len(h), k), np.arange(len(h)))
-                for k, (_, words) in enumerate(self.items)
-                for h in (_seed_hashes(words, seed),)
-            ]
-            hashes, owners, places = (np.concatenate(x) if found else np.zeros(0, np.uint64) for x in zip(*found)) if found else (
-                np.zeros(0, np.uint64),
-            ) * 3
-            order = np.argsort(hashes, kind="stable")
-            marks = np.zeros(1 << 22, dtype=bool)
-            marks[hashes >> np.uint64(42)] = True
-            self.tables.append((hashes[order], owners[order], places[order], marks))
-
-    def overlaps(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int, int]]:
-        """``(text, item, first word, words, equal words)`` of the longest verified overlap of each text and item."""
-        number = self.vocabulary.get
-        parts, starts, at = [], [], 0
-        gap = [0] * max(map(len, SEEDS))
-        for text in texts:
-            ids = [number(word, 0) for word in _words((text or "").lower())]
-            starts.append(at)
-            parts += ids
-            parts += gap
-            at += len(ids) + len(gap)
-        ids = np.array(parts, dtype=np.uint64)
-        pairs = set()
-        for seed, (hashes, owners, places, marks) in zip(SEEDS, self.tables):
-            own = _seed_hashes(ids, seed)
-            hits = np.flatnonzero(marks[own >> np.uint64(42)] & (own > 0))
-            first = np.searchsorted(hashes, own[hits], side="left")
-            last = np.searchsorted(hashes, own[hits], side="right")
-            counts = last - first
-            rows = np.repeat(first, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            shifts = np.repeat(hits, counts) - places[rows].astype(np.int64)
-            if len(rows):
-                pairs.update(map(tuple, np.unique(np.stack([owners[rows].astype(np.int64), shifts]), axis=1).T.tolist()))
-        best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        begins = np.array(starts)
-        for k, shift in pairs:
-            item, words = self.items[k]
-            low, high = max(0, -shift), min(len(words), len(ids) - shift)
-            found = _best_run(ids[shift + low : shift + high] == words[low:high])
-            if found and found[2] >= min(LEAST_WORDS, len(words)):
-                place = shift + low + found[0]
-                text = int(np.searchsorted(begins, place, side="right")) - 1
-                best[text, k] = max(best.get((text, k), (0, 0, 0)), (found[2], found[1], -(place - starts[text])))
-        for (text, k), (equal, length, place) in best.items():
-            yield text, self.items[k][0], -place, length, equal
+            total += words[k : k + n] * _FACTORS[k]
+    total ^= total >> np.uint64(31)
+    total *= _FACTORS[-1]
+    return total ^ (total >> np.uint64(29))
+
+
+def _text_key(text: str) -> Column:
+    return F.unhex(F.md5(text))
+
+
+def seed_table(texts: DataFrame, shortest: int = 1, wanted: np.ndarray | None = None) -> DataFrame:
+    """``hash, key, place, size`` of every place in ``texts (key, text)``; size is the text's number of words.
+
+    Texts with fewer than ``shortest`` words have no rows. ``wanted``, from
+    ``hash_filter``, leaves out nearly all places whose hash is not in its table.
+    """
+    bits = None if wanted is None else texts.sparkSession.sparkContext.broadcast(wanted)
+
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = _WordHashes()
+        for batch in batches:
+            for first in range(0, len(batch), 500):
+                part = batch.iloc[first : first + 500]
+                texts = [known.of(text) for text in part["text"]]
+                texts = [words if len(words) >= shortest else words[:0] for words in texts]
+                sizes = np.array([len(words) for words in texts])
+                owner = np.repeat(np.arange(len(texts)), sizes)
+                begins = np.cumsum(sizes) - sizes
+                words = np.concatenate(texts)
+                for seed in SEEDS:
+                    hashes = _seed_hashes(words, seed)
+                    if bits is not None:
+                        slot = hashes % np.uint64(FILTER_BITS)
+                        held = bits.value[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1
+                        places = np.flatnonzero(held)
+                    else:
+                        places = np.arange(len(hashes))
+                    places = places[owner[places] == owner[places + len(seed) - 1]]
+                    own = owner[places]
+                    yield pd.DataFrame(
+                        {
+                            "hash": hashes[places].view(np.int64),
+                            "key": part["key"].to_numpy()[own],
+                            "place": places - begins[own],
+                            "size": sizes[own],
+                        }
+                    )
+
+    return texts.mapInPandas(hashed, "hash long, key binary, place long, size long")
+
+
+def hash_filter(table: DataFrame) -> np.ndarray:
+    """A bitmap of ``FILTER_BITS`` bits with those of the hashes in ``table`` set."""
+    slot = F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1))
+    maps = table.groupBy(F.shiftright(slot, 15).alias("map")).agg(
+        F.bitmap_construct_agg(slot.bitwiseAND(F.lit(_BITMAP - 1))).alias("bits")
+    )
+    bits = np.zeros((FILTER_BITS // _BITMAP, _BITMAP // 8), dtype=np.uint8)
+    for row in maps.collect():
+        bits[row["map"]] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return bits.reshape(-1)
 
 
 def _best_run(same: np.ndarray) -> tuple[int, int, int] | None:
@@ -124,17 +132,31 @@ def _best_run(same: np.ndarray) -> tuple[int, int, int] | None:
     return start, end - start, int(equal[end] - equal[start])
 
 
-def benchmark_blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple[int, str]]]:
-    """The benchmark's items in blocks of about ``BLOCK_WORDS`` words, read one partition at a time."""
-    block, size = [], 0
-    rows = benchmark.where(F.col(text_col).isNotNull()).select(F.col(id_col).cast("long"), text_col)
-    for item, text in rows.toLocalIterator():
-        block.append((item, text))
-        size += len(text) // 4
-        if size >= BLOCK_WORDS:
-            yield block
-            block, size = [], 0
-    yield block
+def _cut_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The words of a text that lie under each item laid over it."""
+    known = _WordHashes()
+    for batch in batches:
+        for key, text, laid in zip(batch["key"], batch["text"], batch["laid"]):
+            words = known.of(text).view(np.int64)
+            for first in range(0, len(laid), 1000):
+                rows = [
+                    (key, item["item"], item["shift"], words[max(0, item["shift"]) : item["shift"] + item["size"]])
+                    for item in laid[first : first + 1000]
+                ]
+                yield pd.DataFrame(rows, columns=["key", "item", "shift", "window"])
+
+
+def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each window compared with its item word by word; rows for those that overlap."""
+    known = _WordHashes()
+    for batch in batches:
+        rows = []
+        for key, item, shift, window, text in batch.itertuples(index=False):
+            words = known.of(text).view(np.int64)
+            found = _best_run(words[max(0, -shift) :][: len(window)] == window)
+            if found and found[2] >= min(LEAST_WORDS, len(words)):
+                rows.append((key, item, max(0, shift) + found[0], found[1], found[2]))
+        yield pd.DataFrame(rows, columns=["key", "item", "first_word", "n_words", "n_equal"])
 
 
 def benchmark_overlaps(
@@ -149,25 +171,51 @@ def benchmark_overlaps(
 
     Case and punctuation do not count. An overlap has ``LEAST_WORDS`` equal
     words or the whole of a shorter item, and ``LEAST_SHARE`` of its words are
-    equal. Null texts and items overlap nothing. All items are compared with
-    all documents; the benchmark is taken in blocks that fit a task.
+    equal; of several, the one with the most equal words is given. Items under
+    ``SHORTEST_ITEM`` words are not looked for. Texts are searched whole,
+    however long.
+
+    Null and empty texts and items overlap nothing. Repeated rows, of documents
+    or items, each give their own rows, and a null id stays null. An empty
+    table on either side gives an empty result. Other columns are ignored.
+
+    Equal texts are verified once. The hashes are joined in Spark, so neither
+    side has to fit a task.
     """
+    texts = docs.where(F.col(text_col).isNotNull()).select(
+        F.col(id_col).cast("long").alias("id"), _text_key(text_col).alias("key"), F.col(text_col).alias("text")
+    )
+    items = materialize(
+        benchmark.where(F.col(item_text_col).isNotNull()).select(
+            F.col(item_col).cast("long").alias("item_id"),
+            _text_key(item_text_col).alias("item"),
+            F.col(item_text_col).alias("item_text"),
+        )
+    )
+    item_texts = items.select("item", "item_text").dropDuplicates(["item"])
+    seeds = materialize(seed_table(item_texts.toDF("key", "text"), SHORTEST_ITEM))
+
+    hits = seed_table(texts.select("key", "text"), wanted=hash_filter(seeds)).select("hash", "key", "place")
+    entries = seeds.select("hash", F.col("key").alias("item"), F.col("place").alias("item_place"), "size")
+    over = F.struct("item", (F.col("place") - F.col("item_place")).alias("shift"), "size")
+    laid = hits.join(entries, "hash").groupBy("key").agg(F.collect_set(over).alias("laid"))
 
-    def search(items: list[tuple[int, str]]) -> DataFrame:
-        def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            index = BenchmarkIndex(items)
-            for batch in batches:
-                for first in range(0, len(batch), 500):
-                    part = batch.iloc[first : first + 500]
-                    ids = part["id"].tolist()
-                    rows = [(ids[text], *found) for text, *found in index.overlaps(part["text"].tolist())]
-                    yield pd.DataFrame(rows, columns=["id", "item_id", "first_word", "n_words", "n_equal"])
-
-        texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-        return texts.mapInPandas(find, "id long, item_id long, first_word long, n_words long, n_equal long")
-
-    found = [search(block) for block in benchmark_blocks(benchmark, item_col, item_text_col)]
-    return reduce(DataFrame.unionByName, found).withColumnRenamed("id", id_col)
+    suspects = texts.select("key", "text").join(laid, "key").dropDuplicates(["key"])
+    windows = suspects.select("key", "text", "laid").mapInPandas(
+        _cut_windows, "key binary, item binary, shift long, window array<long>"
+    )
+    pairs = windows.join(item_texts, "item").select("key", "item", "shift", "window", "item_text")
+    verified = pairs.mapInPandas(_verify, "key binary, item binary, first_word long, n_words long, n_equal long")
+    place = F.struct("n_equal", "n_words", (-F.col("first_word")).alias("back"))
+    best = materialize(verified.groupBy("key", "item").agg(F.max(place).alias("best")))
+    return (
+        texts.select("id", "key")
+        .join(best, "key")
+        .join(items.select("item_id", "item"), "item")
+        .select(
+            F.col("id").alias(id_col), "item_id", (-F.col("best.back")).alias("first_word"), "best.n_words", "best.n_equal"
+        )
+    )
 
 
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:

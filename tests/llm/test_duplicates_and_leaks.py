@@ -90,6 +90,42 @@ def test_leaks_with_changed_words_are_found_and_clean_texts_are_not(spark):
     assert next(r for r in found if r.doc_id == 31).n_equal == 22
 
 
+def test_leaks_agree_with_laying_every_item_over_every_place(spark):
+    """Texts of few words in random order, so that partial overlaps at many places abound."""
+    draw = random.Random(6)
+    items = [(k, [draw.choice("abcdefghijklmnop") for _ in range(draw.randint(5, 25))]) for k in range(12)]
+    docs = []
+    for k in range(60):
+        words = [draw.choice("abcdefghijklmnop") for _ in range(draw.randint(0, 60))]
+        for _ in range(draw.randint(0, 2)):
+            passage = [w if draw.random() > 0.1 else "other" for w in draw.choice(items)[1]]
+            at = draw.randint(0, len(words))
+            words[at:at] = passage[draw.randint(0, 5) :]
+        docs.append((k, words))
+
+    def most_equal(item, words):
+        """Equal words of the best run that any seed hits."""
+        best = 0
+        for shift in range(-len(item) + 1, len(words)):
+            low, high = max(0, -shift), min(len(item), len(words) - shift)
+            same = [item[i] == words[i + shift] for i in range(low, high)]
+            hit = any(
+                all(same[i + j] for j, c in enumerate(seed) if c == "1")
+                for seed in decontamination.SEEDS
+                for i in range(len(same) - len(seed) + 1)
+            )
+            runs = (sum(same[i:j]) for i in range(len(same)) for j in range(i + 1, len(same) + 1) if 5 * sum(same[i:j]) >= 4 * (j - i))
+            best = max(best, max(runs, default=0)) if hit else best
+        return best if best >= min(10, len(item)) else 0
+
+    want = {(d, k): n for d, words in docs for k, item in items if (n := most_equal(item, words))}
+    found = decontamination.benchmark_overlaps(
+        spark.createDataFrame([(k, " ".join(w)) for k, w in docs], "doc_id long, text string"),
+        spark.createDataFrame([(k, " ".join(w)) for k, w in items], "item_id long, text string"),
+    ).collect()
+    assert len(want) > 20 and {(r.doc_id, r.item_id): r.n_equal for r in found} == want and len(found) == len(want)
+
+
 def test_no_items_or_documents_give_no_leaks(odd_docs, no_docs):
     items = odd_docs.selectExpr("doc_id AS item_id", "text")
     assert decontamination.benchmark_overlaps(odd_docs, items.where("false")).count() == 0

@@ -13,11 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from fundlens.llm.common import read_corpus_table
+from fundlens.llm.common import by_bytes, read_corpus_table
 from fundlens.operators.groups import materialize
 
 #: Positions that count (1) and that may differ (0).
@@ -39,7 +40,7 @@ class _WordHashes(dict):
     """Hashes of words, each computed when first asked for."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= 500_000:
+        if len(self) >= 50_000:
             self.clear()
         self[word] = value = xxh64_intdigest(word)
         return value
@@ -72,37 +73,28 @@ def seed_table(texts: DataFrame, shortest: int = 1, wanted: np.ndarray | None =
     """
     bits = None if wanted is None else texts.sparkSession.sparkContext.broadcast(wanted)
 
-    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _WordHashes()
-        for batch in batches:
-            for first in range(0, len(batch), 500):
-                part = batch.iloc[first : first + 500]
-                texts = [known.of(text) for text in part["text"]]
-                texts = [words if len(words) >= shortest else words[:0] for words in texts]
-                sizes = np.array([len(words) for words in texts])
-                owner = np.repeat(np.arange(len(texts)), sizes)
-                begins = np.cumsum(sizes) - sizes
-                words = np.concatenate(texts)
-                for seed in SEEDS:
-                    hashes = _seed_hashes(words, seed)
-                    if bits is not None:
-                        slot = hashes % np.uint64(FILTER_BITS)
-                        held = bits.value[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1
-                        places = np.flatnonzero(held)
-                    else:
-                        places = np.arange(len(hashes))
-                    places = places[owner[places] == owner[places + len(seed) - 1]]
-                    own = owner[places]
-                    yield pd.DataFrame(
-                        {
-                            "hash": hashes[places].view(np.int64),
-                            "key": part["key"].to_numpy()[own],
-                            "place": places - begins[own],
-                            "size": sizes[own],
-                        }
-                    )
-
-    return texts.mapInPandas(hashed, "hash long, key binary, place long, size long")
+        for part in by_bytes(batches, "text"):
+            texts = [known.of(text) for text in part["text"].to_pylist()]
+            texts = [words if len(words) >= shortest else words[:0] for words in texts]
+            sizes = np.array([len(words) for words in texts])
+            owner = np.repeat(np.arange(len(texts)), sizes)
+            begins = np.cumsum(sizes) - sizes
+            words = np.concatenate(texts)
+            for seed in SEEDS:
+                hashes = _seed_hashes(words, seed)
+                places = np.arange(len(hashes))
+                if bits is not None:
+                    slot = hashes % np.uint64(FILTER_BITS)
+                    held = bits.value[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1
+                    places = np.flatnonzero(held)
+                places = places[owner[places] == owner[places + len(seed) - 1]]
+                own = owner[places]
+                found = [hashes[places].view(np.int64), part["key"].take(pa.array(own)), places - begins[own], sizes[own]]
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in found], ["hash", "key", "place", "size"])
+
+    return texts.mapInArrow(hashed, "hash long, key binary, place long, size long")
 
 
 def hash_filter(table: DataFrame) -> np.ndarray:
@@ -198,7 +190,8 @@ def benchmark_overlaps(
     hits = seed_table(texts.select("key", "text"), wanted=hash_filter(seeds)).select("hash", "key", "place")
     entries = seeds.select("hash", F.col("key").alias("item"), F.col("place").alias("item_place"), "size")
     over = F.struct("item", (F.col("place") - F.col("item_place")).alias("shift"), "size")
-    laid = hits.join(entries, "hash").groupBy("key").agg(F.collect_set(over).alias("laid"))
+    # Written, so that its size is known: when few texts have hits, the others need no shuffle to be told apart.
+    laid = materialize(hits.join(entries, "hash").groupBy("key").agg(F.collect_set(over).alias("laid")))
 
     suspects = texts.select("key", "text").join(laid, "key").dropDuplicates(["key"])
     windows = suspects.select("key", "text", "laid").mapInPandas(

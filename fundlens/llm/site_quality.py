@@ -3,8 +3,9 @@
 A classifier judges each text alone. Its probabilities are averaged per host
 and per path of a host, each average shrunk towards the level above it: a path
 with few documents takes its host's rate, a host with few documents the
-corpus's. How strongly is estimated from how much hosts differ. A document's
-posterior combines its own evidence with its path's rate.
+corpus's. How strongly is estimated from how much hosts, and the paths of a
+host, differ. A document's posterior combines its own evidence with the rate of
+the other documents on its path.
 """
 
 from __future__ import annotations
@@ -69,30 +70,50 @@ def judge_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str,
     return judged.select(*keep, F.element_at(vector_to_array("probability"), 2).alias("evidence"))
 
 
-def shrink(groups: DataFrame, prior: Column, strength: Column) -> Column:
-    """The posterior mean of a group with ``total`` evidence over ``n`` documents, given a prior mean and its weight."""
-    return (F.col("total") + prior * strength) / (F.col("n") + strength)
+def shrink(total: Column, n: Column, prior: Column, strength: Column) -> Column:
+    """The posterior mean of ``total`` evidence over ``n`` documents, given a prior mean and its weight in documents."""
+    return (total + prior * strength) / (n + strength)
+
+
+def _prior_weight(spread: float | None, freedom: int, documents: int | None, noise: float) -> float:
+    """How many documents a prior counts as: many where groups differ no more than by chance, few where they differ."""
+    between = max(0.0, ((spread or 0.0) - freedom * noise) / (documents or 1))
+    return float(min(1e6, max(1.0, noise / max(between, 1e-9) - 1)))
+
+
+def _path_rate(own: Column, count: int) -> Column:
+    """A path's posterior mean without the evidence ``own`` of ``count`` of its documents, from ``site_posteriors``."""
+    host_rate = shrink(F.col("host_total") - own, F.col("host_n") - count, F.col("prior"), F.col("host_weight"))
+    return shrink(F.col("total") - own, F.col("n") - count, host_rate, F.col("path_weight"))
 
 
 def site_posteriors(judged: DataFrame) -> DataFrame:
     """``host, path, path_rate, prior`` from documents with ``host``, ``path`` and ``evidence``.
 
-    The prior's weight, in documents, follows from the variance between hosts:
-    alike hosts are shrunk strongly, different ones hardly.
+    Also what the rates are made of: ``total`` evidence over ``n`` documents of
+    the path, ``host_total`` and ``host_n`` of its host, and the weights of the
+    priors, in documents. ``host_weight`` follows from the variance between
+    hosts, ``path_weight`` from that between the paths of a host: alike groups
+    are shrunk strongly, different ones hardly.
     """
-    sums = [F.sum("evidence").alias("total"), F.count(F.lit(1)).alias("n")]
-    paths = materialize(judged.groupBy("host", "path").agg(*sums))
-    hosts = paths.groupBy("host").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
-    overall = hosts.agg(F.sum("total"), F.sum("n")).first()
-    mean = (overall[0] / overall[1]) if overall[1] else 0.5
-    spread = hosts.agg(F.sum(F.col("n") * F.pow(F.col("total") / F.col("n") - mean, 2)), F.count(F.lit(1))).first()
+    paths = materialize(judged.groupBy("host", "path").agg(F.sum("evidence").alias("total"), F.count(F.lit(1)).alias("n")))
+    hosts = materialize(paths.groupBy(F.col("host").alias("_host")).agg(F.sum("total").alias("host_total"), F.sum("n").alias("host_n")))
+    joined = paths.join(hosts, F.col("host").eqNullSafe(F.col("_host"))).drop("_host")
+    total, documents = hosts.agg(F.sum("host_total"), F.sum("host_n")).first()
+    mean = total / documents if documents else 0.5
     noise = mean * (1 - mean)
-    between = max(0.0, ((spread[0] or 0.0) - spread[1] * noise) / max(1, overall[1] or 1))
-    weight = float(min(1e6, max(1.0, noise / max(between, 1e-9) - 1)))
-    hosts = hosts.select("host", shrink(hosts, F.lit(mean), F.lit(weight)).alias("host_rate"))
-    joined = paths.join(hosts.withColumnRenamed("host", "_host"), F.col("host").eqNullSafe(F.col("_host")))
-    rate = shrink(joined, F.col("host_rate"), F.lit(weight))
-    return joined.select("host", "path", rate.alias("path_rate"), F.lit(mean).alias("prior"))
+    host_mean = F.col("host_total") / F.col("host_n")
+    hosts_apart, n_hosts = hosts.agg(F.sum(F.col("host_n") * F.pow(host_mean - mean, 2)), F.count(F.lit(1))).first()
+    paths_apart, n_paths = joined.agg(
+        F.sum(F.col("n") * F.pow(F.col("total") / F.col("n") - host_mean, 2)), F.count(F.lit(1))
+    ).first()
+    return joined.withColumns(
+        {
+            "prior": F.lit(mean),
+            "host_weight": F.lit(_prior_weight(hosts_apart, n_hosts - 1, documents, noise)),
+            "path_weight": F.lit(_prior_weight(paths_apart, n_paths - n_hosts, documents, noise)),
+        }
+    ).withColumn("path_rate", _path_rate(F.lit(0.0), 0))
 
 
 def classify_quality(
@@ -100,19 +121,22 @@ def classify_quality(
 ) -> DataFrame:
     """``id_col, evidence, path_rate, posterior, kept`` of every document.
 
-    ``labels`` has ``id_col`` and ``quality`` (1 good, 0 bad, or null). kept
-    is whether the posterior is at least one half. Null hosts and paths are
-    groups like any other; a null text counts as empty.
+    ``labels`` has ``id_col`` and ``quality`` (1 good, 0 bad, or null).
+    path_rate comes from the other documents of the path and its host, so that
+    a document's own evidence counts once; one that is alone there has the
+    corpus's rate. kept is whether the posterior is at least one half. Null
+    hosts and paths are groups like any other; a null text counts as empty.
+    Repeated rows are judged each, and an empty table gives no rows. Without
+    labels of both kinds every text's evidence is one half.
     """
     named = docs.select(F.col(id_col), F.col(text_col), host.alias("host"), path.alias("path"))
     judged = materialize(judge_texts(named, labels, id_col, text_col, [id_col, "host", "path"]))
-    sites = site_posteriors(judged).withColumnsRenamed({"host": "_host", "path": "_path"})
+    sites = site_posteriors(judged).drop("path_rate").withColumnsRenamed({"host": "_host", "path": "_path"})
     same = F.col("host").eqNullSafe(F.col("_host")) & F.col("path").eqNullSafe(F.col("_path"))
+    rated = judged.join(sites, same).withColumn("path_rate", _path_rate(F.col("evidence"), 1))
     score = _logit(F.col("evidence")) + _logit(F.col("path_rate")) - _logit(F.col("prior"))
     posterior = 1 / (1 + F.exp(-score))
-    return judged.join(sites, same).select(
-        id_col, "evidence", "path_rate", posterior.alias("posterior"), (posterior >= 0.5).alias("kept")
-    )
+    return rated.select(id_col, "evidence", "path_rate", posterior.alias("posterior"), (posterior >= 0.5).alias("kept"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

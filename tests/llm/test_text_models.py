@@ -63,6 +63,25 @@ def test_sparse_sites_shrink_towards_the_prior(spark):
     assert 0.45 < rate["new", "a"] < 0.95 and 0.05 < rate[None, None] < 0.5
 
 
+def test_own_evidence_counts_once(judged_docs):
+    labels = judged_docs.select("doc_id", "quality")
+    path = F.when(F.col("doc_id") == 7, "alone").otherwise((F.col("doc_id") % 2).cast("string"))
+    host = F.when(F.col("doc_id") == 7, "alone").otherwise(F.col("source"))
+    sited = judged_docs.withColumns({"host": host, "path": path})
+    found = site_quality.classify_quality(judged_docs, labels, host, path).join(sited.select("doc_id", "host", "path"), "doc_id")
+    rows = found.collect()
+    site = site_quality.site_posteriors(found.select("host", "path", "evidence")).first()
+
+    def rate(chosen, prior, weight):
+        return (sum(r.evidence for r in chosen) + prior * weight) / (len(chosen) + weight)
+
+    for row in rows[::50] + [r for r in rows if r.doc_id == 7]:
+        others = [r for r in rows if r.host == row.host and r.doc_id != row.doc_id]
+        host_rate = rate(others, site.prior, site.host_weight)
+        assert row.path_rate == pytest.approx(rate([r for r in others if r.path == row.path], host_rate, site.path_weight))
+    assert next(r.path_rate for r in rows if r.doc_id == 7) == pytest.approx(site.prior)
+
+
 def test_quality_of_odd_documents(odd_docs, odd_labels, no_docs):
     for labels in (odd_labels, odd_labels.where("false")):
         found = site_quality.classify_quality(odd_docs, labels, F.col("source"), F.col("lang"))

@@ -19,12 +19,12 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import window as W
 
-from fundlens.llm.common import number_within, read_corpus_table, run_value
+from fundlens.llm.common import by_bytes, number_within, read_corpus_table, run_value
 from fundlens.llm.sharding import best_fit_decreasing
 from fundlens.operators.groups import materialize
 
@@ -128,21 +128,21 @@ def tokenize_pieces(
     """
     end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    kept = {"id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary(), "doc_tokens": pa.int64()}
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _tokenizer(tokenizer_path)
-        for batch in batches:
-            for first in range(0, len(batch), 500):
-                out = []
-                part = batch.iloc[first : first + 500]
-                for doc, ids in zip(part["id"], tokens(part["text"].tolist())):
-                    ids += end
-                    for start in range(0, len(ids), 4 * most):
-                        piece = ids[start : start + 4 * most]
-                        out.append((doc, start // 4, len(piece) // 4, piece, len(ids) // 4))
-                yield pd.DataFrame(out, columns=["id", "start", "length", "ids", "doc_tokens"]).astype({"id": "Int64"})
+        for batch in by_bytes(batches, "text", 2_000_000):
+            out = []
+            for doc, ids in zip(batch["id"].to_pylist(), tokens(batch["text"].to_pylist())):
+                ids += end
+                for start in range(0, len(ids), 4 * most):
+                    piece = ids[start : start + 4 * most]
+                    out.append((doc, start // 4, len(piece) // 4, piece, len(ids) // 4))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kept.values())], names=list(kept))
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    pieces = texts.mapInPandas(cut, "id long, start long, length long, ids binary, doc_tokens long")
+    pieces = texts.mapInArrow(cut, "id long, start long, length long, ids binary, doc_tokens long")
     return pieces.withColumnRenamed("id", id_col)
 
 

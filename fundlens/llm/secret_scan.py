@@ -17,7 +17,7 @@ from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -200,14 +200,18 @@ def find_secrets(
     it again. Null texts have none; repeated rows report theirs again.
     """
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    kept = {"id": pa.int64(), "text_hash": pa.int64(), "start": pa.int64(), "length": pa.int64(), "value": pa.string()}
+    kept["features"] = pa.list_(pa.float64())
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [
-                (doc, text_hash, start, len(value), value, finding_features(value, before, path))
-                for doc, text_hash, text, path in zip(batch["id"], batch["text_hash"], batch["text"], batch["path"])
-                for start, value, before in candidates(text)
+                (doc.as_py(), text_hash.as_py(), start, len(value), value, finding_features(value, before, path.as_py()))
+                for doc, text_hash, text, path in zip(*(batch[c] for c in ("id", "text_hash", "text", "path")))
+                for start, value, before in candidates(text.as_py())
             ]
-            yield pd.DataFrame(rows, columns=["id", "text_hash", "start", "length", "value", "features"]).astype({"id": "Int64"})
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kept.values())], names=list(kept))
 
     texts = docs.select(
         F.col(id_col).cast("long").alias("id"),
@@ -215,7 +219,7 @@ def find_secrets(
         F.col(text_col).alias("text"),
         F.col(path_col).cast("string").alias("path"),
     )
-    found = texts.mapInPandas(
+    found = texts.mapInArrow(
         scan, "id long, text_hash long, start long, length long, value string, features array<double>"
     )
     scored = model.transform(found.withColumn("features", array_to_vector("features")))

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import window as W
@@ -56,13 +56,13 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 def with_fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
     """``id, fingerprint`` of every document; a null text counts as empty."""
 
-    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks = [fingerprint(t, shingle_words) for t in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"].astype("Int64"), "fingerprint": np.array(marks, dtype=np.int64)})
+            marks = pa.array([fingerprint(text.as_py(), shingle_words) for text in batch["text"]], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch["id"], marks], names=["id", "fingerprint"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return texts.mapInPandas(mark, "id long, fingerprint long")
+    return texts.mapInArrow(mark, "id long, fingerprint long")
 
 
 def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:

@@ -15,6 +15,7 @@ import zlib
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
@@ -106,11 +107,11 @@ def _masked(word: str) -> bool:
 def features(stems: frozenset[str]) -> Callable[[str], Column]:
     """A function from a text column's name to its ``text_features``."""
 
-    def of(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
-            yield pd.Series([text_features(text, stems) for text in batch])
+    def of(texts: pa.Array) -> pa.Array:
+        # Texts leave Arrow one by one, so that a worker never holds a whole batch of them twice.
+        return pa.array([text_features(text.as_py(), stems) for text in texts], pa.list_(pa.float64()))
 
-    return F.pandas_udf(of, T.ArrayType(T.DoubleType()))
+    return F.arrow_udf(of, T.ArrayType(T.DoubleType()))
 
 
 def learn_stems(labelled: DataFrame) -> frozenset[str]:

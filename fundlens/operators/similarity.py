@@ -10,12 +10,12 @@ a time. What is shuffled are the portfolios, once per block of their month.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.operators.analytics import equity_weights
@@ -23,7 +23,6 @@ from fundlens.operators.graph import connected_components
 from fundlens.operators.groups import materialize
 
 SET_KEYS = ("amc", "fund")
-_EPS = 1e-9
 
 #: Holdings in a block of portfolios, about. Two blocks are in a task's memory at once.
 BLOCK_HOLDINGS = 200_000
@@ -124,62 +123,13 @@ def sharing_pairs(entries: DataFrame, weight: str, keep: Keep) -> DataFrame:
     return _met_blocks(entries, weight).groupBy("month_year", "first", "second").applyInArrow(compare, PAIR_SCHEMA)
 
 
-def _prefix_entries(entries: DataFrame, group: str, token: str, weight: str, threshold: float) -> DataFrame:
-    """Entries lying in their set's prefix for an overlap ``threshold`` on ``weight``.
-
-    An entry is in the prefix when the weight of itself and every later
-    entry of its set (in global rarest-first order) is at least the threshold.
-    """
-    freq = entries.groupBy(group, token).agg(F.count(F.lit(1)).alias("_freq"))
-    ranked = entries.join(freq, [group, token])
-    w = (
-        Window.partitionBy(group, *SET_KEYS)
-        .orderBy(F.col("_freq").desc(), F.col(token).desc())
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    suffix = F.sum(weight).over(w)
-    return ranked.withColumn("_suffix", suffix).where(F.col("_suffix") >= F.lit(threshold - _EPS)).drop(
-        "_suffix", "_freq"
-    )
-
-
-def _side(df: DataFrame, tag: str, cols: Sequence[str]) -> DataFrame:
-    return df.select(
-        *[F.col(c).alias(f"{c}_{tag}") if c in (*SET_KEYS, *cols) else F.col(c) for c in df.columns]
-    )
-
-
-def candidate_pairs(entries: DataFrame, group: str, token: str, weight: str, threshold: float) -> DataFrame:
-    """Distinct ordered pairs (a < b) of sets in one group whose prefixes share a token."""
-    prefix = _prefix_entries(entries, group, token, weight, threshold).select(group, token, *SET_KEYS)
-    a = _side(prefix, "a", ())
-    b = _side(prefix, "b", ())
-    before = (F.col("amc_a") < F.col("amc_b")) | ((F.col("amc_a") == F.col("amc_b")) & (F.col("fund_a") < F.col("fund_b")))
-    return a.join(b, [group, token]).where(before).select(group, "amc_a", "fund_a", "amc_b", "fund_b").distinct()
-
-
-def verify_pairs(pairs: DataFrame, entries: DataFrame, group: str, token: str, weight: str) -> DataFrame:
-    """Exact shared-token count and sum of the smaller weights for each candidate pair."""
-    a = entries.select(group, F.col("amc").alias("amc_a"), F.col("fund").alias("fund_a"), token, F.col(weight).alias("_wa"))
-    b = entries.select(group, F.col("amc").alias("amc_b"), F.col("fund").alias("fund_b"), token, F.col(weight).alias("_wb"))
-    keys = [group, "amc_a", "fund_a", "amc_b", "fund_b"]
-    return (
-        pairs.join(a, [group, "amc_a", "fund_a"])
-        .join(b, [group, "amc_b", "fund_b", token])
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("n_shared"), F.sum(F.least("_wa", "_wb")).alias("overlap"))
-    )
-
-
 def fund_overlap(monthly: DataFrame, threshold: float = 60.0) -> DataFrame:
     """Portfolio pairs of one month whose listed-equity weight overlap is at least ``threshold``.
 
     overlap_pct = sum over shared ISINs of the smaller percent weight.
     """
-    weights = materialize(equity_weights(monthly))
-    pairs = candidate_pairs(weights, "month_year", "isin", "w", threshold)
-    verified = verify_pairs(pairs, weights, "month_year", "isin", "w")
-    return verified.where(F.col("overlap") >= threshold).select(
+    pairs = sharing_pairs(materialize(equity_weights(monthly)), "w", lambda n_shared, overlap, *_: overlap >= threshold)
+    return pairs.select(
         "month_year", "amc_a", "fund_a", "amc_b", "fund_b", "n_shared", F.col("overlap").alias("overlap_pct")
     )
 
@@ -202,9 +152,8 @@ def similar_fund_pairs(equity: DataFrame, threshold: float = 0.6) -> DataFrame:
 
 def co_holding_links(sets: DataFrame, min_shared: int = 20) -> DataFrame:
     """Pairs of portfolios (one month's ISIN sets) sharing at least ``min_shared`` ISINs."""
-    pairs = candidate_pairs(sets, "month_year", "isin", "one", float(min_shared))
-    verified = verify_pairs(pairs, sets, "month_year", "isin", "one")
-    return verified.where(F.col("n_shared") >= min_shared).select("amc_a", "fund_a", "amc_b", "fund_b")
+    pairs = sharing_pairs(sets, "one", lambda n_shared, *_: n_shared >= min_shared)
+    return pairs.select("amc_a", "fund_a", "amc_b", "fund_b")
 
 
 def component_labels(nodes: DataFrame, links: DataFrame) -> DataFrame:

@@ -8,10 +8,15 @@ back unchanged, spaces, no-break spaces and NA-like tokens included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fundlens.operators.groups import materialize
 from fundlens.sources.tables import HOLDING_COLUMNS
 
 # Export headers, in column order, for the twelve holdings columns.
@@ -86,35 +91,39 @@ def read_holdings_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*[F.col(h).alias(c) for c, h in zip(HOLDING_COLUMNS, EXPORT_HEADERS)])
 
 
+def _position_in_file(files: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Each row's number in its file, from 0. A file's rows follow each other within one partition."""
+    last, seen = None, 0
+    for file in files:
+        position = file.groupby(file).cumcount()
+        yield position.where(file != last, position + seen)
+        if len(file):
+            seen = (seen if file.iloc[-1] == last else 0) + int((file == file.iloc[-1]).sum())
+            last = file.iloc[-1]
+
+
 def export_and_read_back(lines: DataFrame, path: str) -> DataFrame:
     """Write ``lines`` as CSV to ``path``, read the files back and re-attach each row's ``line_id``.
 
     ``line_id`` is not a column of the export, so rows are matched by
-    position: the lines are checkpointed first, which fixes their partitions;
+    position: the lines are persisted first, which fixes their partitions;
     partition ``i`` is written, in order, to the file named ``part-i``. On
     the way back a row's file number and its position in the file give the
-    same (partition, position) pair.
+    same (partition, position) pair. Only that join shuffles whole rows.
     """
     spark = lines.sparkSession
-    from fundlens.session import work_dir
-
-    work_dir(spark, "checkpoints")
-    staged = lines.select("line_id", *HOLDING_COLUMNS).checkpoint()
-    placed = staged.select(
-        "line_id",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_seq"),
-    )
-    by_part = Window.partitionBy("_part").orderBy("_seq")
-    placed = placed.select("line_id", "_part", F.row_number().over(by_part).alias("_pos"))
-    if not write_holdings_csv(staged, path):
+    staged = lines.select("line_id", *HOLDING_COLUMNS).persist(StorageLevel.DISK_ONLY)
+    try:
+        # The id holds the partition in its upper bits and counts its rows in the lower 33.
+        place = F.monotonically_increasing_id()
+        placed = materialize(staged.select("line_id", place.alias("_place")))
+        written = write_holdings_csv(staged, path)
+    finally:
+        staged.unpersist()
+    if not written:
         return spark.createDataFrame([], T.StructType([T.StructField("line_id", T.LongType())] + [T.StructField(c, T.StringType()) for c in HOLDING_COLUMNS]))
-    back = read_holdings_csv(spark, path).select(
-        "*",
-        F.input_file_name().alias("_file"),
-        F.monotonically_increasing_id().alias("_seq"),
-    )
-    back = back.withColumn(
-        "_part", F.regexp_extract(F.col("_file"), r"part-(\d+)", 1).cast("int")
-    ).withColumn("_pos", F.row_number().over(Window.partitionBy("_file").orderBy("_seq")))
-    return back.join(placed, ["_part", "_pos"]).select("line_id", *HOLDING_COLUMNS)
+    file = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).cast("long")
+    back = read_holdings_csv(spark, path).select("*", file.alias("_file"))
+    position = F.pandas_udf(_position_in_file, "long")
+    back = back.withColumn("_place", F.shiftleft("_file", 33) + position("_file"))
+    return back.join(placed, "_place").select("line_id", *HOLDING_COLUMNS)

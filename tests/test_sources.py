@@ -1,14 +1,17 @@
-"""Raw JSON files as a document table, and the result CSV writer."""
+"""Raw JSON files as a document table, the result CSV writer and the holdings CSV round trip."""
 
 import json
 import os
+from collections import Counter
 
 import duckdb
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fundlens.sources import fund_json, holdings_csv
-from fundlens.sources.tables import read_fund_docs
+from fundlens.sources.tables import HOLDING_LINES_SCHEMA, read_fund_docs
 from tests.helpers import assert_same, spark_rows
 
 
@@ -72,3 +75,19 @@ def test_result_csv_of_an_empty_table_has_a_header(spark, tmp_path):
         open(os.path.join(path, f), encoding="utf-8").read() for f in os.listdir(path) if f.startswith("part-")
     )
     assert text.splitlines()[:1] == ["n,s"]
+
+
+def test_holdings_csv_round_trip_shuffles_lines_once(spark, tmp_path):
+    # Made-up lines: quotes, line breaks and empty fields, some of them in every column.
+    texts = ["a", 'say "so"', "two\nlines", ", ", "NA", None, "\u00a0x"]
+    rows = [(n % 90, *[texts[(n * (k + 1)) % 7] for k in range(12)]) for n in range(100)]
+    lines = spark.createDataFrame(rows, T.StructType([HOLDING_LINES_SCHEMA["line_id"], *HOLDING_LINES_SCHEMA[3:]]))
+    back = holdings_csv.export_and_read_back(lines.repartition(7), str(tmp_path / "csv"))
+    assert Counter(map(tuple, back.collect())) == Counter(rows)
+    plan = back._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan, "numbering rows by a window shuffles and sorts them once more"
+
+
+def test_positions_count_on_across_batches():
+    files = [pd.Series(f, dtype="int64") for f in ([4, 4, 1], [1, 1], [], [1, 7, 7, 2], [2])]
+    assert [list(p) for p in holdings_csv._position_in_file(iter(files))] == [[0, 1, 0], [1, 2], [], [3, 0, 1, 0], [1]]

@@ -224,7 +224,9 @@ def test_restatements(spark, sf001):
         ("a", 3, 2, "Growth", "2024-06", 0, 2, 12.5, 7.5),
         ("a", 4, 3, "Growth", "2024-06", 0, 1, 7.5, 0.0),
     ]
-    flattened = fund_json.flatten_bodies(spark.read.schema(FUND_DOCS_SCHEMA).parquet(f"{sf001}/fund_docs.parquet")).persist()
+    # The table may hold no revised document, so the made-up ones are read with it.
+    docs = spark.read.schema(FUND_DOCS_SCHEMA).parquet(f"{sf001}/fund_docs.parquet").unionByName(_loaded(spark, bodies))
+    flattened = fund_json.flatten_bodies(docs).persist()
     got = documents.document_restatements(flattened)
     rows = _plain_restatements(flattened.collect())
     assert_same(spark_rows(got), rows_of([dict(zip(got.columns, r)) for r in rows], got.columns), "restatements")

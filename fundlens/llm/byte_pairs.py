@@ -1,14 +1,15 @@
 """Byte-level BPE: token ids with their places in the text, and the text from the ids.
 
-Texts are encoded by the ``tokenizers`` library. A byte-level vocabulary never
-joins a letter with a space after it, so a text can be cut before its spaces
-and each distinct cut encoded once; frequent ones are remembered. Token places
-come from the bytes each token stands for: the bytes before it give its place
-in the UTF-8 text, and a map from bytes to characters its place in the string.
+Texts are encoded whole by the ``tiktoken`` library, which keeps nothing of
+them, so a worker's memory doesn't grow with the distinct words it has seen.
+Token places come from the bytes each token stands for: the bytes before it
+give its place in the UTF-8 text, and a map from bytes to characters its place
+in the string.
 """
 
 from __future__ import annotations
 
+import base64
 import json
 import os
 import re
@@ -21,8 +22,14 @@ from pyspark.sql import functions as F
 
 from fundlens.llm.common import by_bytes, read_corpus_table
 
-#: Distinct cuts whose ids a Python worker remembers.
-REMEMBERED_CUTS = 400_000
+#: Finds the same pieces as GPT-2's pattern, but takes blanks at the end of a text without backtracking.
+PIECES = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+
+#: What ``\s`` means in ``PIECES``; Python's own ``\s`` has four more characters.
+BLANKS = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+
+#: Runs of so many blanks are cut out before encoding: backtracking over a million fails.
+LONG_RUN = 100_000
 
 
 def byte_of_character() -> dict[str, int]:
@@ -35,45 +42,53 @@ def byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def ranked_tokens(path: str) -> list[tuple[bytes, int]]:
+    """Bytes and id of each token of a vocabulary file, those that are merged first in front.
+
+    The file is either one of ``tiktoken`` ranks or a ``tokenizers`` file
+    (``.json``) of the byte-level kind that splits texts by GPT-2's pattern.
+    """
+    if not path.endswith(".json"):
+        with open(path, "rb") as f:
+            ranks = [(base64.b64decode(token), int(rank)) for token, rank in map(bytes.split, f)]
+        return sorted(ranks, key=lambda r: r[1])
+    with open(path, encoding="utf-8") as f:
+        file = json.load(f)
+    splits = file["pre_tokenizer"]
+    if splits["type"] != "ByteLevel" or splits["add_prefix_space"] or not splits.get("use_regex", True):
+        raise ValueError(f"{path} does not split texts by GPT-2's pattern")
+    byte_of, ids = byte_of_character(), file["model"]["vocab"]
+    merged = ("".join(m.split(" ") if isinstance(m, str) else m) for m in file["model"]["merges"])
+    return [(bytes(map(byte_of.__getitem__, token)), ids[token]) for token in dict.fromkeys([*byte_of, *merged])]
+
+
 class ByteTokenizer:
-    """Encodes with a ``tokenizers`` file of the byte-level kind; strings of special tokens count as text."""
+    """Encodes by a vocabulary file that ``ranked_tokens`` reads; strings of special tokens count as text."""
 
-    # A space between two blanks may belong to a token with both; any other space starts a token.
-    _blank_run = re.compile(r"\s \s").search
-    _before_space = re.compile(r"(?<=[!-~])(?= )").split
+    # Like the pattern, leaves the last blank of a run to the word after it.
+    _split_long_runs = re.compile(f"((?<![{BLANKS}])[{BLANKS}]{{{LONG_RUN},}}(?![^{BLANKS}]))").split
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
-
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
-        byte_of = byte_of_character()
-        with open(path, encoding="utf-8") as f:
-            vocabulary = json.load(f)["model"]["vocab"]
-        self.bytes_of = [b""] * (max(vocabulary.values()) + 1)
-        for token, token_id in vocabulary.items():
-            self.bytes_of[token_id] = bytes(map(byte_of.get, token)) if set(token) <= byte_of.keys() else token.encode()
+        import tiktoken
+
+        tokens = ranked_tokens(path)
+        ranks = {token: rank for rank, (token, _) in enumerate(tokens)}
+        self._encoding = tiktoken.Encoding(path, pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+        self._id_of_rank = np.array([token_id for _, token_id in tokens], dtype="<u4")
+        self.bytes_of = [b""] * (int(self._id_of_rank.max()) + 1)
+        for token, token_id in tokens:
+            self.bytes_of[token_id] = token
         self.lengths = np.array([len(b) for b in self.bytes_of])
-        self._known: dict[str, bytes] = {}
-
-    def _learn(self, cuts: list[str]) -> None:
-        found = self._tokenizer.encode_batch_fast(cuts, add_special_tokens=False)
-        self._known.update((cut, np.array(e.ids, dtype="<u4").tobytes()) for cut, e in zip(cuts, found))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        split = []
-        for text in texts:
-            if self._blank_run(text):
-                split.append(self._before_space(text))
-            else:
-                split.append(text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text])
-        if len(self._known) > REMEMBERED_CUTS:
-            self._known.clear()
-        self._learn(list(set().union(*split).difference(self._known)))
-        known = self._known.__getitem__
-        return [b"".join(map(known, cuts)) for cuts in split]
+        return [b"".join(map(self._encode_part, self._parts(text))) for text in texts]
+
+    def _parts(self, text: str) -> list[str]:
+        return [text] if len(text) < LONG_RUN else self._split_long_runs(text)
+
+    def _encode_part(self, text: str) -> bytes:
+        return self._id_of_rank[np.array(self._encoding.encode_ordinary(text), dtype=np.intp)].tobytes()
 
     def starts(self, text: str, ids: bytes) -> np.ndarray:
         """The place in ``text`` of the character that holds each token's first byte."""
@@ -136,7 +151,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str, ids_col: str = "id
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
         tokens = _tokenizer(tokenizer_path)
-        return pa.array([None if i is None else tokens.decode(i) for i in ids.to_pylist()], pa.binary())
+        return pa.array([tokens.decode(i.as_py()) if i.is_valid else None for i in ids], pa.binary())
 
     return encoded.withColumn("decoded", decode(F.col(ids_col)))
 
@@ -144,9 +159,9 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str, ids_col: str = "id
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them.
 
-    The vocabulary is ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    The vocabulary is ``byte_bpe_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names.
     """
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     encoded = encode_documents(read_corpus_table(spark, data_dir, "documents"), path, places=False)
     decoded = decode_documents(encoded, path)
     return decoded.select(

@@ -5,11 +5,13 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import tiktoken
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from fundlens.llm import byte_pairs, fill_in_middle
 
@@ -90,6 +92,34 @@ def test_random_blanks_and_marks_give_the_same_ids():
     assert all(np.frombuffer(i, dtype="<u4").tolist() == other.encode_ordinary(t) for t, i in zip(texts, ids))
 
 
+def test_encoding_keeps_nothing_of_the_texts():
+    tokens = byte_pairs.ByteTokenizer(VOCABULARY)
+    tracemalloc.start()
+    try:
+        for first in range(0, 200_000, 20_000):
+            tokens.encode([" ".join(f"word{k:x}" for k in range(first, first + 20_000))])
+        kept, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert kept < 1_000_000
+
+
+def test_long_runs_of_blanks_give_the_same_ids():
+    other = reference_encoding()
+    runs = [" " * k for k in (99_999, 100_000, 100_001, 250_000)] + ["\n" * 100_001, " \t\u3000\x85" * 40_000, " " * 100_001 + "\x1c"]
+    texts = [before + run + after for run in runs for before in ("", "a") for after in ("", "b c", "\x1c ", "!" + run)]
+    for path in (VOCABULARY, RANKS):
+        ids = byte_pairs.ByteTokenizer(path).encode(texts)
+        assert all(np.frombuffer(i, dtype="<u4").tolist() == other.encode_ordinary(t) for t, i in zip(texts, ids))
+
+
+def test_a_million_blanks_are_encoded():
+    whole, tokens = Tokenizer.from_file(VOCABULARY), byte_pairs.ByteTokenizer(RANKS)
+    for text in (" " * 1_200_000, "a" + "\n" * 1_200_000 + " b"):
+        (ids,) = tokens.encode([text])
+        assert np.frombuffer(ids, dtype="<u4").tolist() == whole.encode(text).ids and tokens.decode(ids) == text.encode()
+
+
 def test_no_documents_give_no_rows(no_docs):
     assert fill_in_middle.fill_in_middle(no_docs).collect() == []
     assert byte_pairs.decode_documents(byte_pairs.encode_documents(no_docs, VOCABULARY), VOCABULARY).collect() == []

@@ -126,7 +126,8 @@ def test_arrays_larger_than_one_value_flatten_completely(spark):
         items,
         F.lit("]}}}]}"),
     )
-    body = F.concat(F.lit("["), F.array_join(F.array_repeat(doc, 140), ","), F.lit("]"))
+    # The count depends on the row, so that the body is built in a task and not as a constant in the query plan.
+    body = F.concat(F.lit("["), F.array_join(F.array_repeat(doc, F.col("id").cast("int") + 140), ","), F.lit("]"))
     loaded = spark.range(1).select(
         F.col("id").alias("doc_seq"), F.lit("f").alias("source_file"), F.current_timestamp().alias("loaded_at"), body.alias("body")
     )
